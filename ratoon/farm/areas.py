@@ -84,6 +84,14 @@ def realized_by_entry(tables: Tables) -> DataFrame:
     return lines(tables).groupBy(*ENTRY_CELL).agg(area_sum("total_area").alias("realized_area"))
 
 
+def worked_cells(tables: Tables) -> DataFrame:
+    """One row per existing entry and cell that it worked, with the entry's columns and its ``realized_area``.
+
+    Counting these rows counts entries, so callers need no distinct count, and a hot entry arrives already summed.
+    """
+    return realized_by_entry(tables).where(F.col("cell_id").isNotNull()).join(entries(tables), "entry_id")
+
+
 def with_realized_area(plan: DataFrame, tables: Tables) -> DataFrame:
     """Add the order's ``realized_area`` on each planned cell, 0 where nothing was done.
 

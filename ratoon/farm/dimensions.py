@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratoon.functions.text import code_and_name, label_of
 from ratoon.operators.hierarchy import with_ancestors
-from ratoon.operators.joins import broadcast_if_small
+from ratoon.operators.sizing import broadcast_if_small
 from ratoon.sources.lookups import lookup, of_kind
 from ratoon.sources.tables import Tables
 

@@ -224,7 +224,8 @@ FROM (
 """
 
 DAILY_OPEN_ORDERS = """
-SELECT production_unit_id, day, count(*) FILTER (opened_on = day) AS opened, count(*) FILTER (closed_on = day) AS closed,
+SELECT production_unit_id, day, count(*) FILTER (opened_on = day) AS opened,
+    count(*) FILTER (closed_on = day) AS closed,
     count(*) FILTER (opened_on <= day AND (closed_on <= day) IS NOT TRUE) AS open_at_end
 FROM (
     SELECT production_unit_id, opening_date::DATE AS opened_on, closing_date::DATE AS closed_on,
@@ -368,6 +369,20 @@ FROM (SELECT entry_id, work_order_id, execution_date, count(*) AS lines, {area_s
 QUALIFY entry_id <> original_entry_id
 """
 
+PROGRESS_FAN_OUT = f"""{_WITH}, shown AS (
+    SELECT e.work_order_id, e.id AS entry_id, a.cell_id, count(*) AS copies, coalesce(max(r.realized_area), 0) AS area
+    FROM work_order_entries e
+    JOIN planned_area a USING (work_order_id)
+    JOIN place USING (cell_id)
+    LEFT JOIN planned_operation USING (work_order_id, cell_id)
+    LEFT JOIN entry_area r ON r.entry_id = e.id AND r.cell_id = a.cell_id
+    WHERE farm_id IS NOT NULL AND e.work_order_id IN (SELECT id FROM described WHERE is_reported) GROUP BY 1, 2, 3
+)
+SELECT work_order_id, count(DISTINCT entry_id) AS entries, sum(copies)::BIGINT AS report_rows,
+    {area_sum("area")} AS realized_area, {area_sum("area * copies")} AS summed_area
+FROM shown GROUP BY 1
+"""
+
 ORDER_HEADERS = f"""{_WITH}
 SELECT id AS work_order_id, code AS wo_code, opening_date AS wo_open_date, closing_date AS wo_close_date, wo_type,
     wo_status, company, project_code, project, period, culture
@@ -393,8 +408,12 @@ FROM line JOIN work_orders ON id = work_order_id
 """
 ENTRY_AREAS = f"{_WITH} SELECT * FROM entry_area"
 ENTRY_VARIETIES = f"{_WITH} SELECT * FROM entry_variety"
-ENTRY_CLOSING_DAYS = "SELECT id AS entry_id, code AS entry_code, closing_date::DATE AS entry_date FROM work_order_entries"
-PLAN_AGAINST_ACTUAL = f"{_WITH} SELECT work_order_id, cell_id, planned_area, booked_area AS realized_area FROM plan_line"
+ENTRY_CLOSING_DAYS = """
+SELECT id AS entry_id, code AS entry_code, closing_date::DATE AS entry_date FROM work_order_entries
+"""
+PLAN_AGAINST_ACTUAL = f"""{_WITH}
+SELECT work_order_id, cell_id, planned_area, booked_area AS realized_area FROM plan_line
+"""
 REALIZED_OR_ZERO = f"""{_WITH}
 SELECT coalesce(a.work_order_id, o.id) AS work_order_id, a.cell_id, a.planned_area, coalesce(area, 0) AS realized_area
 FROM planned_area a LEFT JOIN realized USING (work_order_id, cell_id) FULL JOIN work_orders o ON o.id = a.work_order_id

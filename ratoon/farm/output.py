@@ -80,10 +80,10 @@ def cell_work_spells(tables: Tables, max_gap_days: int = 7) -> DataFrame:
     """Each cell's spells of work, which end with a pause above ``max_gap_days``, and the rest before them."""
     # An entry has one execution day, so its count can be added up over days.
     days = (
-        areas.entry_lines(tables)
-        .dropna(subset=["cell_id", "execution_date"])
+        areas.worked_cells(tables)
+        .where(F.col("execution_date").isNotNull())
         .groupBy("cell_id", day_of("execution_date").alias("day"))
-        .agg(F.count_distinct("entry_id").alias("entries"), F.sum("total_area").alias("area"))
+        .agg(F.count("*").alias("entries"), F.sum("realized_area").alias("area"))
     )
     previous_end = F.lag("last_day").over(Window.partitionBy("cell_id").orderBy("run"))
     return (

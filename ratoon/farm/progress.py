@@ -48,9 +48,8 @@ def completion_rollup(tables: Tables) -> DataFrame:
 def cumulative_progress(tables: Tables) -> DataFrame:
     """How the completion of each planned cell builds up, entry by entry in order of execution."""
     steps = (
-        areas.realized_by_entry(tables)
+        areas.worked_cells(tables)
         .withColumnRenamed("realized_area", "entry_area")
-        .join(dimensions.entries(tables), "entry_id")
         .join(areas.plan_lines(tables), ORDER_CELL)
         .select(*ORDER_CELL, "entry_id", "execution_date", "planned_area", "entry_area")
     )
@@ -81,12 +80,11 @@ def unplanned_work(tables: Tables) -> DataFrame:
     """Work booked on cells outside the order's plan, which the completion report cannot show."""
     planned = areas.planned_cells(tables)
     outside = (
-        areas.entry_lines(tables)
-        .where(F.col("cell_id").isNotNull())
+        areas.worked_cells(tables)
         .groupBy(*ORDER_CELL)
         .agg(
-            F.count_distinct("entry_id").alias("entries"),
-            area_sum("total_area").alias("area"),
+            F.count("*").alias("entries"),
+            area_sum("realized_area").alias("area"),
             F.max("execution_date").alias("last_execution"),
         )
         .join(planned, ORDER_CELL, "anti")

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratoon.farm import areas, dimensions
-from ratoon.farm.areas import ENTRY_CELL
+from ratoon.farm import areas, dimensions, reports
+from ratoon.farm.areas import ENTRY_CELL, ORDER_CELL
 from ratoon.functions.amounts import area_sum, or_zero
 from ratoon.functions.text import first_where, listed_where
 from ratoon.lake.quarantine import Sorted, set_aside
@@ -96,7 +96,7 @@ def _known_values(tables: Tables, table: str) -> DataFrame:
 def monitoring_drop_reasons(tables: Tables) -> DataFrame:
     """The view's rows and area by the first requirement of the monitoring report that they fail, or ``kept``."""
     orders = _flag(
-        dimensions.orders(tables).select("work_order_id", "production_unit_id", F.lit(True).alias("order")),
+        dimensions.orders(tables).withColumn("order", F.lit(True)),
         dimensions.monitoring_headers(tables).select("work_order_id"),
         "header",
     )
@@ -104,14 +104,13 @@ def monitoring_drop_reasons(tables: Tables) -> DataFrame:
         "cell_id", F.lit(True).alias("cell"), F.col("region_id").alias("layers")
     )
     cell_areas = tables["cell_area_cultures"].select("cell_id", "project_id").dropna().distinct()
-    projects = dimensions.orders(tables).select("work_order_id", "project_id")
     counted = (
         areas.execution_side(tables)
         .groupBy("work_order_id", "entry_id", "cell_id", "process_id")
         .agg(F.count("*").alias("view_rows"), F.sum("entry_area").alias("area"))
         .transform(_flag, dimensions.process_operations(tables).select("process_id"), "operation")
         .transform(_flag, dimensions.entries(tables).select("entry_id"), "entry")
-        .transform(join_groups, orders.join(projects, "work_order_id"), ["work_order_id"], "left")
+        .transform(join_groups, orders, ["work_order_id"], "left")
         .join(cells, "cell_id", "left")
         .transform(join_groups, cell_areas.withColumn("cell_area", F.lit(True)), cell_areas.columns, "left")
     )
@@ -127,6 +126,27 @@ def _flag(rows: DataFrame, unique_keys: DataFrame, name: str) -> DataFrame:
     return rows.join(unique_keys.withColumn(name, F.lit(True)), unique_keys.columns, "left")
 
 
+def progress_fan_out(tables: Tables) -> DataFrame:
+    """Per order: its rows in the progress report, and the ``summed_area`` that adding those up would claim.
+
+    It is worked out from counts, so it warns of an order that would flood the report without producing the rows.
+    """
+    copies = reports.progress_plan(tables).groupBy(*ORDER_CELL).agg(F.count("*").cast("decimal(9,0)").alias("copies"))
+    entries = dimensions.entries(tables).groupBy("work_order_id").agg(F.count("*").alias("entries"))
+    return (
+        areas.with_realized_area(copies, tables)
+        .groupBy("work_order_id")
+        .agg(
+            F.sum("copies").cast("bigint").alias("copies"),
+            area_sum("realized_area").alias("realized_area"),
+            area_sum(F.col("realized_area") * F.col("copies")).alias("summed_area"),
+        )
+        .join(entries, "work_order_id")
+        .withColumn("report_rows", F.col("entries") * F.col("copies"))
+        .select("work_order_id", "entries", "report_rows", "realized_area", "summed_area")
+    )
+
+
 def view_staleness(tables: Tables) -> DataFrame:
     """The entries and cells on which the flat view no longer agrees with the lines that it was built from."""
     in_view = (
@@ -181,7 +201,7 @@ def checked_entries(tables: Tables) -> DataFrame:
 
 def validate_entries(tables: Tables, output: str) -> Sorted:
     """Write the sound entries to a clean table and the others, with their reasons, to a quarantine."""
-    return set_aside(checked_entries(tables), output, reason="reasons")
+    return set_aside(checked_entries(tables), output, "entries", reason="reasons")
 
 
 def duplicate_entries(tables: Tables) -> DataFrame:

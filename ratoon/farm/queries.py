@@ -146,6 +146,11 @@ def monitoring_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.monitoring_drop_reasons(ParquetFolder(spark, data_dir))
 
 
+def progress_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each order puts into the progress report, and how far they overstate its area."""
+    return quality.progress_fan_out(ParquetFolder(spark, data_dir))
+
+
 def view_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the flat view disagrees with the entry lines."""
     return quality.view_staleness(ParquetFolder(spark, data_dir))
@@ -158,7 +163,8 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the entries into a clean table and a quarantine, and read each entry's verdict back from them."""
-    clean, quarantine = quality.validate_entries(ParquetFolder(spark, data_dir), output or new_folder(spark, "entries"))
+    output = output or new_folder(spark, "validation")
+    clean, quarantine = quality.validate_entries(ParquetFolder(spark, data_dir), output)
     return clean.unionByName(quarantine, allowMissingColumns=True).select(
         F.col("id").alias("entry_id"), F.col("reasons").isNull().alias("is_valid"), "reasons"
     )
@@ -167,7 +173,7 @@ def entry_validation(spark: SparkSession, data_dir: str, output: str | None = No
 def approx_cells_worked(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store monthly sketches of the cells that each unit worked, and estimate the counts from those alone."""
     monthly = sketches.monthly_cell_sketches(ParquetFolder(spark, data_dir))
-    return sketches.cells_worked(store(monthly, output or new_folder(spark, "cell_sketches")))
+    return sketches.cells_worked(store(monthly, output or new_folder(spark, "cells_worked"), "monthly_sketches"))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

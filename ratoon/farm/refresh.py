@@ -1,16 +1,16 @@
 """A stored table of realized area that takes in newly closed entries instead of being recomputed."""
 
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratoon.farm import areas
 from ratoon.farm.areas import ORDER_CELL
-from ratoon.farm.dimensions import ENTRY_CLOSED
+from ratoon.farm.dimensions import ENTRY_CLOSED, entries
 from ratoon.functions.amounts import area_sum
-from ratoon.functions.dates import day_of
 from ratoon.lake.keyed import KeyedTable
+from ratoon.operators.joins import join_groups
 from ratoon.sources.tables import Tables
 
 SCHEMA = (
@@ -38,11 +38,14 @@ class RealizedArea:
         for first, last in self.loaded_ranges():
             if (first, last) != (first_day, last_day) and first <= last_day and first_day <= last:
                 raise ValueError(f"{first_day} to {last_day} overlaps the load of {first} to {last}")
-        in_range = day_of("closing_date").between(first_day.isoformat(), last_day.isoformat())
+        start, end = (F.lit(str(moment)).cast("timestamp_ntz") for moment in (first_day, f"{last_day} {time.max}"))
+        closed = entries(tables).where(
+            (F.col("status") == ENTRY_CLOSED)
+            & F.col("closing_date").between(start, end)
+            & F.col("work_order_id").isNotNull()
+        )
         changes = (
-            areas.entry_lines(tables)
-            .where((F.col("status") == ENTRY_CLOSED) & in_range)
-            .dropna(subset=ORDER_CELL)
+            join_groups(areas.lines(tables).where(F.col("cell_id").isNotNull()), closed, ["entry_id"])
             .groupBy(*ORDER_CELL)
             .agg(
                 area_sum("total_area").alias("realized_area"),

@@ -89,17 +89,11 @@ def entry_progress(tables: Tables) -> DataFrame:
     Paddocks that the entry did not touch show 0, and completion is that of the entry alone. Planned cells
     without a paddock, block and farm are left out.
     """
-    plan = (
-        areas.planned_areas(tables)
-        .join(dimensions.cell_places(tables, "farm", required=True), "cell_id")
-        .join(dimensions.progress_headers(tables), "work_order_id")
-        .join(areas.planned_operations(tables), ORDER_CELL, "left")
-    )
     executions = dimensions.entries(tables).select(
         "entry_id", "work_order_id", F.col("code").alias("entry_code"), "execution_date"
     )
     return (
-        salted_join(executions, plan, "work_order_id", spread_by="entry_id")
+        salted_join(executions, progress_plan(tables), "work_order_id", spread_by="entry_id")
         .join(areas.realized_by_entry(tables), ENTRY_CELL, "left")
         .join(areas.planted_varieties(tables), ENTRY_CELL, "left")
         .join(dimensions.process_paths(tables), "process_id", "left")
@@ -109,6 +103,16 @@ def entry_progress(tables: Tables) -> DataFrame:
     )
 
 
+def progress_plan(tables: Tables) -> DataFrame:
+    """The rows of the progress report that every entry of an order gets."""
+    return (
+        areas.planned_areas(tables)
+        .join(dimensions.cell_places(tables, "farm", required=True), "cell_id")
+        .join(dimensions.progress_headers(tables), "work_order_id")
+        .join(areas.planned_operations(tables), ORDER_CELL, "left")
+    )
+
+
 def entry_monitoring(
     tables: Tables,
     *,

@@ -12,20 +12,20 @@ from ratoon.workspace import materialize, store
 
 
 def capture_verbatim(requests: DataFrame, output: str, client: HttpClient) -> DataFrame:
-    """Write each body to ``output`` as ``json_field``, character for character, whatever its status or content.
+    """Write each body to ``output/responses`` as ``json_field``, unchanged, whatever its status or content.
 
     The result reads the written table, so using it sends nothing again. A rerun replaces it, but only once all
     requests have been sent.
     """
-    return store(_responses(requests, client).withColumnRenamed("body", JSON_FIELD), output)
+    return store(_responses(requests, client).withColumnRenamed("body", JSON_FIELD), output, "responses")
 
 
 def capture_xml(requests: DataFrame, output: str, client: HttpClient) -> Sorted:
-    """Write each XML body to ``output`` as indented JSON, and quarantine the other bodies as they came."""
+    """Write each XML body to ``output/converted`` as indented JSON, and quarantine the other bodies as they came."""
     converted = _responses(requests, client).withColumn(JSON_FIELD, xml_as_json(F.col("body"), indent=2))
     unconverted = F.col(JSON_FIELD).isNull()
     judged = converted.withColumns({"reason": rejection(unconverted), "body": F.when(unconverted, F.col("body"))})
-    clean, quarantine = set_aside(judged, output)
+    clean, quarantine = set_aside(judged, output, "converted")
     return Sorted(clean.drop("body", "error"), quarantine.drop(JSON_FIELD))
 
 

@@ -30,7 +30,8 @@ GROUP BY 1, 2
 
 WEATHER_READINGS = f"""{_WITH}, element AS (
     SELECT request_id, fetched_at, unnest(elements) AS doc, generate_subscripts(elements, 1) AS place
-    FROM (SELECT *, try_cast(body AS JSON) -> '$[*]' AS elements FROM exchange WHERE feed = 'weather' AND status_code = 200)
+    FROM (SELECT *, try_cast(body AS JSON) -> '$[*]' AS elements
+          FROM exchange WHERE feed = 'weather' AND status_code = 200)
 )
 SELECT {text("station")} AS station, try_cast({text("day")} AS DATE) AS day,
     try_cast((doc -> 'rain_mm')::VARCHAR AS DOUBLE) AS rain_mm,

@@ -14,8 +14,12 @@ from ratoon.workspace import new_folder
 
 RECORDED = HttpClient(from_recording, connections_per_task=1)
 
+HARVEST_TYPE_ID = 6
 
-def http_capture(spark: SparkSession, data_dir: str, output: str | None = None, client: HttpClient = RECORDED) -> DataFrame:
+
+def http_capture(
+    spark: SparkSession, data_dir: str, output: str | None = None, client: HttpClient = RECORDED
+) -> DataFrame:
     """Send the JSON requests and store each body verbatim. Pass ``HttpClient()`` to call the real hosts."""
     requests = _log(spark, data_dir).where(F.col("body_format") == "json")
     return capture.capture_verbatim(requests, output or new_folder(spark, "captured"), client).drop("error")
@@ -45,6 +49,12 @@ def xml_ticket_records(spark: SparkSession, data_dir: str, output: str | None =
     return weighbridge.write_tickets(_log(spark, data_dir), output or new_folder(spark, "weighbridge")).clean
 
 
+def cane_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tonnes weighed against hectares harvested, per farm and month."""
+    numbered = weighbridge.ticket_elements(_log(spark, data_dir)).where(F.col("reason").isNull())
+    return weighbridge.cane_yield(weighbridge.newest_tickets(numbered), ParquetFolder(spark, data_dir), HARVEST_TYPE_ID)
+
+
 def json_readings_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the logged weather responses into the stored readings, and return those."""
     readings = WeatherReadings(spark, output or new_folder(spark, "weather"))

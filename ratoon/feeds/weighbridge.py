@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratoon.farm import areas, dimensions
 from ratoon.feeds.capture import rejection
 from ratoon.feeds.exchanges import successful_calls
+from ratoon.functions.amounts import area_sum, or_zero, rounded_ratio
+from ratoon.functions.dates import month_of
 from ratoon.functions.text import read_digits, read_timestamp
 from ratoon.functions.xml import xml_records
 from ratoon.lake.quarantine import Sorted, set_aside
 from ratoon.operators.ranking import latest_per_key
+from ratoon.sources.tables import Tables
 from ratoon.workspace import store
 
 FEED = "weighbridge"
@@ -49,5 +53,31 @@ def newest_tickets(elements: DataFrame) -> DataFrame:
 
 def write_tickets(exchanges: DataFrame, output: str) -> Sorted:
     """Write the typed table of tickets, and quarantine malformed bodies and tickets without a number."""
-    numbered, quarantine = set_aside(ticket_elements(exchanges), f"{output}/elements")
-    return Sorted(store(newest_tickets(numbered), f"{output}/tickets"), quarantine)
+    numbered, quarantine = set_aside(ticket_elements(exchanges), output, "elements")
+    return Sorted(store(newest_tickets(numbered), output, "tickets"), quarantine)
+
+
+def cane_yield(tickets: DataFrame, tables: Tables, harvest_type_id: int) -> DataFrame:
+    """Per farm and month: the cane weighed in, the area that harvest orders booked, and tonnes per hectare.
+
+    Cane or work that cannot be placed or dated stays, under a null farm or month, so both sides add up.
+    """
+    weighed = tickets.select("cell_id", month_of("weighed_at").alias("month"), "ticket_no", "net_kg")
+    harvested = (
+        areas.entry_lines(tables, "type_work_order_id")
+        .where(F.col("type_work_order_id") == harvest_type_id)
+        .select("cell_id", month_of("execution_date").alias("month"), "total_area")
+    )
+    return (
+        weighed.unionByName(harvested, allowMissingColumns=True)
+        .groupBy("cell_id", "month")
+        .agg(F.count("ticket_no").alias("tickets"), F.sum("net_kg").alias("kg"), F.sum("total_area").alias("area"))
+        .join(dimensions.cell_places(tables, "farm", required=True), "cell_id", "left")
+        .groupBy("farm_id", "farm", "month")
+        .agg(
+            F.sum("tickets").alias("tickets"),
+            (or_zero(F.sum("kg")).cast("decimal(20,0)") / 1000).cast("decimal(28,3)").alias("tonnes"),
+            area_sum("area").alias("harvested_area"),
+        )
+        .withColumn("tonnes_per_hectare", rounded_ratio(F.col("tonnes"), F.col("harvested_area"), 2))
+    )

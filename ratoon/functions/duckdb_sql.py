@@ -7,7 +7,8 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     """Division with halves away from zero, in integers because DuckDB divides decimals as doubles."""
     top, bottom = (f"(({value})::DECIMAL(32,4) * 10000)::HUGEINT" for value in (numerator, denominator))
     steps = f"(2 * {10**places} * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
-    return f"((sign({top}) * sign({bottom}) * ({steps}))::DECIMAL(30,0) * {10**-places:.{places}f})::DECIMAL(28,{places})"
+    signed = f"(sign({top}) * sign({bottom}) * ({steps}))::DECIMAL(30,0)"
+    return f"({signed} * {10**-places:.{places}f})::DECIMAL(28,{places})"
 
 
 def percent(part: str, whole: str) -> str:

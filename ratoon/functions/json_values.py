@@ -110,5 +110,5 @@ def scalar_identity(value: Column) -> Column:
     # Only a number with an exponent is kept as DOUBLE. As a decimal it prints like its plain spelling.
     double = value.try_cast("double")
     plain = double.try_cast("decimal(38,18)")
-    respelled = F.when((F.schema_of_variant(value) == "DOUBLE") & (plain == double), plain.cast("variant"))
+    respelled = F.when(F.schema_of_variant(value) != "DOUBLE", value).when(plain == double, plain.cast("variant"))
     return F.to_json(respelled.otherwise(value))

@@ -14,6 +14,7 @@ from ratoon.functions.json_values import evaluated_once, json_type, parse_member
 from ratoon.functions.text import first_where, listed_where
 from ratoon.lake.envelope import JSON_FIELD
 from ratoon.lake.records import with_fields
+from ratoon.operators.sizing import spread_if_small
 from ratoon.workspace import materialize
 
 SNAPSHOT = ["table_name", "extract_date"]
@@ -124,7 +125,8 @@ def field_cardinality(landed: DataFrame) -> DataFrame:
 def _members(landed: DataFrame) -> DataFrame:
     """A row per ``field`` of each JSON object, with its ``value`` and ``type``; a null field for ``{}``."""
     return (
-        landed.select(*SNAPSHOT, evaluated_once(parse_members(F.col(JSON_FIELD))).alias("members"))
+        spread_if_small(landed)
+        .select(*SNAPSHOT, evaluated_once(parse_members(F.col(JSON_FIELD))).alias("members"))
         .where(F.col("members").isNotNull())
         .select(*SNAPSHOT, F.inline_outer("members").alias("field", "value"))
         .withColumn("type", json_type(F.col("value")))

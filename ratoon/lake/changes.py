@@ -4,8 +4,6 @@ Every window here runs over one id's records, of which there is at most one per
 """
 
 import operator
-from collections.abc import Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratoon.functions.text import first_where, listed_where
-from ratoon.lake.records import newest_snapshot, records, snapshot_dates
+from ratoon.lake.records import newest_snapshot, records
 from ratoon.operators.runs import number_runs
 
 
@@ -22,14 +20,13 @@ def change_feed(snapshots: DataFrame, fields: StructType) -> DataFrame:
 
     Only the decoded values of ``fields`` count as updates, never the spelling of the JSON.
     """
-    dates = snapshot_dates(snapshots)
     timeline = Window.partitionBy("id").orderBy("extract_date")
     differences = {name: ~F.col(name).eqNullSafe(F.lag(name).over(timeline)) for name in _tracked(fields)}
-    compared = records(snapshots, fields).select(
+    compared = _dated_records(snapshots, fields).select(
         "id",
         "extract_date",
-        _neighbour_date(dates, -1).alias("date_before"),
-        _neighbour_date(dates, +1).alias("date_after"),
+        "date_before",
+        "date_after",
         F.lag("extract_date").over(timeline).alias("seen_before"),
         F.lead("extract_date").over(timeline).alias("seen_after"),
         listed_where(differences).alias("changed_fields"),
@@ -62,10 +59,9 @@ def history(snapshots: DataFrame, fields: StructType) -> DataFrame:
     A snapshot that lacks the id ends its run; a day without any snapshot does not.
     """
     tracked = _tracked(fields)
-    dated = records(snapshots, fields).withColumn("date_after", _neighbour_date(snapshot_dates(snapshots), +1))
     state = F.struct(*tracked)
     runs = number_runs(
-        dated,
+        _dated_records(snapshots, fields),
         ["id"],
         "extract_date",
         lambda previous: (previous("date_after") == F.col("extract_date")) & (previous(state) == state),
@@ -114,7 +110,13 @@ def _tracked(fields: StructType) -> list[str]:
     return [name for name in fields.names if name != "id"]
 
 
-def _neighbour_date(dates: Sequence[date], step: int) -> Column:
-    """The snapshot date ``step`` places from the row's own; null beyond either end."""
-    calendar = F.lit([day.isoformat() for day in dates]).cast("array<date>")
-    return F.get(calendar, (F.array_position(calendar, F.col("extract_date")) - 1 + step).cast("int"))
+def _dated_records(snapshots: DataFrame, fields: StructType) -> DataFrame:
+    """The records with the dates of the snapshots before and after their own; null beyond either end."""
+    dates = snapshots.select("extract_date").distinct().agg(F.sort_array(F.collect_list("extract_date")).alias("all"))
+    calendar = dates.select("all", F.posexplode("all").alias("place", "extract_date")).select(
+        "extract_date",
+        F.get("all", F.col("place") - 1).alias("date_before"),
+        F.get("all", F.col("place") + 1).alias("date_after"),
+    )
+    # The calendar has at most one row per day.
+    return records(snapshots, fields).join(F.broadcast(calendar), "extract_date")

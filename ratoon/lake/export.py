@@ -44,10 +44,13 @@ def as_strings(result: DataFrame) -> DataFrame:
 
 
 def export_records(result: DataFrame, output: str) -> DataFrame:
-    """Write one JSON record per line, with every key present and every value a string or null; read it back."""
+    """Write JSON lines to ``output/records``, with every key present and every value a string or null.
+
+    Returns the records as read back.
+    """
     records = as_strings(result)
-    wrap(records).write.mode("overwrite").text(output)
-    return result.sparkSession.read.json(output, schema=records.schema, mode="FAILFAST")
+    wrap(records).write.mode("overwrite").text(f"{output}/records")
+    return result.sparkSession.read.json(f"{output}/records", schema=records.schema, mode="FAILFAST")
 
 
 def as_json_array(result: DataFrame, max_rows: int = 10_000) -> str:

@@ -29,7 +29,7 @@ class KeyedTable:
         schema: str,
         combine: Combine,
         *,
-        rewrite_below_bytes: int = 256 << 20,
+        rewrite_below_bytes: int = 64 << 20,
         max_patches: int = 16,
     ):
         self._spark = spark
@@ -72,6 +72,11 @@ class KeyedTable:
         self._commit(load, rows)
         return True
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, to be purged while no load is running."""
+        stored = StoragePath(self._spark, self._path).glob("rows_*")
+        return [f"{self._path}/{folder}" for folder in sorted(set(stored) - set(self._live_folders()))]
+
     def _commit(self, load: str, rows: DataFrame, beside: list[str] | None = None) -> None:
         folder = unique_name("rows")
         self._conform(rows).write.parquet(f"{self._path}/{folder}", compression="snappy")

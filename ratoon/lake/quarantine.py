@@ -11,16 +11,16 @@ class Sorted(NamedTuple):
     quarantine: DataFrame
 
 
-def set_aside(rows: DataFrame, output: str, reason: str = "reason") -> Sorted:
-    """Write the rows with a ``reason`` to ``output/verdict=quarantine`` and the rest to ``verdict=clean``.
+def set_aside(rows: DataFrame, folder: str, name: str, reason: str = "reason") -> Sorted:
+    """Write table ``name`` in ``folder``: rows with a ``reason`` to ``verdict=quarantine``, others to ``clean``.
 
     Both come from one pass and one commit, so every row lands in exactly one. A rerun replaces both.
     """
     judged = rows.withColumn("verdict", F.when(F.col(reason).isNull(), "clean").otherwise("quarantine"))
     judged.write.option("partitionOverwriteMode", "static").parquet(
-        output, mode="overwrite", partitionBy="verdict", compression="snappy"
+        f"{folder}/{name}", mode="overwrite", partitionBy="verdict", compression="snappy"
     )
-    written = rows.sparkSession.read.schema(judged.schema).parquet(output)
+    written = rows.sparkSession.read.schema(judged.schema).parquet(f"{folder}/{name}")
     return Sorted(
         clean=written.where(F.col("verdict") == "clean").drop("verdict", reason),
         quarantine=written.where(F.col("verdict") == "quarantine").drop("verdict"),

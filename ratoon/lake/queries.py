@@ -34,12 +34,13 @@ def lake_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_order_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the versions of each order's status and team, with their validity dates."""
     versions = changes.history(_order_snapshots(spark, data_dir), order_fields("status", "team_id"))
-    return store(versions, output or new_folder(spark, "order_history"))
+    return store(versions, output or new_folder(spark, "orders"), "history")
 
 
 def lake_current_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the current table of orders up to the newest snapshot, and return it."""
-    current = CurrentTable(spark, output or new_folder(spark, "current_orders"), order_fields("code", "status", "team_id"))
+    output = output or new_folder(spark, "current_orders")
+    current = CurrentTable(spark, output, order_fields("code", "status", "team_id"))
     current.catch_up(_order_snapshots(spark, data_dir), in_bulk_before=DAILY_MERGES_BEGIN)
     return current.read()
 

@@ -15,6 +15,7 @@ from ratoon.functions.text import first_where
 from ratoon.lake.envelope import JSON_FIELD
 from ratoon.lake.quarantine import Sorted
 from ratoon.operators.ranking import latest_per_key
+from ratoon.operators.sizing import spread_if_small
 from ratoon.workspace import store
 
 
@@ -35,7 +36,8 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def with_fields(snapshots: DataFrame, fields: StructType) -> DataFrame:
     """Add the typed ``fields`` and ``is_object``, which says whether the row is a JSON object at all."""
-    parsed = snapshots.withColumn("_object", evaluated_once(parse_fields(F.col(JSON_FIELD), fields.names)))
+    parse = evaluated_once(parse_fields(F.col(JSON_FIELD), fields.names))
+    parsed = spread_if_small(snapshots).withColumn("_object", parse)
     typed = {field.name: as_type(F.col("_object")[field.name], field.dataType) for field in fields}
     return parsed.withColumns({**typed, "is_object": F.col("_object").isNotNull()}).drop("_object")
 
@@ -63,4 +65,4 @@ def write_latest_typed(snapshots: DataFrame, fields: StructType, output: str) ->
         .where(F.col("id").isNull())
         .select("extract_date", JSON_FIELD, reason.alias("reason"))
     )
-    return Sorted(store(typed, f"{output}/typed"), store(rejected, f"{output}/quarantine"))
+    return Sorted(store(typed, output, "typed"), store(rejected, output, "quarantine"))

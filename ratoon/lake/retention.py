@@ -12,7 +12,7 @@ from typing import NamedTuple
 from ratoon.lake.envelope import JSON_FIELD
 from ratoon.lake.snapshots import SnapshotTable
 from ratoon.parallel import run_all
-from ratoon.workspace import store, unique_name
+from ratoon.workspace import unique_name, write_and_read
 
 
 class Retention(NamedTuple):
@@ -49,7 +49,7 @@ def compact(table: SnapshotTable, extract_date: date, target_file_bytes: int) ->
     if table.is_compacted(extract_date) or len(rows.inputFiles()) <= files:
         return False
     subfolder = unique_name("_files")
-    copy = store(rows.coalesce(files), str(table.folder_of(extract_date) / subfolder))
+    copy = write_and_read(rows.coalesce(files), str(table.folder_of(extract_date) / subfolder))
     if copy.count() != rows.count():
         raise RuntimeError(f"the compacted copy of {table.name} on {extract_date} is incomplete")
     table.switch_to_compacted(extract_date, subfolder)

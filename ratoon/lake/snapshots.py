@@ -2,20 +2,22 @@
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratoon.lake.envelope import JSON_FIELD, wrap
+from ratoon.lake.envelope import JSON_FIELD, unwrap, wrap
 from ratoon.sources.sql_text import quote_name
 from ratoon.storage import StoragePath
 from ratoon.workspace import new_folder, unique_name
 
 EXTRACT_DATE = "extract_date"
 
-# What retention leaves in a date's folder. Readers skip these names, and landing the date again clears them.
+# Notes in a date's folder. Readers skip these names, and landing the date again clears them.
+COLUMNS_NOTE = "_columns.json"
 WITHDRAWN_MARK = "_withdrawn"
 COMPACTED_MARK = "_compacted"
 
@@ -37,6 +39,12 @@ class Lake:
         """The table ``group_name``, which lies under ``system/group/name``."""
         return SnapshotTable(self, f"{group}_{name}", f"{self.root}/{system}/{group}/{name}")
 
+    def stored_tables(self) -> list["SnapshotTable"]:
+        """The tables that have snapshots in storage, whether or not the catalog knows them."""
+        root = StoragePath(self.spark, self.root)
+        folders = (folder for folder in root.glob("[^_.]*/[^_.]*/[^_.]*") if root.glob(f"{folder}/{EXTRACT_DATE}=*"))
+        return [self.table(*folder.split("/")) for folder in folders]
+
     def create_database(self) -> None:
         # The database gets a folder of its own, since dropping a database deletes its folder.
         location = _text_literal(f"{StoragePath(self.spark, self.root)}/_catalog")
@@ -60,7 +68,17 @@ class SnapshotTable:
 
     def land(self, rows: DataFrame, extract_date: date) -> int:
         """Make ``rows``, whatever their columns, the snapshot of a date. Returns how many were landed."""
-        return self.replace(wrap(rows, extract_date=F.lit(extract_date)), [extract_date])
+        landed = self.replace(wrap(rows, extract_date=F.lit(extract_date)), [extract_date])
+        (self.folder_of(extract_date) / COLUMNS_NOTE).publish_text(rows.schema.json())
+        return landed
+
+    def source_rows(self, extract_date: date) -> DataFrame:
+        """The rows that ``land`` was given for a date, with the columns and types that they had then."""
+        self.register()
+        if not self.has_date(extract_date):
+            raise LookupError(f"{self.name} has no snapshot of {extract_date}")
+        schema = StructType.fromJson(json.loads((self.folder_of(extract_date) / COLUMNS_NOTE).read_text()))
+        return unwrap(self.read(extract_date).select(JSON_FIELD), schema)
 
     def replace(self, envelopes: DataFrame, dates: Collection[date]) -> int:
         """Make the ``(json_field, extract_date)`` rows the snapshots of ``dates``, then publish those dates.
@@ -68,6 +86,7 @@ class SnapshotTable:
         Executors write to a staging folder that is swapped in once all have succeeded, so a failed run
         leaves the earlier snapshots. Rows of any other date are an error.
         """
+        is_registered = self._is_registered()
         expected = F.col(EXTRACT_DATE).isin(list(dates))
         stray = F.raise_error(f"rows for {self.name} lie outside the dates being replaced")
         written = Observation()
@@ -81,7 +100,8 @@ class SnapshotTable:
         for empty_date in set(dates) - set(written.get["dates"]):
             nothing = envelopes.select(JSON_FIELD).limit(0)
             nothing.write.parquet(str(self.folder_of(empty_date)), mode="overwrite", compression="snappy")
-        self.register()
+        if not is_registered:
+            self.register()
         self.publish(dates)
         return written.get["rows"]
 
@@ -90,8 +110,7 @@ class SnapshotTable:
 
     def register(self) -> bool:
         """Create the table if it is missing, with every date already in storage. True if it was created."""
-        if self.exists():
-            self._require_same_location()
+        if self._is_registered():
             return False
         self._lake.create_database()
         self.spark.sql(
@@ -159,10 +178,33 @@ class SnapshotTable:
         for mark in self.location.glob(f"{EXTRACT_DATE}=*/{WITHDRAWN_MARK}"):
             self.withdraw(_date_of(mark))
 
-    def _require_same_location(self) -> None:
-        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified_name} AS JSON").first()[0])
-        if str(self.location) != str(StoragePath(self.spark, described["location"])):
-            raise ValueError(f"{self.qualified_name} already stands for {described['location']}, not {self.location}")
+    def _is_registered(self) -> bool:
+        """Whether the catalog has this table. It is an error if the name is taken by another folder."""
+        if not self.exists():
+            return False
+        location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified_name} AS JSON").first()[0])["location"]
+        if str(self.location) != str(StoragePath(self.spark, location)):
+            raise ValueError(f"{self.qualified_name} already stands for {location}, not {self.location}")
+        return True
+
+
+@dataclass(frozen=True)
+class LandedTables:
+    """One date's snapshots of a group as source tables, so that any report can be rerun as of that date."""
+
+    lake: Lake
+    system: str
+    group: str
+    extract_date: date
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+
+    def table(self, name: str) -> SnapshotTable:
+        return self.lake.table(self.system, self.group, name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self.table(name).source_rows(self.extract_date)
+        return self._opened[name]
 
 
 def _partition(extract_date: date) -> str:

@@ -23,7 +23,7 @@ def wrap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the entry lines as a Parquet table of envelopes, without any catalog, and decode them again."""
     lines = ParquetFolder(spark, data_dir)["cell_entries"]
-    return unwrap(store(wrap(lines), output or new_folder(spark, "lines")), lines.schema)
+    return unwrap(store(wrap(lines), output or new_folder(spark, "envelopes"), "lines"), lines.schema)
 
 
 def snapshot_plantings(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
@@ -37,7 +37,7 @@ def snapshot_plantings(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def register_locations(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
     """Write the locations' files first and create their table afterwards, which must find them."""
     locations, table = _source_and_target(spark, data_dir, lake, "locations")
-    store(wrap(locations), str(table.folder_of(day)))
+    wrap(locations).write.parquet(str(table.folder_of(day)))
     table.register()
     return unwrap(table.read(day), locations.schema)
 
@@ -46,7 +46,7 @@ def publish_crop_records(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Create the crop records' table first and write a date afterwards, which must be published to be seen."""
     crops, table = _source_and_target(spark, data_dir, lake, "cell_area_cultures")
     table.register()
-    store(wrap(crops), str(table.folder_of(day)))
+    wrap(crops).write.parquet(str(table.folder_of(day)))
     table.publish([day])
     return unwrap(table.read(day), crops.schema)
 
@@ -64,5 +64,7 @@ def export_lines(spark: SparkSession, data_dir: str, output: str | None = None)
     return export_records(ParquetFolder(spark, data_dir)["cell_entries"], output or new_folder(spark, "export"))
 
 
-def _source_and_target(spark: SparkSession, data_dir: str, lake: Lake | None, name: str) -> tuple[DataFrame, SnapshotTable]:
+def _source_and_target(
+    spark: SparkSession, data_dir: str, lake: Lake | None, name: str
+) -> tuple[DataFrame, SnapshotTable]:
     return ParquetFolder(spark, data_dir)[name], (lake or Lake.fresh(spark)).table("trial", "farm", name)

@@ -1,22 +1,20 @@
-"""Regularized linear models over mixed attributes.
+"""Regularized linear models over mixed attributes: text columns are categories and all others are numbers.
 
-Attributes are hashed into a vector of fixed width, so no vocabulary is ever gathered, and a null or unseen
-value simply adds nothing. Text columns are categories and all others are numbers.
+A null number, or a category that training never saw, simply adds nothing. The models are solved from aggregated
+normal equations, which takes a handful of passes over the cases where a gradient method would take dozens.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratoon.workspace import materialize_measured
 
-HASHED_WIDTH = 1 << 14
-MAX_ITERATIONS = 40
+# Only the most frequent categories get a weight, which bounds the equations however dirty the links are.
+MAX_CATEGORIES = 1000
 
 # The weight of the belief that an attribute has no effect, in rows. It holds back rarely seen categories.
 PRIOR_ROWS = 5.0
@@ -27,28 +25,32 @@ def predict_amount(cases: DataFrame, attributes: Sequence[str], label: Column, n
 
     The fit is on a logarithmic scale, where effects multiply and a few huge values do not dominate.
     """
-    encoded, known = _encode(cases, attributes, F.log1p(label))
-    if not known:
-        return encoded.select(*cases.columns, F.lit(0.0).alias(name))
-    model = LinearRegression(solver="l-bfgs", **_settings(known)).fit(encoded.dropna(subset="label"))
-    return model.transform(encoded).select(*cases.columns, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias(name))
+    scored = _fit_and_score(cases, attributes, F.log1p(label), "gaussian")
+    return scored.select(*cases.columns, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias(name))
 
 
 def predict_chance(cases: DataFrame, attributes: Sequence[str], label: Column, name: str) -> DataFrame:
-    """Add ``name``, the probability that a boolean ``label`` is true, learned from the cases where it is not null."""
-    encoded, known = _encode(cases, attributes, label.cast("double"))
-    if not known:
-        return encoded.select(*cases.columns, F.lit(0.5).alias(name))
-    model = LogisticRegression(family="binomial", **_settings(known)).fit(encoded.dropna(subset="label"))
-    return model.transform(encoded).select(*cases.columns, vector_to_array("probability")[1].alias(name))
-
-
-def _encode(cases: DataFrame, attributes: Sequence[str], label: Column) -> tuple[DataFrame, int]:
-    """The cases with ``features`` and ``label``, written once for training and scoring, and how many are labelled."""
-    stored, figures = materialize_measured(cases.withColumn("label", label), "cases", known=F.count("label"))
-    hasher = FeatureHasher(numFeatures=HASHED_WIDTH, inputCols=list(attributes), outputCol="features")
-    return hasher.transform(stored), figures["known"]
-
-
-def _settings(labelled_rows: int) -> dict:
-    return {"regParam": PRIOR_ROWS / labelled_rows, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": 1e-5}
+    """Add ``name``, the probability that ``label`` is true, learned from the cases where it is not null."""
+    scored = _fit_and_score(cases, attributes, label.cast("double"), "binomial")
+    return scored.select(*cases.columns, F.col("prediction").alias(name))
+
+
+def _fit_and_score(cases: DataFrame, attributes: Sequence[str], label: Column, family: str) -> DataFrame:
+    categories = [name for name, data_type in cases.dtypes if name in attributes and data_type == "string"]
+    numbers = [name for name in attributes if name not in categories]
+    tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))
+    stored, labels = materialize_measured(
+        cases.fillna(0, numbers).withColumns({"label": label, "tokens": tokens}),
+        "cases",
+        count=F.count("label"),
+        least=F.min("label"),
+        greatest=F.max("label"),
+    )
+    if labels["least"] == labels["greatest"]:
+        return stored.withColumn("prediction", F.lit(labels["least"] or 0.0))
+    is_known = F.col("label").isNotNull()
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="seen", vocabSize=MAX_CATEGORIES)
+    assembler = VectorAssembler(inputCols=["seen", *numbers], outputCol="features")
+    encoded = assembler.transform(vectorizer.fit(stored.where(is_known)).transform(stored))
+    regression = GeneralizedLinearRegression(family=family, regParam=PRIOR_ROWS / labels["count"], tol=1e-3)
+    return regression.fit(encoded.where(is_known)).transform(encoded)

@@ -23,15 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct(), "graph_edges")
     while True:
-        links, large = materialize_measured(_large_star(links), "large_star", moved=F.count_if("moved"))
-        links, small = materialize_measured(_small_star(links), "small_star", moved=F.count_if("moved"))
-        if not large["moved"] and not small["moved"]:
+        links, figures = materialize_measured(_small_star(_large_star(links)), "stars", moved=F.count_if("moved"))
+        if not figures["moved"]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
-    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
     return join_groups(links, least, ["low"], "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
@@ -40,11 +39,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = F.col("low") != F.col("least")
+    moves = F.col("low") != F.col("least")
     return (
         join_groups(links, least, ["high"])
-        .select(F.when(moved, F.col("low")).otherwise(F.col("high")), "least", moved)
-        .toDF("high", "low", "moved")
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
+        .groupBy(F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("least").alias("low"))
+        .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
     )

@@ -11,26 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratoon.storage import StoragePath
-
-MAX_BROADCAST_BYTES = 4 << 20
-MAX_BROADCAST_FILES = 64
 MAX_SALTED_KEYS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if the files behind them are small; otherwise leave the join to Spark.
-
-    Meant for frames that have no more rows than their files, such as a lookup table joined to its parents,
-    whose size Spark overestimates as the product of the sides.
-    """
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MAX_BROADCAST_FILES:
-        return rows
-    size = sum(StoragePath.of_uri(rows.sparkSession, file).size() for file in files)
-    return F.broadcast(rows) if size <= max_bytes else rows
-
-
 def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group's summary, where a null key is a group like any other.
 

@@ -86,7 +86,8 @@ HEADCOUNT_MOVEMENT = f"""{_WITH}, pair AS (
     SELECT month, a.item_id IS NOT NULL AS is_here, a.department AS now_in, b.item_id IS NOT NULL AS was_here,
         b.department AS was_in, is_here AND was_here AND now_in IS DISTINCT FROM was_in AS moved
     FROM member_month a
-    FULL JOIN (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM member_month) b USING (member_id, month)
+    FULL JOIN (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM member_month) b
+    USING (member_id, month)
 )
 SELECT strftime(month, '%Y-%m') AS periode, department, count(*) FILTER (is_now) AS headcount,
     count(*) FILTER (NOT was_here) AS joined, count(*) FILTER (is_now AND moved) AS moved_in,

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from ratoon.farm.reports import work_order_completion
 from ratoon.functions.amounts import AREA_TOTAL
 from ratoon.lake.envelope import JSON_FIELD, unwrap
-from ratoon.lake.snapshots import Lake
+from ratoon.lake.snapshots import Lake, LandedTables
+from ratoon.parallel import run_all
 from ratoon.payroll.items import first_day_of, period_before, periods_between
 from ratoon.plans import control_totals
 from ratoon.plans.backfill import backfill_payroll
@@ -23,6 +25,8 @@ from ratoon.sources.tables import ParquetFolder
 MANIFESTS = Path(__file__).parent / "manifests"
 REALIZED_AREA = Path(__file__).parent / "sql" / "realized_area.sql"
 
+COMPLETION_INPUTS = ("work_orders", "work_order_view", "work_order_entries", "cell_entries", "locations", "lookups")
+
 
 def daily_farm_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
     """The daily job: land three field tables and the three work-order reports. Returns rows and area per table."""
@@ -30,7 +34,9 @@ def daily_farm_landing(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return control_totals.area_totals(landing.tables, [day])
 
 
-def monthly_payroll_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = AS_OF) -> DataFrame:
+def monthly_payroll_landing(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The monthly job: land last month's payroll of each database in its own table. Returns their pay totals."""
     month = first_day_of(period_before(as_of))
     landing = _land(spark, "monthly_payroll.json", data_dir, lake, today=as_of, extract_date=month)
@@ -77,9 +83,19 @@ def land_realized_area(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return unwrap(table.read(day), f"work_order_id bigint, cell_agr_id bigint, realized_area {AREA_TOTAL}")
 
 
+def completion_from_lake(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
+    """The completion report as of ``day``, from that day's snapshots alone. Missing ones are landed first."""
+    source = ParquetFolder(spark, data_dir)
+    landed = LandedTables(lake or Lake.fresh(spark), "fieldwork", "farm", day)
+    missing = [name for name in COMPLETION_INPUTS if not landed.table(name).folder_of(day).exists()]
+    run_all(spark, lambda name: landed.table(name).land(source[name], day), missing)
+    return work_order_completion(landed)
+
+
 def _land(
     spark: SparkSession, manifest: str, data_dir: str, lake: Lake | None, *, today: date, extract_date: date
 ) -> Landing:
     lake = lake or Lake.fresh(spark)
     variables = {"DATA_DIR": data_dir, "LAKE_ROOT": lake.root, "LAKE_DATABASE": lake.database}
-    return land_manifest(spark, f"file://{MANIFESTS / manifest}", datetime.combine(today, time()), extract_date, variables)
+    clock = datetime.combine(today, time())
+    return land_manifest(spark, f"file://{MANIFESTS / manifest}", clock, extract_date, variables)

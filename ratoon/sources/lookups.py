@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratoon.operators.joins import broadcast_if_small
+from ratoon.operators.sizing import broadcast_if_small
 from ratoon.sources.tables import Tables
 
 

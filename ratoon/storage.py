@@ -16,7 +16,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod

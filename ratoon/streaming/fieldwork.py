@@ -75,7 +75,9 @@ class DailyArea(StreamJob):
         self._entries = KeyedTable(
             spark, f"{folder}/entries", self.ENTRIES, lambda rows: latest_per_key(rows, ["day", "entry_id"], ["lines"])
         )
-        self._days = KeyedTable(spark, f"{folder}/days", self.DAYS, lambda rows: latest_per_key(rows, ["day"], ["lines"]))
+        self._days = KeyedTable(
+            spark, f"{folder}/days", self.DAYS, lambda rows: latest_per_key(rows, ["day"], ["lines"])
+        )
 
     def start(self, entries: DataFrame, cell_entries: DataFrame) -> list[StreamingQuery]:
         delay = seconds_between(F.col("execution_date"), F.col("closing_date"))

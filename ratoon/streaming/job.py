@@ -49,7 +49,9 @@ class StreamJob(ABC):
     def _read_files(self, name: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
 
-    def _each_batch(self, rows: DataFrame, apply: Callable[[str, DataFrame], object], mode: str = "append") -> StreamingQuery:
+    def _each_batch(
+        self, rows: DataFrame, apply: Callable[[str, DataFrame], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``apply`` with a load name and each batch. A batch that is replayed comes with the same name."""
 
         def apply_batch(batch: DataFrame, number: int) -> None:

@@ -53,7 +53,10 @@ class ResponseLanding(StreamJob):
             .drop("body_format")
             .dropDuplicates(["request_id"])
         )
-        return [self._append_files(landed, "landed", "feed", "extract_date"), self._append_files(rejected, "quarantine")]
+        return [
+            self._append_files(landed, "landed", "feed", "extract_date"),
+            self._append_files(rejected, "quarantine"),
+        ]
 
     def landed(self) -> DataFrame:
         return self._read_files("landed", "request_id bigint, json_field string, feed string, extract_date date")

@@ -1,6 +1,6 @@
 """Emit an event whenever a newly landed snapshot shows a work order in another status."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ EVENTS = "id bigint, extract_date date, previous_date date, old_status int, new_
 
 
 class StatusChanges(StreamJob):
-    """Expects whole dates in ascending order. A date that is landed again after later ones emits nothing."""
+    """Expects whole dates in ascending order. A record no newer than its order's last one is ignored."""
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
         super().__init__(spark, folder, every)
@@ -31,14 +31,17 @@ class StatusChanges(StreamJob):
         return self._events.read()
 
     def _emit(self, load: str, snapshots: DataFrame) -> None:
-        known = self._last_seen.read()
-        newest_known = known.agg(F.max("extract_date")).first()[0]
-        if newest_known:
-            snapshots = snapshots.where(F.col("extract_date") > newest_known)
         arrived = materialize(records(snapshots, order_fields("status")), "arrived_statuses")
+        known = self._last_seen.read().withColumn("known_on", F.col("extract_date"))
+        is_stale = F.col("extract_date") <= F.max("known_on").over(Window.partitionBy("id"))
+        timeline = (
+            arrived.unionByName(known, allowMissingColumns=True)
+            .withColumn("is_stale", F.col("known_on").isNull() & is_stale)
+            .where(~F.col("is_stale").eqNullSafe(True))
+        )
         # The events go first. Once the statuses have moved on, a replay could no longer derive them.
-        self._events.merge(load, value_changes(arrived.unionByName(known), "status"))
-        self._last_seen.merge(load, _newest(arrived))
+        self._events.merge(load, value_changes(timeline, "status"))
+        self._last_seen.replace(load, _newest(timeline))
 
 
 def _newest(statuses: DataFrame) -> DataFrame:

@@ -34,9 +34,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ratoon/{unique_name(purpose)}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, in place of an earlier run's, and read it back."""
-    rows.write.mode("overwrite").parquet(path, compression="snappy")
+def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a job's result as the Parquet table ``name`` in ``folder``, and read it back.
+
+    A rerun takes the place of that table and leaves everything else in the folder alone.
+    """
+    return write_and_read(rows, f"{folder}/{name}", mode="overwrite")
+
+
+def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    rows.write.parquet(path, mode=mode, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -46,7 +53,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, a written table tells the optimizer its true size, which keeps the plans of
     iterative jobs small and their join strategies sound.
     """
-    return store(rows, new_folder(rows.sparkSession, purpose))
+    return write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
