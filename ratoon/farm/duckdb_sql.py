@@ -398,9 +398,9 @@ PLACED_CELLS = f"{_WITH} SELECT * EXCLUDE (region_id, region) FROM place"
 PLANNED_AREAS = f"{_WITH} SELECT * FROM planned_area"
 PLANNED_OPERATIONS = f"{_WITH} SELECT * FROM planned_operation"
 SUBPROCESS_LABELS = f"""{_WITH}
-SELECT work_order_id, cell_id, concat(subprocess_code, ' - ', process.subprocess) AS subprocess
-FROM planned_operation LEFT JOIN process USING (process_id)
-GROUP BY work_order_id, cell_id, subprocess_code, process.subprocess
+SELECT DISTINCT work_order_id, cell_id, planned_area,
+    if(process_id IS NULL, NULL, concat(subprocess_code, ' - ', process.subprocess)) AS subprocess
+FROM planned_area LEFT JOIN planned_operation USING (work_order_id, cell_id) LEFT JOIN process USING (process_id)
 """
 BOOKED_LINES = f"""{_WITH}
 SELECT line_id, entry_id, work_order_id, cell_id, production_unit_id, total_area
@@ -415,8 +415,7 @@ PLAN_AGAINST_ACTUAL = f"""{_WITH}
 SELECT work_order_id, cell_id, planned_area, booked_area AS realized_area FROM plan_line
 """
 REALIZED_OR_ZERO = f"""{_WITH}
-SELECT coalesce(a.work_order_id, o.id) AS work_order_id, a.cell_id, a.planned_area, coalesce(area, 0) AS realized_area
-FROM planned_area a LEFT JOIN realized USING (work_order_id, cell_id) FULL JOIN work_orders o ON o.id = a.work_order_id
+SELECT a.*, coalesce(area, 0) AS realized_area FROM planned_area a LEFT JOIN realized USING (work_order_id, cell_id)
 """
 CELL_COMPLETION = f"""{_WITH}
 SELECT work_order_id, cell_id, {percent("realized_area", "planned_area")} AS comp FROM plan_line

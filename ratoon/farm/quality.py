@@ -8,61 +8,53 @@ from pyspark.sql import functions as F
 
 from ratoon.farm import areas, dimensions, reports
 from ratoon.farm.areas import ENTRY_CELL, ORDER_CELL
-from ratoon.functions.amounts import area_sum, or_zero
+from ratoon.functions.amounts import area_sum
 from ratoon.functions.text import first_where, listed_where
 from ratoon.lake.quarantine import Sorted, set_aside
 from ratoon.operators.joins import join_groups
-from ratoon.sources.lookups import of_kind
 from ratoon.sources.tables import Tables
 from ratoon.workspace import materialize
 
 
-class Target(NamedTuple):
-    """What a link must name: an id of ``table``, of this ``kind`` if the table stacks several."""
+class Link(NamedTuple):
+    """A column that must hold an id of the ``target`` table, and of this ``kind`` if that stacks several."""
 
     table: str
+    column: str
+    target: str
     kind: str | None = None
 
 
-# The links that the reports follow, by referring table and column.
-LINKS = {
-    "work_orders": {column: Target("lookups", kind) for kind, column in dimensions.ORDER_LINKS.items()},
-    "work_order_entries": {"work_order_id": Target("work_orders")},
-    "cell_entries": {
-        "work_order_entry_id": Target("work_order_entries"),
-        "cell_agr_id": Target("locations", "cell_agr"),
-    },
-    "plant_entries": {
-        "work_order_cell_entry_id": Target("cell_entries"),
-        "variety_id": Target("lookups", "variety"),
-    },
-    "work_order_view": {
-        "id": Target("work_orders"),
-        "id_lanc": Target("work_order_entries"),
-        "id_cell_os": Target("locations", "cell_agr"),
-        "id_cell_lanc": Target("locations", "cell_agr"),
-        "id_operacao_os": Target("lookups", "process"),
-        "id_operacao_lanc": Target("lookups", "process"),
-    },
-}
+# The links that the reports follow.
+LINKS = (
+    *(Link("work_orders", column, "lookups", kind) for kind, column in dimensions.ORDER_LINKS.items()),
+    Link("work_order_entries", "work_order_id", "work_orders"),
+    Link("cell_entries", "work_order_entry_id", "work_order_entries"),
+    Link("cell_entries", "cell_agr_id", "locations", "cell_agr"),
+    Link("plant_entries", "work_order_cell_entry_id", "cell_entries"),
+    Link("plant_entries", "variety_id", "lookups", "variety"),
+    Link("work_order_view", "id", "work_orders"),
+    Link("work_order_view", "id_lanc", "work_order_entries"),
+    Link("work_order_view", "id_cell_os", "locations", "cell_agr"),
+    Link("work_order_view", "id_cell_lanc", "locations", "cell_agr"),
+    Link("work_order_view", "id_operacao_os", "lookups", "process"),
+    Link("work_order_view", "id_operacao_lanc", "lookups", "process"),
+)
 
 
 def link_audit(tables: Tables) -> DataFrame:
-    """Null and dangling values on every link of ``LINKS``.
+    """Null and dangling values on every one of the ``LINKS``.
 
-    Each table is scanned once, and only the distinct values of a link are looked up, all in one join.
+    Each table is scanned once, for the values that it uses and the ids that it offers. They meet in a single
+    aggregation, so there is no join, and a hot value is counted before the shuffle.
     """
-    spark = tables["work_orders"].sparkSession
-    names = [f"{table}.{column}" for table, links in LINKS.items() for column in links]
-    targets = sorted({target.table for links in LINKS.values() for target in links.values()})
-    used = reduce(DataFrame.union, (_link_values(tables, table) for table in LINKS))
-    known = reduce(DataFrame.union, (_known_values(tables, table) for table in targets))
-    dangling = F.col("value").isNotNull() & F.col("known").isNull()
+    involved = sorted({table for link in LINKS for table in (link.table, link.target)})
+    dangling = F.col("value").isNotNull() & ~F.col("is_offered")
     findings = (
-        used.groupBy("link", "target", "value")
-        .agg(F.count("*").alias("rows"))
-        .join(known, ["target", "value"], "left")
-        .groupBy("link")
+        reduce(DataFrame.union, (_link_ends(tables, table) for table in involved))
+        .groupBy("number", "value")
+        .agg(F.count_if(~F.col("offers")).alias("rows"), F.bool_or("offers").alias("is_offered"))
+        .groupBy("number")
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_rows"),
@@ -70,27 +62,20 @@ def link_audit(tables: Tables) -> DataFrame:
             F.count_if(dangling).alias("dangling_values"),
         )
     )
-    return spark.tvf.explode(F.lit(names)).toDF("link").join(findings, "link", "left").fillna(0)
-
-
-def _link_values(tables: Tables, table: str) -> DataFrame:
-    fields = [
-        field
-        for column, target in LINKS[table].items()
-        for field in (F.lit(f"{table}.{column}"), F.lit(target.kind or target.table), F.col(column))
-    ]
-    return tables[table].select(F.stack(F.lit(len(LINKS[table])), *fields).alias("link", "target", "value"))
-
-
-def _known_values(tables: Tables, table: str) -> DataFrame:
-    """The ids of a target table, labelled with their kind if it stacks several and with its name if not."""
-    rows = tables[table]
-    kinds = {target.kind for links in LINKS.values() for target in links.values() if target.table == table}
-    if kinds == {None}:
-        rows = rows.withColumn("kind", F.lit(table))
-    else:
-        rows = rows.where(F.col("kind").isin(sorted(kinds)))
-    return rows.select(F.col("kind").alias("target"), F.col("id").alias("value"), F.lit(True).alias("known"))
+    names = findings.sparkSession.tvf.posexplode(F.lit([f"{link.table}.{link.column}" for link in LINKS]))
+    return names.toDF("number", "link").join(findings, "number", "left").drop("number").fillna(0)
+
+
+def _link_ends(tables: Tables, table: str) -> DataFrame:
+    """Per row and link ``number``: the ``value`` that the row uses or ``offers``. A wrong kind offers null."""
+    ends = []
+    for number, link in enumerate(LINKS):
+        if link.table == table:
+            ends += [F.lit(number), F.col(link.column), F.lit(False)]
+        if link.target == table:
+            offered = F.when(F.col("kind") == link.kind, F.col("id")) if link.kind else F.col("id")
+            ends += [F.lit(number), offered, F.lit(True)]
+    return tables[table].select(F.stack(F.lit(len(ends) // 3), *ends).alias("number", "value", "offers"))
 
 
 def monitoring_drop_reasons(tables: Tables) -> DataFrame:

@@ -1,6 +1,6 @@
 """The three work-order reports that the daily job lands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratoon.farm import areas, dimensions
@@ -30,6 +30,9 @@ MONITORING_COLUMNS = """
 # The status filter value that selects orders whose status has no label.
 UNLABELLED_STATUS = " "
 
+# What the completion report shows where no subprocess is planned: a label with both parts empty.
+NO_SUBPROCESS = " - "
+
 CROP_KEY = ["cell_id", "project_id", "cell_area_id", "period_id", "culture_id"]
 
 
@@ -55,32 +58,46 @@ def work_order_completion(
         & is_chosen(F.coalesce("wo_status", F.lit(UNLABELLED_STATUS)), status)
     )
     return (
-        areas.with_realized_area(plan_of_every_order(tables), tables)
-        .join(planned_subprocesses(tables), ORDER_CELL, "left")
+        completion_lines(tables)
         .join(headers, "work_order_id")
         .join(dimensions.cell_places(tables, "farm", required=False), "cell_id", "left")
-        .withColumns({"subprocess": code_and_name("subprocess_code", "subprocess"), "comp": areas.completion()})
         .select(*COMPLETION_COLUMNS)
         .distinct()
     )
 
 
-def plan_of_every_order(tables: Tables) -> DataFrame:
-    """The planned areas, plus a blank row for each order that the view does not mention.
+def completion_lines(tables: Tables) -> DataFrame:
+    """The figures of the completion report, with a blank line for each order that the view does not mention.
 
-    Joining headers to this is an inner join. Spark can split that for an order with a vast plan, which it
+    Headers can then be attached by an inner join. Spark can split that for an order with a vast plan, which it
     could not if the plan were the optional side of an outer join.
     """
     mentioned = areas.plan_side(tables).select("work_order_id").distinct()
     blank = dimensions.orders(tables).select("work_order_id").join(mentioned, "work_order_id", "anti")
-    return areas.planned_areas(tables).unionByName(blank, allowMissingColumns=True)
+    return (
+        areas.with_realized_area(planned_subprocesses(tables), tables)
+        .withColumn("comp", areas.completion())
+        .unionByName(blank, allowMissingColumns=True)
+        .fillna({"realized_area": 0, "subprocess": NO_SUBPROCESS})
+    )
 
 
 def planned_subprocesses(tables: Tables) -> DataFrame:
-    """The distinct subprocesses of the operations planned per order and cell; nulls for a broken chain."""
-    operations = areas.plan_side(tables).dropna(subset=["cell_id", "process_id"])
-    named = operations.join(dimensions.process_paths(tables), "process_id", "left")
-    return named.select(*ORDER_CELL, "subprocess_code", "subprocess").distinct()
+    """Each distinct planned area of an order and cell, once per ``subprocess`` label of that cell's operations.
+
+    The view is reduced to its distinct rows first, and a cell cannot have more labels than the catalogue has.
+    """
+    has_operation = F.col("cell_id").isNotNull() & F.col("process_id").isNotNull()
+    label = F.when(has_operation, code_and_name("subprocess_code", "subprocess"))
+    return (
+        areas.plan_side(tables)
+        .join(dimensions.process_paths(tables), "process_id", "left")
+        .select(*ORDER_CELL, "planned_area", label.alias("label"))
+        .distinct()
+        .withColumn("labels", F.collect_set("label").over(Window.partitionBy(*ORDER_CELL)))
+        .select(*ORDER_CELL, "planned_area", F.explode_outer("labels").alias("subprocess"))
+        .distinct()
+    )
 
 
 def entry_progress(tables: Tables) -> DataFrame:
@@ -137,6 +154,7 @@ def entry_monitoring(
     if order_type_id is not None:
         headers = headers.where(F.col("type_work_order_id") == order_type_id)
     placed_areas = project_areas(tables).join(dimensions.cell_places(tables, "region", required=True), "cell_id")
+    # Each join has another key than the one before it, so adaptive execution can split a hot order, entry or cell.
     executed = (
         areas.execution_side(tables)
         .join(dimensions.process_operations(tables), "process_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratoon.farm import areas, dimensions, reports
 from ratoon.farm.areas import ORDER_CELL
 from ratoon.farm.queries import PLANTING_TYPE_ID
-from ratoon.functions.text import Choice, code_and_name, is_chosen
+from ratoon.functions.text import Choice, is_chosen
 from ratoon.operators.joins import salted_join
 from ratoon.sources.tables import ParquetFolder
 
@@ -57,8 +57,7 @@ def planned_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subprocess_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subprocess labels that repeat each planned cell in the completion report."""
-    planned = reports.planned_subprocesses(ParquetFolder(spark, data_dir))
-    return planned.select(*ORDER_CELL, code_and_name("subprocess_code", "subprocess").alias("subprocess"))
+    return reports.planned_subprocesses(ParquetFolder(spark, data_dir))
 
 
 def booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +88,9 @@ def plan_against_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realized_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan rows that the completion report starts from, where no work counts as an area of 0."""
+    """Every planned area beside the realized one, where no work counts as an area of 0."""
     tables = ParquetFolder(spark, data_dir)
-    return areas.with_realized_area(reports.plan_of_every_order(tables), tables)
+    return areas.with_realized_area(areas.planned_areas(tables), tables)
 
 
 def cell_completion(spark: SparkSession, data_dir: str) -> DataFrame:

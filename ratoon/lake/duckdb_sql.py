@@ -161,9 +161,3 @@ SELECT to_json(e)::VARCHAR AS json_field FROM (
 """
 WRITTEN_LINES = "SELECT * FROM cell_entries"
 EXPORTED_LINES = "SELECT COLUMNS(*)::VARCHAR FROM cell_entries"
-PLANTING_SNAPSHOTS = "SELECT *, unnest([DATE '2024-01-14', DATE '2024-01-15']) AS extract_date FROM plant_entries"
-REGISTERED_LOCATIONS = "SELECT *, DATE '2024-01-15' AS extract_date FROM locations"
-PUBLISHED_CROP_RECORDS = "SELECT *, DATE '2024-01-15' AS extract_date FROM cell_area_cultures"
-ENTRIES_BY_STATUS = """
-SELECT status, count(*) AS entries, count(DISTINCT work_order_id) AS work_orders FROM work_order_entries GROUP BY 1
-"""

@@ -54,7 +54,7 @@ class KeyedTable:
 
         ``changes`` must have one row per key.
         """
-        if load in self.loads():
+        if self._journal.has(load):
             return False
         folders = self._live_folders()
         if not folders:
@@ -67,7 +67,7 @@ class KeyedTable:
 
     def replace(self, load: str, rows: DataFrame) -> bool:
         """Make ``rows``, which may derive from ``read()``, the whole table; false if ``load`` is already in."""
-        if load in self.loads():
+        if self._journal.has(load):
             return False
         self._commit(load, rows)
         return True

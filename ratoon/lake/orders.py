@@ -20,6 +20,7 @@ LANDED_ORDERS = "farm_work_order"
 LANDED_ENTRIES = "farm_recent_entry"
 
 OPEN_ORDERS = files(__package__) / "sql" / "open_orders.sql"
+ENTRIES_BY_STATUS = files(__package__) / "sql" / "entries_by_status.sql"
 
 
 def order_fields(*names: str) -> StructType:
@@ -66,6 +67,11 @@ def entry_backlog(entry_snapshots: DataFrame, order_snapshots: DataFrame) -> Dat
     )
 
 
+def entries_by_status(spark: SparkSession, database: str, day: date) -> DataFrame:
+    """The entries that the daily job landed on ``day``, and their orders, counted by status."""
+    return query_lake(spark, database, ENTRIES_BY_STATUS.read_text(), {"day": day})
+
+
 def export_open_orders(spark: SparkSession, database: str, first_day: date, last_day: date, output: str) -> DataFrame:
     """Export, as records of strings, the orders that were open in each snapshot of a range of dates."""
     fields = {LANDED_ORDERS: "id bigint, code string, status int, opening_date string, team_id bigint"}

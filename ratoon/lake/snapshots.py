@@ -67,11 +67,27 @@ class SnapshotTable:
         return rows if extract_date is None else rows.where(F.col(EXTRACT_DATE) == extract_date)
 
     def land(self, rows: DataFrame, extract_date: date) -> int:
-        """Make ``rows``, whatever their columns, the snapshot of a date. Returns how many were landed."""
-        landed = self.replace(wrap(rows, extract_date=F.lit(extract_date)), [extract_date])
+        """Make ``rows``, whatever their columns, the snapshot of a date. Returns how many were landed.
+
+        Executors write to a staging folder that is swapped in once all have succeeded, and only then is the date
+        published. A failed run therefore leaves the earlier snapshot.
+        """
+        written = Observation()
+        # With the date as a plain constant on top, Spark sees that it need not sort the rows by it.
+        envelopes = wrap(rows).observe(written, F.count("*").alias(str(extract_date)))
+        landed = self._swap_in(envelopes.withColumn(EXTRACT_DATE, F.lit(extract_date)), [extract_date], written)
         (self.folder_of(extract_date) / COLUMNS_NOTE).publish_text(rows.schema.json())
         return landed
 
+    def replace(self, envelopes: DataFrame, dates: Collection[date]) -> int:
+        """Like ``land`` for several ``dates`` in one write, from ``(json_field, extract_date)`` rows of those alone."""
+        label = F.col(EXTRACT_DATE)
+        stray = F.raise_error(f"rows for {self.name} lie outside the dates being replaced")
+        checked = F.when(label.isin(list(dates)), label).otherwise(stray).alias(EXTRACT_DATE)
+        written = Observation()
+        counts = (F.count_if(label == day).alias(str(day)) for day in dates)
+        return self._swap_in(envelopes.select(JSON_FIELD, checked).observe(written, *counts), dates, written)
+
     def source_rows(self, extract_date: date) -> DataFrame:
         """The rows that ``land`` was given for a date, with the columns and types that they had then."""
         self.register()
@@ -80,31 +96,6 @@ class SnapshotTable:
         schema = StructType.fromJson(json.loads((self.folder_of(extract_date) / COLUMNS_NOTE).read_text()))
         return unwrap(self.read(extract_date).select(JSON_FIELD), schema)
 
-    def replace(self, envelopes: DataFrame, dates: Collection[date]) -> int:
-        """Make the ``(json_field, extract_date)`` rows the snapshots of ``dates``, then publish those dates.
-
-        Executors write to a staging folder that is swapped in once all have succeeded, so a failed run
-        leaves the earlier snapshots. Rows of any other date are an error.
-        """
-        is_registered = self._is_registered()
-        expected = F.col(EXTRACT_DATE).isin(list(dates))
-        stray = F.raise_error(f"rows for {self.name} lie outside the dates being replaced")
-        written = Observation()
-        (
-            envelopes.select(JSON_FIELD, F.when(expected, F.col(EXTRACT_DATE)).otherwise(stray).alias(EXTRACT_DATE))
-            .observe(written, F.count("*").alias("rows"), F.collect_set(EXTRACT_DATE).alias("dates"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(str(self.location), mode="overwrite", partitionBy=EXTRACT_DATE, compression="snappy")
-        )
-        # A dynamic overwrite touches only the dates that have rows, but an empty rerun must clear its own.
-        for empty_date in set(dates) - set(written.get["dates"]):
-            nothing = envelopes.select(JSON_FIELD).limit(0)
-            nothing.write.parquet(str(self.folder_of(empty_date)), mode="overwrite", compression="snappy")
-        if not is_registered:
-            self.register()
-        self.publish(dates)
-        return written.get["rows"]
-
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)
 
@@ -161,6 +152,21 @@ class SnapshotTable:
         (self.folder_of(extract_date) / COMPACTED_MARK).publish_text(subfolder)
         self._relocate(extract_date)
 
+    def _swap_in(self, envelopes: DataFrame, dates: Collection[date], rows_by_date: Observation) -> int:
+        is_registered = self._is_registered()
+        envelopes.write.option("partitionOverwriteMode", "dynamic").parquet(
+            str(self.location), mode="overwrite", partitionBy=EXTRACT_DATE, compression="snappy"
+        )
+        counts = rows_by_date.get
+        # A dynamic overwrite touches only the dates that have rows, but an empty rerun must clear its own.
+        for day in (day for day in dates if counts[str(day)] == 0):
+            nothing = envelopes.select(JSON_FIELD).limit(0)
+            nothing.write.parquet(str(self.folder_of(day)), mode="overwrite", compression="snappy")
+        if not is_registered:
+            self.register()
+        self.publish(dates)
+        return sum(counts.values())
+
     def _relocate(self, extract_date: date) -> None:
         folder = self.folder_of(extract_date)
         if self.is_compacted(extract_date):

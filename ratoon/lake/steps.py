@@ -1,19 +1,12 @@
-"""The single steps of a landing, each on one source table, for trying out a new file system or catalog."""
-
-from datetime import date, timedelta
-from importlib.resources import files
+"""The forms that rows take on their way into and out of the lake, for seeing what a consumer will get."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratoon.lake.envelope import unwrap, wrap
-from ratoon.lake.export import export_records, query_lake
-from ratoon.lake.snapshots import Lake, SnapshotTable
-from ratoon.run_dates import AS_OF
+from ratoon.lake.export import export_records
 from ratoon.sources.tables import ParquetFolder
 from ratoon.workspace import new_folder, store
 
-ENTRIES_BY_STATUS = files(__package__) / "sql" / "entries_by_status.sql"
-
 
 def wrap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field entry as the JSON that would be landed."""
@@ -26,45 +19,6 @@ def write_lines(spark: SparkSession, data_dir: str, output: str | None = None) -
     return unwrap(store(wrap(lines), output or new_folder(spark, "envelopes"), "lines"), lines.schema)
 
 
-def snapshot_plantings(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
-    """Land the plantings on two successive days and read both back: the second date leaves the first alone."""
-    plantings, table = _source_and_target(spark, data_dir, lake, "plant_entries")
-    for extract_date in (day - timedelta(days=1), day):
-        table.land(plantings, extract_date)
-    return unwrap(table.read(), plantings.schema)
-
-
-def register_locations(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
-    """Write the locations' files first and create their table afterwards, which must find them."""
-    locations, table = _source_and_target(spark, data_dir, lake, "locations")
-    wrap(locations).write.parquet(str(table.folder_of(day)))
-    table.register()
-    return unwrap(table.read(day), locations.schema)
-
-
-def publish_crop_records(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
-    """Create the crop records' table first and write a date afterwards, which must be published to be seen."""
-    crops, table = _source_and_target(spark, data_dir, lake, "cell_area_cultures")
-    table.register()
-    wrap(crops).write.parquet(str(table.folder_of(day)))
-    table.publish([day])
-    return unwrap(table.read(day), crops.schema)
-
-
-def query_entries(spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = AS_OF) -> DataFrame:
-    """Land the entries and count them by status with plain SQL over the landed JSON."""
-    lake = lake or Lake.fresh(spark)
-    entries, table = _source_and_target(spark, data_dir, lake, "work_order_entries")
-    table.land(entries, day)
-    return query_lake(spark, lake.database, ENTRIES_BY_STATUS.read_text(), {"day": day})
-
-
 def export_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the entry lines as JSON records of strings and read them back."""
     return export_records(ParquetFolder(spark, data_dir)["cell_entries"], output or new_folder(spark, "export"))
-
-
-def _source_and_target(
-    spark: SparkSession, data_dir: str, lake: Lake | None, name: str
-) -> tuple[DataFrame, SnapshotTable]:
-    return ParquetFolder(spark, data_dir)[name], (lake or Lake.fresh(spark)).table("trial", "farm", name)

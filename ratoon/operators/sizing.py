@@ -1,15 +1,10 @@
-"""Choices that depend on how large a frame's files are. Where that is unknown, they are left to Spark."""
+"""Choices that depend on how large a frame's inputs are. An input of unknown size counts as huge."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratoon.storage import StoragePath
-
 MAX_BROADCAST_BYTES = 4 << 20
 
-# A frame with more files than this is not small, and is not worth measuring.
-MAX_MEASURED_FILES = 16
-
 # Spark does not split a file finer than the first size, while the second is already worth a task of parsing.
 MIN_SCAN_BYTES = 4 << 20
 PARSE_TASK_BYTES = 256 << 10
@@ -21,19 +16,17 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     Meant for frames that have no more rows than their files, such as a lookup table joined to its parents,
     whose size Spark overestimates as the product of the sides.
     """
-    size = _file_bytes(rows)
-    return F.broadcast(rows) if size is not None and size <= max_bytes else rows
+    return F.broadcast(rows) if _input_bytes(rows) <= max_bytes else rows
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share out well-compressed text that would otherwise be parsed by a few cores. A large scan is left as it is."""
-    size = _file_bytes(rows) or 0
+    size = _input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 2 * max(1, size // MIN_SCAN_BYTES) else rows
 
 
-def _file_bytes(rows: DataFrame) -> int | None:
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) <= MAX_MEASURED_FILES:
-        return None
-    return sum(StoragePath.of_uri(rows.sparkSession, file).size() for file in files)
+def _input_bytes(rows: DataFrame) -> int:
+    """The sizes that Spark recorded when it opened the inputs, so nothing is listed or read for this."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))

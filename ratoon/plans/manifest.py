@@ -23,6 +23,7 @@ from ratoon.sources.tables import ParquetFolder, Source
 from ratoon.storage import StoragePath
 
 ITEM_KINDS = ("table", "report", "sql_file")
+ITEM_FIELDS = (*ITEM_KINDS, "options", "split")
 
 
 class ManifestError(ValueError):
@@ -64,7 +65,7 @@ def read_manifest(spark: SparkSession, path: str, variables: Mapping[str, str] |
         _check_fields(connection, "a connection", ["name", "source", "items"])
         source = _source(spark, connection["source"], f"the source of {connection['name']}")
         for item in connection["items"]:
-            _check_fields(item, f"an item of {connection['name']}", ["group", "name"], [*ITEM_KINDS, "options"])
+            _check_fields(item, f"an item of {connection['name']}", ["group", "name"], ITEM_FIELDS)
             target = lake.table(system, _plain_name(item, "group"), _plain_name(item, "name"))
             items.append(Item(target, _extract(spark, source, item, posixpath.dirname(path))))
     saved_label = SavedLabel(spark, f"{lake.root}/{system}/_labels/{document['cadence']}")
@@ -75,17 +76,21 @@ def read_manifest(spark: SparkSession, path: str, variables: Mapping[str, str] |
 def _source(spark: SparkSession, settings: Any, what: str) -> Source:
     if isinstance(settings, dict) and "jdbc" in settings:
         _check_fields(settings, what, ["jdbc"], ["options", "schema", "splits"])
-        splits = {}
-        for table, split in settings.get("splits", {}).items():
-            _check_fields(split, f"the split of {table}", ["columns", "parts"], ["bounds"])
-            splits[table] = Split(**split)
+        splits = {table: _split(split, table) for table, split in settings.get("splits", {}).items()}
         return Database(spark, settings["jdbc"], settings.get("options", {}), settings.get("schema"), splits)
     _check_fields(settings, what, ["parquet"], ["only"])
     return ParquetFolder(spark, settings["parquet"], settings.get("only"))
 
 
+def _split(settings: Any, name: str) -> Split:
+    _check_fields(settings, f"the split of {name}", ["columns", "parts"], ["bounds"])
+    return Split(**settings)
+
+
 def _extract(spark: SparkSession, source: Source, item: dict, manifest_folder: str) -> Callable[[date], DataFrame]:
     options = item.get("options", {})
+    if "split" in item and not ("sql_file" in item and isinstance(source, Database)):
+        raise ManifestError(f"item {item['name']} cannot have a split, as it is not a SQL file for a database")
     match [kind for kind in ITEM_KINDS if item.get(kind)]:
         case ["table"]:
             return lambda today: source[item["table"]]
@@ -96,14 +101,19 @@ def _extract(spark: SparkSession, source: Source, item: dict, manifest_folder: s
                 raise ManifestError(str(error)) from error
             return lambda today: configured_report(item["report"], options, today)(source)
         case ["sql_file"]:
-            path = item["sql_file"] if "://" in item["sql_file"] else posixpath.join(manifest_folder, item["sql_file"])
-            if not StoragePath(spark, path).exists():
-                raise ManifestError(f"there is no SQL file {path}")
-            sql = StoragePath(spark, path).read_text()
-            return lambda today: source.query(sql, {"as_of": today, "period": period_before(today), **options})
+            sql = _read_sql(spark, item["sql_file"], manifest_folder)
+            split = {"split": _split(item["split"], item["name"])} if "split" in item else {}
+            return lambda today: source.query(sql, {"as_of": today, "period": period_before(today), **options}, **split)
     raise ManifestError(f"item {item['name']} needs exactly one of {', '.join(ITEM_KINDS)}")
 
 
+def _read_sql(spark: SparkSession, location: str, manifest_folder: str) -> str:
+    file = StoragePath(spark, location if "://" in location else posixpath.join(manifest_folder, location))
+    if not file.exists():
+        raise ManifestError(f"there is no SQL file {file}")
+    return file.read_text()
+
+
 def _check_fields(settings: Any, what: str, required: Collection[str], optional: Collection[str] = ()) -> None:
     if not isinstance(settings, dict):
         raise ManifestError(f"{what} must be an object")

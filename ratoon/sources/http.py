@@ -1,6 +1,7 @@
 """Send a table of HTTP requests from the executors."""
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ RESPONSES = "request_id bigint, url string, status_code int, body string, error
 # Responses leave Python in batches this small, since a single body can be large.
 RESPONSES_PER_BATCH = 256
 
+# These are not passed on to the address that a redirect names.
+CREDENTIAL_HEADERS = ("authorization", "cookie")
+
 
 class Response(NamedTuple):
     status_code: int | None
@@ -32,17 +36,9 @@ Transport = Callable[[Mapping[str, Any], float], Response]
 
 def over_network(request: Mapping[str, Any], timeout: float) -> Response:
     """Send the request to the real host. An error status is an answer like any other."""
-    if urlsplit(request["url"]).scheme not in ("http", "https"):
-        raise ValueError("only http and https addresses are fetched")
     deadline = time.monotonic() + timeout
-    payload = request["payload"]
-    outgoing = Request(request["url"], None if payload is None else payload.encode(), method=request["method"])
-    for header in filter(None, request["headers"] or []):
-        if header["name"] and header["value"] is not None:
-            earlier = outgoing.get_header(header["name"].capitalize())
-            outgoing.add_header(header["name"], f"{earlier}, {header['value']}" if earlier else header["value"])
     try:
-        answer = urlopen(outgoing, timeout=timeout)
+        answer = urlopen(_outgoing(request), timeout=timeout)
     except HTTPError as refusal:
         answer = refusal
     with answer:
@@ -60,6 +56,23 @@ def from_recording(request: Mapping[str, Any], timeout: float) -> Response:
     return Response(request["status_code"], request["body"])
 
 
+def _outgoing(request: Mapping[str, Any]) -> Request:
+    if urlsplit(request["url"]).scheme not in ("http", "https"):
+        raise ValueError("only http and https addresses are fetched")
+    payload = request["payload"]
+    outgoing = Request(request["url"], None if payload is None else payload.encode(), method=request["method"])
+    headers = defaultdict(list)
+    for header in request["headers"] or []:
+        if header and header["name"] and header["value"] is not None:
+            headers[header["name"].lower()].append(header["value"])
+    # Bodies are stored as text, so they must arrive uncompressed.
+    headers["accept-encoding"] = ["identity"]
+    for name, values in headers.items():
+        add = outgoing.add_unredirected_header if name in CREDENTIAL_HEADERS else outgoing.add_header
+        add(name, ", ".join(values))
+    return outgoing
+
+
 def _decode(body: bytearray, charset: str | None) -> str:
     try:
         return body.decode(charset or "utf-8", errors="replace")

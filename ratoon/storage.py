@@ -5,11 +5,15 @@ Table data never goes through this module; executors read and write that directl
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+# A journal entry is named by its ten-digit number and its title.
+_ENTRY = "??????????-{}.json"
+
 
 class StoragePath:
     """A file or folder addressed through Hadoop, so that it shares Spark's connectors and credentials."""
@@ -19,11 +23,6 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> "StoragePath":
-        """From a percent-encoded address, which is how Spark reports files and table locations."""
-        return cls(spark, unquote(uri))
-
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
@@ -43,8 +42,11 @@ class StoragePath:
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths, relative to this folder, that match ``pattern``; none if the folder is missing."""
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many paths match. Unlike ``glob``, this brings none of them over from the JVM."""
+        return len(self._matches(pattern))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -66,6 +68,9 @@ class StoragePath:
         if not self._fs.rename(draft._path, self._path):
             raise OSError(f"could not publish {self}")
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+
 
 class Journal:
     """Numbered JSON entries in a folder, of which the last is the current state. It assumes one writer.
@@ -77,15 +82,19 @@ class Journal:
         self._folder = StoragePath(spark, folder)
 
     def titles(self) -> list[str]:
-        return [unquote(file.removesuffix(".json").partition("-")[2]) for file in self._files()]
+        return [unquote(file.removesuffix(".json").partition("-")[2]) for file in self._folder.glob(_ENTRY.format("*"))]
+
+    def has(self, title: str) -> bool:
+        return self._folder.count(_ENTRY.format(quote(title, safe=""))) > 0
 
     def last(self) -> dict[str, Any] | None:
-        files = self._files()
-        return json.loads((self._folder / files[-1]).read_text()) if files else None
+        if not (length := self._length()):
+            return None
+        (file,) = self._folder.glob(f"{length - 1:010d}-*.json")
+        return json.loads((self._folder / file).read_text())
 
     def append(self, title: str, entry: dict[str, Any]) -> None:
-        file = f"{len(self._files()):010d}-{quote(title, safe='')}.json"
-        (self._folder / file).publish_text(json.dumps(entry))
+        (self._folder / f"{self._length():010d}-{quote(title, safe='')}.json").publish_text(json.dumps(entry))
 
-    def _files(self) -> list[str]:
-        return self._folder.glob("[0-9]*.json")
+    def _length(self) -> int:
+        return self._folder.count(_ENTRY.format("*"))

@@ -1,5 +1,9 @@
 """Land entries and HTTP responses continuously."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +14,8 @@ from ratoon.functions.xml import is_well_formed, xml_as_json
 from ratoon.lake.envelope import JSON_FIELD, wrap
 from ratoon.streaming.job import StreamJob
 
+RESPONSES_PER_FILE = 100_000
+
 
 class EntryLanding(StreamJob):
     """Lands each field entry as JSON under the month of its closing, and sets aside those without one."""
@@ -41,6 +47,7 @@ class ResponseLanding(StreamJob):
         calls = exchanges.select(
             "request_id", "feed", local_day(F.col("fetched_at")).alias("extract_date"), "body_format", "body"
         )
+        calls = calls.mapInArrow(_drop_nearby_copies, calls.schema)
         landed = (
             calls.dropDuplicates(["request_id"])
             .withColumn(JSON_FIELD, F.when(is_xml, xml_as_json(xml_body)).otherwise(F.col("body")))
@@ -53,13 +60,17 @@ class ResponseLanding(StreamJob):
             .drop("body_format")
             .dropDuplicates(["request_id"])
         )
+        # Gathering a folder's rows saves a tiny file from every task, while ranges of ids split a busy folder.
+        folder, id_range = ("feed", "extract_date"), F.floor(F.col("request_id") / RESPONSES_PER_FILE)
         return [
-            self._append_files(landed, "landed", "feed", "extract_date"),
+            self._append_files(landed.repartition(*folder, id_range), "landed", *folder),
             self._append_files(rejected, "quarantine"),
         ]
 
     def landed(self) -> DataFrame:
-        return self._read_files("landed", "request_id bigint, json_field string, feed string, extract_date date")
+        landed = self._read_files("landed", "request_id bigint, json_field string, feed string, extract_date date")
+        # A folder name cannot tell an empty feed from a missing one, and every call has a feed.
+        return landed.fillna({"feed": ""})
 
     def quarantine(self) -> DataFrame:
         return self._read_files(
@@ -74,3 +85,9 @@ class ResponseLanding(StreamJob):
             .groupBy("feed", "extract_date")
             .agg(F.count_if(F.col("reason").isNull()).alias("landed"), F.count("reason").alias("quarantined"))
         )
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every copy to one task, so each batch sheds its own copies first."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])

@@ -77,7 +77,11 @@ def test_markers_count_only_outside_quotes_and_comments():
 
 def test_a_manifest_lands_from_a_database(spark, database, lake, tmp_path):
     source = {"jdbc": "${URL}", "schema": "APP", "splits": {"LINES": {"columns": ["cell", "id"], "parts": 3}}}
-    items = [{"group": "farm", "name": "lines", "table": "LINES"}]
+    (tmp_path / "lines.sql").write_text("SELECT id, cell FROM lines WHERE :period = '2023-12' -- all of them")
+    items = [
+        {"group": "farm", "name": "lines", "table": "LINES"},
+        {"group": "report", "name": "lines", "sql_file": "lines.sql", "split": {"columns": ["id"], "parts": 2}},
+    ]
     document = {
         "system": "fieldwork",
         "cadence": "monthly",
@@ -88,7 +92,7 @@ def test_a_manifest_lands_from_a_database(spark, database, lake, tmp_path):
     december = date(2023, 12, 1)
     landing = land_manifest(spark, str(tmp_path / "job.json"), datetime(2024, 1, 15), december, {"URL": database.url})
     assert landing.next_label == date(2024, 1, 1)
-    assert rows_of(landing.tables[0].source_rows(december), "id", "cell") == ROWS
+    assert [rows_of(table.source_rows(december), "id", "cell") for table in landing.tables] == [ROWS, ROWS]
 
 
 def test_extract_shows_the_table_as_it_was_at_the_chosen_moment(database, tmp_path):

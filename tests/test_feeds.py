@@ -71,6 +71,13 @@ def test_network_transport_sends_everything_and_keeps_error_pages(host_answers,
     assert request.get_header("X-tag") == "a, b"
 
 
+def test_credentials_do_not_follow_a_redirect(host_answers):
+    sent = host_answers(b"HTTP/1.1 302 Found\r\nLocation: http://other.invalid/\r\n\r\n")
+    # The token is made up for the test.
+    over_network(call(1, None, headers=[{"name": "Authorization", "value": "Bearer made-up"}]), 7)
+    assert [request.has_header("Authorization") for request in sent[:2]] == [True, False]
+
+
 def test_network_transport_gives_up_at_the_deadline(host_answers, monkeypatch):
     host_answers(b"HTTP/1.1 200 OK\r\n\r\nslow")
     monkeypatch.setattr(time, "monotonic", iter(range(0, 1000, 8)).__next__)

@@ -87,7 +87,7 @@ def test_only_measured_small_files_are_broadcast(spark, untidy):
     lookups = ParquetFolder(spark, untidy)["lookups"]
     assert broadcast_if_small(lookups) is not lookups
     assert broadcast_if_small(lookups, max_bytes=100) is lookups
-    unmeasured = spark.range(10)
+    unmeasured = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long")
     assert broadcast_if_small(unmeasured) is unmeasured
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -72,6 +73,17 @@ def test_a_failed_write_changes_and_publishes_nothing(spark, lake, table):
     assert sizes(table) == {DAY_1: 2} and table.dates() == [DAY_1]
 
 
+def test_a_task_that_is_lost_midway_and_retried_doubles_nothing(spark, table):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+                raise OSError("executor lost")
+
+    assert table.land(spark.range(60_000, numPartitions=3).mapInArrow(lose_first_attempt, "id long"), DAY_1) == 60_000
+    assert table.read().count() == table.read().distinct().count() == 60_000
+
+
 def test_rows_of_unannounced_dates_are_refused(spark, table):
     table.land(spark.range(2), DAY_2)
     envelopes = wrap(spark.range(2), extract_date=F.date_add(F.lit(DAY_1), F.col("id").cast("int")))
