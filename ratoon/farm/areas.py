@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratoon.farm.dimensions import entries, orders
 from ratoon.functions.amounts import area_sum, or_zero, percent
+from ratoon.functions.nulls import all_present
 from ratoon.sources.lookups import lookup
 from ratoon.sources.tables import Tables
 
@@ -35,7 +36,7 @@ def execution_side(tables: Tables) -> DataFrame:
 
 def planned_cells(tables: Tables) -> DataFrame:
     """The distinct cells in each order's plan."""
-    return plan_side(tables).select(*ORDER_CELL).dropna().distinct()
+    return plan_side(tables).where(all_present("cell_id")).select(*ORDER_CELL).distinct()
 
 
 def planned_areas(tables: Tables) -> DataFrame:
@@ -45,7 +46,7 @@ def planned_areas(tables: Tables) -> DataFrame:
 
 def planned_operations(tables: Tables) -> DataFrame:
     """The distinct operations planned per order and cell."""
-    return plan_side(tables).select(*ORDER_CELL, "process_id").dropna().distinct()
+    return plan_side(tables).where(all_present("cell_id", "process_id")).select(*ORDER_CELL, "process_id").distinct()
 
 
 def plan_lines(tables: Tables, *order_columns: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratoon.farm import areas, dimensions, reports
 from ratoon.farm.areas import ENTRY_CELL, ORDER_CELL
 from ratoon.functions.amounts import area_sum
+from ratoon.functions.nulls import all_present
 from ratoon.functions.text import first_where, listed_where
 from ratoon.lake.quarantine import Sorted, set_aside
 from ratoon.operators.joins import join_groups
@@ -88,7 +89,8 @@ def monitoring_drop_reasons(tables: Tables) -> DataFrame:
     cells = dimensions.cell_places(tables, "region", required=False).select(
         "cell_id", F.lit(True).alias("cell"), F.col("region_id").alias("layers")
     )
-    cell_areas = tables["cell_area_cultures"].select("cell_id", "project_id").dropna().distinct()
+    cell_project = ["cell_id", "project_id"]
+    cell_areas = tables["cell_area_cultures"].where(all_present(*cell_project)).select(*cell_project).distinct()
     counted = (
         areas.execution_side(tables)
         .groupBy("work_order_id", "entry_id", "cell_id", "process_id")
@@ -97,7 +99,7 @@ def monitoring_drop_reasons(tables: Tables) -> DataFrame:
         .transform(_flag, dimensions.entries(tables).select("entry_id"), "entry")
         .transform(join_groups, orders, ["work_order_id"], "left")
         .join(cells, "cell_id", "left")
-        .transform(join_groups, cell_areas.withColumn("cell_area", F.lit(True)), cell_areas.columns, "left")
+        .transform(join_groups, cell_areas.withColumn("cell_area", F.lit(True)), cell_project, "left")
     )
     requirements = ("order", "header", "entry", "operation", "cell", "layers", "cell_area")
     reason = F.coalesce(first_where({name: F.col(name).isNull() for name in requirements}), F.lit("kept"))
@@ -136,13 +138,13 @@ def view_staleness(tables: Tables) -> DataFrame:
     """The entries and cells on which the flat view no longer agrees with the lines that it was built from."""
     in_view = (
         areas.execution_side(tables)
-        .dropna(subset=ENTRY_CELL)
+        .where(all_present(*ENTRY_CELL))
         .groupBy(*ENTRY_CELL)
         .agg(F.max("entry_area").alias("view_area"), F.lit(True).alias("in_view"))
     )
     in_source = (
         areas.lines(tables)
-        .dropna(subset=ENTRY_CELL)
+        .where(all_present(*ENTRY_CELL))
         .groupBy(*ENTRY_CELL)
         .agg(F.sum("total_area").alias("source_area"), F.lit(True).alias("in_source"))
     )
@@ -192,7 +194,7 @@ def validate_entries(tables: Tables, output: str) -> Sorted:
 def duplicate_entries(tables: Tables) -> DataFrame:
     """Entries that repeat an earlier one: same order, same execution time and the same lines in any order."""
     submission = ["work_order_id", "execution_date"]
-    dated = dimensions.entries(tables).select("entry_id", *submission).dropna()
+    dated = dimensions.entries(tables).where(all_present(*submission)).select("entry_id", *submission)
     repeated = dated.groupBy(*submission).count().where(F.col("count") > 1).drop("count")
     suspects = materialize(
         join_groups(areas.lines(tables), join_groups(dated, repeated, submission), ["entry_id"])

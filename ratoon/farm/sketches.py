@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratoon.farm import areas
 from ratoon.functions.dates import month_of
+from ratoon.functions.nulls import all_present
 from ratoon.sources.tables import Tables
 
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 kB.
@@ -19,7 +20,7 @@ def monthly_cell_sketches(tables: Tables) -> DataFrame:
     """Per production unit and month: the number of lines, and a HyperLogLog sketch of the cells worked."""
     return (
         areas.entry_lines(tables, "production_unit_id")
-        .dropna(subset=["cell_id", "execution_date"])
+        .where(all_present("cell_id", "execution_date"))
         .groupBy("production_unit_id", month_of("execution_date").alias("month"))
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("cell_id", HLL_REGISTER_BITS).alias("cells"))
     )

@@ -113,12 +113,13 @@ def schema_drift(landed: DataFrame) -> DataFrame:
 def field_cardinality(landed: DataFrame) -> DataFrame:
     """Per table and top-level field: the rows with a scalar value, and an estimate of the distinct values."""
     is_scalar = F.col("type").isin("boolean", "number", "string")
-    sketch = F.hll_sketch_agg(F.when(is_scalar, scalar_identity(F.col("value"))), HLL_REGISTER_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("scalar", HLL_REGISTER_BITS))
     return (
         _members(landed)
         .where(F.col("field").isNotNull())
+        .withColumn("scalar", F.when(is_scalar, scalar_identity(F.col("value"))))
         .groupBy("table_name", "field")
-        .agg(F.count_if(is_scalar).alias("filled_rows"), F.hll_sketch_estimate(sketch).alias("approx_values"))
+        .agg(F.count("scalar").alias("filled_rows"), estimate.alias("approx_values"))
     )
 
 

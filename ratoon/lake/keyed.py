@@ -11,6 +11,9 @@ from ratoon.workspace import unique_name
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# A large table is rewritten only once its patches have grown to this share of it.
+MAX_PATCH_SHARE = 0.25
+
 
 class KeyedTable:
     """One row per key. ``combine`` reduces any mix of stored and new rows to that, such as by sums or recency.
@@ -19,7 +22,7 @@ class KeyedTable:
     Until that entry exists readers see the previous state, so a stopped load can simply be run again.
 
     While the table is below ``rewrite_below_bytes`` a load rewrites it whole. Above, a load writes only its own
-    keys as a patch that readers combine with the rest, and the table is rewritten once in ``max_patches``.
+    keys as a patch that readers combine with the rest, and more than ``max_patches`` are combined into one.
     """
 
     def __init__(
@@ -57,12 +60,10 @@ class KeyedTable:
         if self._journal.has(load):
             return False
         folders = self._live_folders()
-        if not folders:
-            self._commit(load, changes)
-        elif len(folders) > self._max_patches or self._size(folders[0]) < self._rewrite_below_bytes:
-            self._commit(load, self._combine(self._conform(changes).union(self._scan(folders))))
-        else:
-            self._commit(load, changes, beside=folders)
+        kept = self._untouched(folders)
+        if absorbed := folders[len(kept) :]:
+            changes = self._combine(self._conform(changes).union(self._scan(absorbed)))
+        self._commit(load, changes, beside=kept)
         return True
 
     def replace(self, load: str, rows: DataFrame) -> bool:
@@ -77,6 +78,14 @@ class KeyedTable:
         stored = StoragePath(self._spark, self._path).glob("rows_*")
         return [f"{self._path}/{folder}" for folder in sorted(set(stored) - set(self._live_folders()))]
 
+    def _untouched(self, folders: list[str]) -> list[str]:
+        """The leading folders that the next load can leave as they are."""
+        if not folders or (base_bytes := self._size(folders[0])) < self._rewrite_below_bytes:
+            return []
+        if len(folders) <= self._max_patches:
+            return folders
+        return folders[:1] if sum(map(self._size, folders[1:])) < base_bytes * MAX_PATCH_SHARE else []
+
     def _commit(self, load: str, rows: DataFrame, beside: list[str] | None = None) -> None:
         folder = unique_name("rows")
         self._conform(rows).write.parquet(f"{self._path}/{folder}", compression="snappy")

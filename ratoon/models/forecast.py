@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratoon.farm import areas
 from ratoon.functions.amounts import AREA_TOTAL, area_sum, or_zero
 from ratoon.functions.dates import day_of, each_day
+from ratoon.functions.nulls import all_present
 from ratoon.sources.tables import Tables
 from ratoon.workspace import materialize
 
@@ -28,7 +29,7 @@ def daily_area_forecast(tables: Tables, first_day: date, days: int = 28) -> Data
     """
     daily = materialize(
         areas.entry_lines(tables, UNIT)
-        .dropna(subset=[UNIT, "execution_date"])
+        .where(all_present(UNIT, "execution_date"))
         .groupBy(UNIT, day_of("execution_date").alias("day"))
         .agg(area_sum("total_area").alias("actual_area")),
         "daily_area",

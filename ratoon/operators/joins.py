@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratoon.functions.nulls import all_present
+
 MAX_SALTED_KEYS = 10_000
 
 
@@ -54,7 +56,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, *, day: str, vali
     timeline, so that is bounded by the calendar however many rows the key has.
     """
     payload = [name for name in versions.columns if name != key]
-    asked = rows.select(key, day).dropna().distinct()
+    asked = rows.where(all_present(key, day)).select(key, day).distinct()
     known = versions.select(key, F.col(valid_from).alias(day), F.struct(*payload).alias("_version"))
     so_far = (
         Window.partitionBy(key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratoon.functions.amounts import add_up
 from ratoon.functions.dates import PERIOD_PATTERN, period_start
+from ratoon.functions.nulls import all_present
 from ratoon.sources.tables import Tables
 
 # The reports' name for each source column that they rename.
@@ -59,7 +60,8 @@ def live_items(tables: Tables) -> DataFrame:
 
 def member_items(tables: Tables) -> DataFrame:
     """The live payslips that have a place on a member's timeline, with ``month``, their period's first day."""
-    return live_items(tables).withColumn("month", period_start(F.col("periode"))).dropna(subset=["member_id", "month"])
+    dated = live_items(tables).withColumn("month", period_start(F.col("periode")))
+    return dated.where(all_present("member_id", "month"))
 
 
 def period_before(day: date) -> str:

@@ -8,6 +8,7 @@ from ratoon.farm import areas, dimensions
 from ratoon.farm.areas import ORDER_CELL
 from ratoon.functions.amounts import area_sum
 from ratoon.functions.dates import day_of, seconds_between
+from ratoon.functions.nulls import all_present
 from ratoon.lake.keyed import KeyedTable
 from ratoon.operators.ranking import latest_per_key
 from ratoon.sources.tables import Tables
@@ -86,7 +87,7 @@ class DailyArea(StreamJob):
             day_of("execution_date").alias("day"),
             (delay > LATE_AFTER_HOURS * 3600).alias("is_late"),
         )
-        lines = areas.as_lines(cell_entries).select("entry_id", "line_id", "total_area").dropna(subset="entry_id")
+        lines = areas.as_lines(cell_entries).where(all_present("entry_id")).drop("cell_id")
         matched = (
             headers.unionByName(lines, allowMissingColumns=True)
             .groupBy("entry_id")

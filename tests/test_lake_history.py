@@ -103,14 +103,25 @@ def test_field_cardinality_is_close_to_the_exact_count(spark, untidy):
     assert found == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_small_loads_leave_a_large_keyed_table_in_place(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, n long", add_up, rewrite_below_bytes=0, max_patches=2)
+    table.merge("all", spark.range(50_000).withColumn("n", F.lit(0)))
+    base = set(table.read().inputFiles())
+    for load in range(4):
+        table.merge(f"small_{load}", spark.range(1, numPartitions=1).withColumn("n", F.lit(1)))
+    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(base) + 2
+    assert table.read().agg(F.count("*"), F.max("n")).first() == (50_000, 4)
+
+
 @pytest.mark.parametrize("limits", [{}, {"rewrite_below_bytes": 0, "max_patches": 2}], ids=["rewrites", "patches"])
 def test_keyed_table_applies_each_load_once_despite_stops(spark, tmp_path, monkeypatch, limits):
     def reopened():
         return KeyedTable(spark, str(tmp_path), "id long, n long", add_up, **limits)
 
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
     assert reopened().read().isEmpty()
     for size in range(1, 6):
         changes = spark.range(size).withColumn("n", F.lit(1))

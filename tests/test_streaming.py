@@ -66,6 +66,22 @@ def test_entries_land_once_across_restarts(spark, untidy, tmp_path):
     assert EntryLanding(spark, str(tmp_path)).undated().count() == undated > 0
 
 
+def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    (tmp_path / "data").mkdir()
+    job = EntryLanding(spark, str(tmp_path / "job"), every="200 milliseconds")
+    running = job.start(file_stream(spark, str(tmp_path / "data"), schemas.WORK_ORDER_ENTRIES))
+    try:
+        for number in (1, 2):
+            write_rows(tmp_path / "next.parquet", "work_order_entries", [{"id": number, "closing_date": "2023-05-09"}])
+            (tmp_path / "next.parquet").rename(tmp_path / "data" / f"{number}.parquet")
+            for query in running:
+                query.processAllAvailable()
+            assert job.landed().count() == number
+    finally:
+        for query in running:
+            query.stop()
+
+
 def test_responses_land_once_however_late_their_repeat(spark, tmp_path):
     # The damaged bodies are made up for the test.
     first = records(
