@@ -1,6 +1,8 @@
 """The command line. Every command exits with an error if its job fails, so a scheduler can retry it."""
 
 import argparse
+import importlib
+import inspect
 import json
 import logging
 import os
@@ -23,6 +25,8 @@ from ratoon.storage import StoragePath
 
 Arguments = argparse.Namespace
 
+JOB_PACKAGES = ("farm", "payroll", "lake", "feeds", "streaming", "models")
+
 
 def land(spark: SparkSession, given: Arguments) -> dict:
     """Land the items of a manifest. Its variables come from the environment."""
@@ -36,12 +40,23 @@ def backfill(spark: SparkSession, given: Arguments) -> dict:
 
 
 def report(spark: SparkSession, given: Arguments) -> dict:
-    """Write one report as Parquet into a new folder."""
+    """Write one report, with options of your own, as Parquet into a new folder."""
     build = configured_report(given.name, given.options, given.clock.date())
     build(ParquetFolder(spark, given.data)).write.parquet(given.output)
     return {"output": given.output}
 
 
+def job(spark: SparkSession, given: Arguments) -> dict:
+    """Run a ready-made job. One that keeps tables does so in the output folder; any other writes its result there."""
+    run = _ready_made_jobs()[given.name]
+    takes = inspect.signature(run).parameters
+    offered = {"as_of": given.clock.date(), "output": given.output}
+    result = run(spark, given.data, **{name: value for name, value in offered.items() if name in takes})
+    if "output" not in takes:
+        result.write.parquet(given.output)
+    return {"output": given.output}
+
+
 def capture(spark: SparkSession, given: Arguments) -> dict:
     """Send a Parquet table of HTTP requests and store the responses."""
     requests = spark.read.parquet(given.requests)
@@ -85,6 +100,16 @@ def _table(spark: SparkSession, given: Arguments) -> SnapshotTable:
     return Lake(spark, given.lake, given.database).table(*given.table)
 
 
+def _ready_made_jobs() -> dict[str, Callable]:
+    modules = (importlib.import_module(f"ratoon.{package}.queries") for package in JOB_PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratoon", description="Land farm and payroll data and report on it.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -114,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
     option("--options", type=json.loads, default={}, help="the report's arguments as a JSON object")
 
+    option = command(job, data, output, clock)
+    jobs = list(_ready_made_jobs())
+    option("name", choices=jobs, metavar="NAME", help=", ".join(jobs))
+
     option = command(capture, output)
     option("requests")
     option("--xml", action="store_true", help="convert XML bodies to JSON")

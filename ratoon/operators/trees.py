@@ -84,14 +84,14 @@ def _push_until_settled(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _push_and_double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each node's sums to the ancestor it points ``at``, then point twice as far up."""
-    pushed = (
-        state.where(F.col("at").isNotNull())
-        .groupBy(F.col("at").alias("id"))
-        .agg(F.count("*").alias("senders"), *(F.sum(name).alias(f"pushed_{name}") for name in measures))
+    pointing, past_the_top = state.where(F.col("at").isNotNull()), state.where(F.col("at").isNull())
+    pushed = pointing.groupBy(F.col("at").alias("id")).agg(
+        F.count("*").alias("senders"), *(F.sum(name).alias(f"pushed_{name}") for name in measures)
     )
     onward = state.select("id", "at", "least").toDF("at", "next_at", "next_least")
     return (
-        state.join(onward, "at", "left")
+        pointing.join(onward, "at")
+        .unionByName(past_the_top, allowMissingColumns=True)
         .join(pushed, "id", "left")
         .select(
             "id",

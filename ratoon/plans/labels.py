@@ -1,6 +1,5 @@
 """The date label of a landing job, and what the job remembers between runs."""
 
-from collections.abc import Collection
 from datetime import UTC, date, datetime
 from enum import Enum
 from typing import NamedTuple
@@ -27,10 +26,11 @@ def in_utc(clock: datetime) -> datetime:
 
 
 class Progress(NamedTuple):
-    """The label of the next run, and the tables that a failed run has already landed under it."""
+    """The label of the next run. After a failed run, also the day that it ran on and the tables that it landed."""
 
     label: date
-    landed: frozenset[str]
+    begun_on: date | None = None
+    landed: frozenset[str] = frozenset()
 
 
 class SavedLabel:
@@ -40,9 +40,13 @@ class SavedLabel:
         self._journal = Journal(spark, folder)
 
     def load(self) -> Progress | None:
-        entry = self._journal.last()
-        return entry and Progress(date.fromisoformat(entry["label"]), frozenset(entry["landed"]))
-
-    def save(self, label: date, landed: Collection[str] = ()) -> None:
-        if self.load() != Progress(label, frozenset(landed)):
-            self._journal.append(label.isoformat(), {"label": label.isoformat(), "landed": sorted(landed)})
+        if not (entry := self._journal.last()):
+            return None
+        begun_on = entry["begun_on"] and date.fromisoformat(entry["begun_on"])
+        return Progress(date.fromisoformat(entry["label"]), begun_on, frozenset(entry["landed"]))
+
+    def save(self, progress: Progress) -> None:
+        if progress != self.load():
+            label, begun_on, landed = progress
+            entry = {"label": str(label), "begun_on": begun_on and str(begun_on), "landed": sorted(landed)}
+            self._journal.append(str(label), entry)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from ratoon.lake.snapshots import SnapshotTable
 from ratoon.parallel import run_all
-from ratoon.plans.labels import in_utc
+from ratoon.plans.labels import Progress, in_utc
 from ratoon.plans.manifest import Item, Manifest, read_manifest
 
 log = logging.getLogger(__name__)
@@ -39,33 +39,39 @@ def run(spark: SparkSession, manifest: Manifest, clock: datetime, extract_date:
     """Land all items under ``extract_date``, or else under the saved label.
 
     A failing item does not hold up the others, but the run then raises an ``ExceptionGroup`` and the label
-    stays. The next run under the saved label lands only what is missing, while a run with an explicit date
-    always lands everything. After a full success the label at ``clock`` is saved for the next run.
+    stays. The next run under the saved label lands only what is missing, as of the same day, while a run with
+    an explicit date lands everything. After a full success the label at ``clock`` is saved for the next run,
+    unless this was the rerun of an earlier date.
     """
     saved = manifest.saved_label.load()
-    if extract_date is None and saved is None:
+    start = saved if extract_date is None else Progress(extract_date)
+    if start is None:
         raise ValueError("this job has no saved label yet, so its first run needs a date")
-    label, landed = saved if extract_date is None else (extract_date, frozenset())
-
-    def land(item: Item) -> int | Exception | None:
-        try:
-            if item.target.name in landed:
-                return item.target.recover()
-            rows = item.target.land(item.extract(in_utc(clock).date()), label)
-        except Exception as error:
-            error.add_note(f"while landing {item.target.name} under {label}")
-            return error
-        log.info("landed %d rows in %s under %s", rows, item.target.name, label)
-        return rows
+    start = start._replace(begun_on=start.begun_on or in_utc(clock).date())
 
     names = [item.target.name for item in manifest.items]
-    outcomes = dict(zip(names, run_all(spark, land, manifest.items, manifest.items_at_once), strict=True))
-    failures = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)}
-    if failures:
-        if saved and saved.label == label:
-            manifest.saved_label.save(label, landed=outcomes.keys() - failures.keys())
+    results = run_all(spark, lambda item: _land(item, start), manifest.items, manifest.items_at_once)
+    outcomes = dict(zip(names, results, strict=True))
+    if failures := {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)}:
+        if saved and saved.label == start.label:
+            manifest.saved_label.save(start._replace(landed=frozenset(outcomes.keys() - failures.keys())))
         raise ExceptionGroup(f"could not land {', '.join(failures)}", list(failures.values()))
-    next_label = manifest.cadence.label_at(clock)
-    manifest.saved_label.save(next_label)
+
+    following = saved if saved and saved.label > start.label else Progress(manifest.cadence.label_at(clock))
+    manifest.saved_label.save(following)
     row_counts = {name: rows for name, rows in outcomes.items() if rows is not None}
-    return Landing(label, next_label, [item.target for item in manifest.items], row_counts)
+    return Landing(start.label, following.label, [item.target for item in manifest.items], row_counts)
+
+
+def _land(item: Item, progress: Progress) -> int | Exception | None:
+    """The rows landed, the error that prevented it, or ``None`` for an item that was already in."""
+    try:
+        if item.target.name in progress.landed:
+            item.target.recover()
+            return None
+        rows = item.target.land(item.extract(progress.begun_on), progress.label)
+    except Exception as error:
+        error.add_note(f"while landing {item.target.name} under {progress.label}")
+        return error
+    log.info("landed %d rows in %s under %s", rows, item.target.name, progress.label)
+    return rows

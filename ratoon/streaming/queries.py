@@ -1,6 +1,6 @@
 """The streaming jobs, ready to run on a folder of Parquet tables.
 
-Each works off the files that have arrived and returns its stored result. Called again with the same ``folder``
+Each works off the files that have arrived and returns its stored result. Called again with the same ``output``
 it resumes; by default it starts afresh in the session's shared folder.
 """
 
@@ -19,34 +19,34 @@ from ratoon.streaming.statuses import StatusChanges
 from ratoon.workspace import new_folder
 
 
-def stream_entry_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_entry_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the entries by closing month, and return the landed table decoded."""
     tables = ParquetFolder(spark, data_dir)
-    job = EntryLanding(spark, folder or new_folder(spark, "entry_landing"))
+    job = EntryLanding(spark, output or new_folder(spark, "entry_landing"))
     job.run(file_stream(spark, tables.path_of("work_order_entries"), schemas.WORK_ORDER_ENTRIES))
     return unwrap(job.landed(), "id bigint, work_order_id bigint, code string, status int, execution_date string")
 
 
-def stream_response_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_response_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the logged responses, and return how many were landed and quarantined per feed and day."""
     tables = ParquetFolder(spark, data_dir)
-    job = ResponseLanding(spark, folder or new_folder(spark, "response_landing"))
+    job = ResponseLanding(spark, output or new_folder(spark, "response_landing"))
     job.run(file_stream(spark, tables.path_of("api_exchanges"), schemas.API_EXCHANGES))
     return job.counts()
 
 
-def stream_cell_completion(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_cell_completion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the entry lines to their planned cells, and return each cell's completion."""
     tables = ParquetFolder(spark, data_dir)
-    job = CellCompletion(spark, folder or new_folder(spark, "cell_completion"))
+    job = CellCompletion(spark, output or new_folder(spark, "cell_completion"))
     job.run(file_stream(spark, tables.path_of("cell_entries"), schemas.CELL_ENTRIES), tables)
     return job.read()
 
 
-def stream_daily_area(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_daily_area(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match the entries with their lines, and return the area worked per day."""
     tables = ParquetFolder(spark, data_dir)
-    job = DailyArea(spark, folder or new_folder(spark, "daily_area"))
+    job = DailyArea(spark, output or new_folder(spark, "daily_area"))
     job.run(
         file_stream(spark, tables.path_of("work_order_entries"), schemas.WORK_ORDER_ENTRIES),
         file_stream(spark, tables.path_of("cell_entries"), schemas.CELL_ENTRIES),
@@ -54,19 +54,19 @@ def stream_daily_area(spark: SparkSession, data_dir: str, folder: str | None = N
     return job.read()
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_status_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the order snapshots, and return all status changes emitted."""
     tables = ParquetFolder(spark, data_dir)
-    job = StatusChanges(spark, folder or new_folder(spark, "status_changes"))
+    job = StatusChanges(spark, output or new_folder(spark, "status_changes"))
     # A limit on the size of a batch could cut a date in two.
     landed = file_stream(spark, tables.path_of("lake_snapshots"), schemas.LAKE_SNAPSHOTS, max_batch_bytes=None)
     job.run(snapshots_of(landed, LANDED_ORDERS))
     return job.read()
 
 
-def stream_contribution_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_contribution_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add up the contribution details, and return the amounts owed per period and scheme."""
     tables = ParquetFolder(spark, data_dir)
-    job = ContributionTotals(spark, folder or new_folder(spark, "contribution_totals"))
+    job = ContributionTotals(spark, output or new_folder(spark, "contribution_totals"))
     job.run(file_stream(spark, tables.path_of("bpjs_report_details"), schemas.CONTRIBUTION_DETAILS), tables)
     return job.read()

@@ -36,6 +36,13 @@ def test_report_takes_its_options_as_json(spark, run, untidy, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).select("day").distinct().count() == 2
 
 
+def test_a_job_gets_the_clock_and_keeps_its_tables_in_the_output(spark, run, untidy, tmp_path):
+    run("job", "monthly_payroll", "--data", untidy, "--output", tmp_path / "pay", "--clock", "2023-03-05")
+    assert {row.periode for row in spark.read.parquet(str(tmp_path / "pay")).collect()} == {"2023-02"}
+    run("job", "entry_validation", "--data", untidy, "--output", tmp_path)
+    assert (tmp_path / "entries/verdict=quarantine").is_dir()
+
+
 def test_capture_replays_a_recording(run, untidy, tmp_path):
     counts = run("capture", f"{untidy}/api_exchanges.parquet", "--recorded", "--xml", "--output", tmp_path)
     assert counts["stored"] > 0 and counts["quarantined"] > 0

@@ -57,6 +57,11 @@ def test_names_are_never_read_as_sql(database):
     assert rows_of(rows) == bag((1.2345, datetime(2023, 6, 1, 2, 30)))
 
 
+def test_a_split_column_is_never_read_as_sql(database):
+    with pytest.raises(ValueError, match="must name numeric columns"):
+        database.table("APP", "LINES", Split(["id + 1"], 2))
+
+
 def test_the_database_runs_a_query_that_ends_in_a_comment(database):
     sql = "SELECT COUNT(*) AS n, :name AS name, :day AS d FROM lines WHERE cell = :cell; -- isn't :bound"
     found = database.query(sql, {"cell": 5, "name": "it's", "day": date(2024, 1, 2)})

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from ratoon.plans.backfill import backfill_payroll
-from ratoon.plans.labels import Cadence
+from ratoon.plans.labels import Cadence, Progress
 from ratoon.plans.landing import land_manifest
 from ratoon.plans.manifest import ManifestError, read_manifest
 from ratoon.sources.tables import ParquetFolder
@@ -72,21 +72,39 @@ def test_a_restart_finishes_under_the_same_label_and_only_then_moves_it(spark, m
     with pytest.raises(ValueError, match="needs a date"):
         land_manifest(spark, path, EVENING)
     saved = read_manifest(spark, path).saved_label
-    saved.save(DAY)
+    saved.save(Progress(DAY))
     with pytest.raises(ExceptionGroup, match="could not land farm_lines"):
         land_manifest(spark, path, EVENING)
-    assert saved.load() == (DAY, {"farm_orders"})
+    assert saved.load() == Progress(DAY, begun_on=DAY, landed={"farm_orders"})
 
     write_rows(tmp_path / "data/cell_entries.parquet", "cell_entries", [{"id": 1}])
     restart = land_manifest(spark, path, EVENING)
     assert (restart.extract_date, restart.row_counts) == (DAY, {"farm_lines": 1})
     assert [table.read(DAY).count() for table in restart.tables] == [2, 1]
-    assert saved.load() == (date(2024, 1, 15), set())
+    assert saved.load() == Progress(date(2024, 1, 15))
 
     following = land_manifest(spark, path, EVENING + timedelta(days=1))
     assert (following.extract_date, following.row_counts) == (date(2024, 1, 15), {"farm_orders": 2, "farm_lines": 1})
 
 
+def test_a_late_restart_still_reports_on_the_period_of_the_failed_run(spark, manifest_of, tmp_path):
+    path = manifest_of({"group": "report", "name": "due", "sql_file": "due.sql"}, cadence="monthly")
+    (tmp_path / "due.sql").write_text("SELECT :period AS period FROM cell_entries")
+    december = date(2023, 12, 1)
+    read_manifest(spark, path).saved_label.save(Progress(december))
+    with pytest.raises(ExceptionGroup):
+        land_manifest(spark, path, datetime(2024, 1, 31))
+    write_rows(tmp_path / "data/cell_entries.parquet", "cell_entries", [{"id": 1}])
+    (table,) = land_manifest(spark, path, datetime(2024, 2, 1)).tables
+    assert rows_of(table.source_rows(december)) == bag(("2023-12",))
+
+
+def test_the_rerun_of_an_earlier_date_does_not_skip_the_saved_label(spark, manifest_of):
+    path = manifest_of(ORDERS)
+    assert land_manifest(spark, path, EVENING, DAY).next_label == date(2024, 1, 15)
+    assert land_manifest(spark, path, EVENING + timedelta(days=3), DAY).next_label == date(2024, 1, 15)
+
+
 def test_a_sql_file_gets_parameters_and_a_broken_one_leaves_the_snapshot(spark, manifest_of, tmp_path):
     path = manifest_of({"group": "report", "name": "some", "sql_file": "some.sql", "options": {"least": 2}})
     (tmp_path / "some.sql").write_text(

@@ -1,6 +1,6 @@
 """The models by their accuracy on held-out data, by what they must not see, and on degenerate input."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratoon.models import anomalies, exits, forecast, orders, queries
 from ratoon.sources.tables import ParquetFolder
-from tests.support import TABLES, duck, sample_folder
+from tests.support import TABLES, duck, records, sample_folder, write_tables
 
 CUTOFF = queries.ORDERS_HELD_OUT_FROM
 
@@ -80,6 +80,33 @@ def test_clusters_explain_the_profiles(spark):
     assert (cells.distance**2).sum() < 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_clusters_of_fewer_profiles_than_groups(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        lookups=records("id kind", (1, "work_order_type"), (2, "work_order_type"), (3, "team")),
+        work_orders=records("id type_work_order_id", (1, 1), (2, 1), (3, 2), (4, 3), (5, None)),
+        work_order_view=records("id id_cell_os", (1, 7), (1, 7), (2, 7), (1, 8), (3, 9), (4, 9), (5, 6), (3, None)),
+    )
+    cells = queries.cell_work_clusters(spark, folder).orderBy("cell_id").collect()
+    assert [(cell.cell_id, cell.work_orders, cell.distance) for cell in cells] == [(7, 2, 0), (8, 1, 0), (9, 1, 0)]
+    assert cells[0].cluster == cells[1].cluster != cells[2].cluster
+
+
+def test_forecast_continues_a_steady_rhythm_and_never_goes_below_zero(spark, tmp_path):
+    mondays = [date(2023, 12, 11) - timedelta(weeks=weeks) for weeks in range(5)]
+    work = [(1, day, 8) for day in mondays] + [(2, mondays[0], -3), (3, date(2023, 12, 20), 5), (1, None, 99)]
+    folder = write_tables(
+        tmp_path,
+        work_orders=[{"id": unit, "production_unit_id": unit} for unit in (1, 2, 3)],
+        work_order_entries=records("id work_order_id execution_date", *((n, *row) for n, row in enumerate(work))),
+        cell_entries=records("id work_order_entry_id total_area", *((n, n, row[2]) for n, row in enumerate(work))),
+    )
+    days = queries.daily_area_forecast(spark, folder).collect()
+    assert len(days) == 2 * 28
+    for unit, day, _, expected in days:
+        assert expected == pytest.approx(8 if (unit, day.weekday()) == (1, 0) else 0)
+
+
 def test_planted_anomalies_come_out_on_top(spark):
     tables = tables_of(spark, sample_folder("sf0.01"))
     items = tables["payroll_data_items"]

@@ -100,6 +100,15 @@ def test_quantiles_are_real_amounts_within_one_percent_of_their_rank(spark, tmp_
             assert row[f"p{percentile}"] * 100 in ordered[first - 1 : last]
 
 
+def test_audit_sample_draws_a_twentieth_of_every_group_rounded_up(spark, tmp_path):
+    sizes = {("2023-12", "Field"): 41, ("2023-12 ", "Field"): 40, (None, None): 1}
+    groups = [group for group, size in sizes.items() for _ in range(size)] + [("2023-12", "Field", "2024-01-02")] * 30
+    items = records("id periode addin_department_name deleted_at", *((n, *group) for n, group in enumerate(groups)))
+    drawn = queries.payroll_audit_sample(spark, write_tables(tmp_path, payroll_data_items=items)).collect()
+    assert all(groups[row.item_id] == (row.periode, row.department) for row in drawn)
+    assert sorted(row.stratum_items for row in drawn) == [1, 40, 40, 41, 41, 41]
+
+
 def test_periods_run_across_the_year_end():
     assert periods_between("2022-11", "2023-02") == ["2022-11", "2022-12", "2023-01", "2023-02"]
 
