@@ -98,6 +98,8 @@ class KeyedTable:
         return StoragePath(self._spark, f"{self._path}/{folder}").size()
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._conform(self._spark.range(0).withColumns(dict.fromkeys(self._schema.names, F.lit(None))))
         return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def order_shortfalls(tables: Tables, cutoff: date, percent_due: int = 90) -> Dat
         *KNOWN_AT_OPENING,
         F.when(is_decided, F.col("realized") * 100 < F.col("planned") * percent_due).alias("fell_short"),
     )
-    scored = predict_chance(cases, KNOWN_AT_OPENING, _if_closed_before(cutoff, "fell_short"), "risk")
+    # Only orders with a plan have an outcome, so there is nothing to learn about having one.
+    attributes = [name for name in KNOWN_AT_OPENING if name != "has_plan"]
+    scored = predict_chance(cases, attributes, _if_closed_before(cutoff, "fell_short"), "risk")
     return scored.where(day_of("opening_date") >= cutoff).select("work_order_id", "fell_short", "risk")
 
 

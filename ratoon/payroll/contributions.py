@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratoon.functions.amounts import MONEY_TOTAL, add_up
-from ratoon.functions.text import label_of
+from ratoon.functions.text import Choice, is_chosen, label_of
 from ratoon.payroll.items import live
-from ratoon.sources.lookups import lookup
+from ratoon.sources.lookups import lookup, of_kind
 from ratoon.sources.tables import Tables
 
+MAX_NAMED_REPORTS = 50
+
 # The scheme of each contribution code: old age, death, pension, health, and work accidents in four classes.
 SCHEME_OF_CODE = {
     "JHT": "JHT",
@@ -62,18 +64,32 @@ def scheme_shares() -> list[Column]:
     ]
 
 
-def contribution_pivot(tables: Tables) -> DataFrame:
+def details_of_periods(tables: Tables, periods: Choice) -> DataFrame:
+    """The filed details of some periods, or of all.
+
+    Details are stored in the order of their reports. Naming a few reports outright lets the scan skip the rest of
+    the history, which a join cannot do. With too many to name, the join alone selects the same rows.
+    """
+    filed = filed_details(tables["bpjs_report_details"], tables)
+    if periods is None:
+        return filed
+    is_wanted = is_chosen(F.col("periode"), periods)
+    headers = of_kind(tables["lookups"], "bpjs_report").where(is_wanted)
+    reports = [row.id for row in headers.select("id").take(MAX_NAMED_REPORTS + 1)]
+    if len(reports) <= MAX_NAMED_REPORTS:
+        filed = filed.where(F.col("bpjs_report_id").isin(reports))
+    return filed.where(is_wanted)
+
+
+def contribution_pivot(tables: Tables, periods: Choice = None) -> DataFrame:
     """The ten shares per period, item and member, whether or not the item exists."""
-    details = filed_details(tables["bpjs_report_details"], tables)
+    details = details_of_periods(tables, periods)
     return details.groupBy("periode", "payroll_data_item_id", "member_id").agg(*scheme_shares())
 
 
-def contribution_summary(tables: Tables, period: str | None = None) -> DataFrame:
-    """The ``PAYSLIP_LINES`` per member and item, for one period or for all."""
-    shares = contribution_pivot(tables)
-    if period is not None:
-        shares = shares.where(F.col("periode") == period)
+def contribution_summary(tables: Tables, periods: Choice = None) -> DataFrame:
+    """The ``PAYSLIP_LINES`` per period, member and item."""
     lines = (add_up(*parts).alias(name) for name, parts in PAYSLIP_LINES.items())
-    return shares.select(
+    return contribution_pivot(tables, periods).select(
         "member_id", "periode", "payroll_data_item_id", "jkk_company", "jkm_company", "ks_company", *lines
     )

@@ -17,7 +17,7 @@ def monthly_payroll(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def contribution_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """What last month's contributions add to and deduct from each payslip."""
-    return contributions.contribution_summary(ParquetFolder(spark, data_dir), period_before(as_of))
+    return contributions.contribution_summary(ParquetFolder(spark, data_dir), [period_before(as_of)])
 
 
 def contribution_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

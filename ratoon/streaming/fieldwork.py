@@ -106,6 +106,7 @@ class DailyArea(StreamJob):
 
     def _total_touched_days(self, load: str, changed_entries: DataFrame) -> None:
         self._entries.merge(load, changed_entries)
+        # The calendar bounds the list of days, and as a list it lets the scan skip the other days.
         touched = [row.day for row in changed_entries.select("day").distinct().collect()]
         totals = (
             self._entries.read()

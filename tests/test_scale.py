@@ -46,9 +46,10 @@ def test_reports_use_only_equality_joins_and_stay_in_the_jvm(spark, untidy, quer
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(query(spark, untidy)))
 
 
-def test_the_period_reaches_both_scans_and_unused_columns_are_not_read(spark, untidy):
+def test_the_period_reaches_every_scan_and_unused_columns_are_not_read(spark, untidy):
     scans = [line for line in plan_of(payroll.monthly_payroll(spark, untidy)).splitlines() if "FileScan" in line]
     assert sum("EqualTo(periode,2023-12)" in scan for scan in scans) == 2
+    assert sum("In(bpjs_report_id" in scan for scan in scans) == 1
     assert len(scans) == 3 and not any("db_name" in scan for scan in scans)
 
 

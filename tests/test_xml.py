@@ -1,8 +1,11 @@
-"""XML conversion and profiling against worked examples, and against documents generated from their own JSON."""
+"""XML conversion and profiling against worked examples, generated documents and a DOM parser."""
 
 import json
 import random
 from collections import Counter
+from contextlib import suppress
+from datetime import datetime
+from itertools import takewhile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 from xml.sax.saxutils import escape, quoteattr
@@ -10,9 +13,9 @@ from xml.sax.saxutils import escape, quoteattr
 import pytest
 from pyspark.sql import functions as F
 
-from ratoon.feeds.queries import xml_path_profile
+from ratoon.feeds import queries
 from ratoon.functions.xml import xml_as_json, xml_paths
-from tests.support import duck, rows_of
+from tests.support import duck, rows_of, sample_folder
 
 # The malformed documents are made up for the test.
 EXAMPLES = {
@@ -37,8 +40,8 @@ EXAMPLES = {
 }
 
 
-def convert(spark, documents, **options):
-    rows = spark.createDataFrame([(document,) for document in documents], "body string").coalesce(1)
+def convert(spark, bodies, **options):
+    rows = spark.createDataFrame([(body,) for body in bodies], "body string").coalesce(1)
     return [row[0] for row in rows.select(xml_as_json(F.col("body"), **options)).collect()]
 
 
@@ -85,23 +88,85 @@ def random_element(chance, name, depth):
 @pytest.mark.parametrize(("indent", "separators"), [(None, (",", ":")), (2, None)])
 def test_generated_documents_come_back_as_their_json(spark, indent, separators):
     chance = random.Random(5)
-    values, documents = zip(*(random_element(chance, "root", 4) for _ in range(200)), strict=True)
+    values, bodies = zip(*(random_element(chance, "root", 4) for _ in range(200)), strict=True)
     expected = [json.dumps({"root": value}, indent=indent, separators=separators) for value in values]
-    assert convert(spark, documents, indent=indent) == expected
+    assert convert(spark, bodies, indent=indent) == expected
 
 
-def test_path_profile_equals_a_count_over_the_document_trees(spark, untidy):
+@pytest.fixture(params=["untidy", "sf0.1"])
+def folder(request, untidy):
+    return untidy if request.param == "untidy" else sample_folder(request.param)
+
+
+def documents(folder, condition):
+    """The distinct well-formed bodies as DOM trees, oldest first."""
+    calls = f"SELECT DISTINCT fetched_at, request_id, feed, body FROM api_exchanges WHERE {condition} ORDER BY ALL"
+    for _, request, feed, body in duck(folder, calls).fetchall():
+        with suppress(ExpatError):
+            yield request, feed, minidom.parseString(body or "")
+
+
+def leading_text(element):
+    leading = takewhile(lambda node: not isinstance(node, minidom.Element), element.childNodes)
+    return "".join(node.data for node in leading if isinstance(node, minidom.Text)).strip()
+
+
+def children(element, name=None):
+    return [node for node in element.childNodes if isinstance(node, minidom.Element) and name in (None, node.localName)]
+
+
+def assert_describes(value, element):
+    """Check a converted value against its DOM element, key by key."""
+    attributes = [node for node in element.attributes.values() if not node.name.startswith("xmlns")]
+    names = list(dict.fromkeys(node.localName for node in attributes + children(element)))
+    if not names:
+        assert value == (leading_text(element) or {})
+        return
+    text = leading_text(element)
+    assert list(value) == names + (["_text"] if text and "_text" not in names else [])
+    if text:
+        assert value.pop("_text") == text
+    for name, held in value.items():
+        held = held if isinstance(held, list) and len(held) > 1 else [held]
+        if clashing := [node.value for node in attributes if node.localName == name]:
+            assert held.pop(0) == clashing[-1]
+        for member, child in zip(held, children(element, name), strict=True):
+            assert_describes(member, child)
+
+
+def test_every_logged_body_is_converted_faithfully(spark, folder):
+    converted = dict(queries.xml_to_json(spark, folder).collect())
+    for request, _, document in documents(folder, "true"):
+        ((name, value),) = json.loads(converted.pop(request)).items()
+        assert name == document.documentElement.localName
+        assert_describes(value, document.documentElement)
+    assert set(converted.values()) == {None}
+
+
+def test_tickets_equal_a_replay_of_the_log(spark, folder):
+    def read(ticket, name, convert):
+        with suppress(IndexError, ValueError):
+            return convert(leading_text(children(ticket, name)[0]))
+
+    last, versions = {}, Counter()
+    for request, _, document in documents(folder, "feed = 'weighbridge' AND status_code = 200"):
+        for ticket in document.getElementsByTagNameNS("*", "ticket"):
+            if ticket.hasAttribute("no"):
+                number = ticket.getAttribute("no")
+                weighed = read(ticket, "weighed", datetime.fromisoformat)
+                last[number] = (read(ticket, "cell", int), weighed, read(ticket, "net", int), request)
+                versions[number] += 1
+    expected = Counter((number, *fields, versions[number]) for number, fields in last.items())
+    assert rows_of(queries.xml_ticket_records(spark, folder)) == expected
+
+
+def test_path_profile_equals_a_count_over_the_document_trees(spark, folder):
     def path_of(node):
         return f"{path_of(node.parentNode)}/{node.localName}" if node.parentNode else ""
 
     nodes = Counter()
-    calls = duck(untidy, "SELECT DISTINCT request_id, feed, body FROM api_exchanges WHERE body_format = 'xml'")
-    for request, feed, body in calls.fetchall():
-        try:
-            elements = minidom.parseString(body or "").getElementsByTagName("*")
-        except ExpatError:
-            continue
-        for element in elements:
+    for request, feed, document in documents(folder, "body_format = 'xml'"):
+        for element in document.getElementsByTagName("*"):
             nodes[feed, path_of(element), request, element.parentNode] += 1
             for attribute in element.attributes.values():
                 if not attribute.name.startswith("xmlns"):
@@ -110,4 +175,4 @@ def test_path_profile_equals_a_count_over_the_document_trees(spark, untidy):
     for feed, path in {key[:2] for key in nodes}:
         held = {key: count for key, count in nodes.items() if key[:2] == (feed, path)}
         expected[feed, path, len({key[2] for key in held}), sum(held.values()), max(held.values())] += 1
-    assert rows_of(xml_path_profile(spark, untidy)) == expected
+    assert rows_of(queries.xml_path_profile(spark, folder)) == expected
