@@ -5,7 +5,9 @@ after the value and reads the number 7 as a string, but refuses 7.0 for a BIGINT
 as VARIANT, which keeps their JSON type and every digit, and are then converted one by one.
 """
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,30 +24,30 @@ def parse_whole(text: Column, data_type: T.DataType) -> Column:
     The text is parsed as the first of two array elements, which forces the parser to read to its end.
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(data_type), STANDARD_JSON)
-    checked = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & F.get(p, 1).isNull(), F.get(p, 0)))
-    return checked[0]
+    return _using(pair, lambda both: F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0)))
 
 
-def parse_fields(text: Column, names: Iterable[str]) -> Column:
+def parse_fields(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named fields as VARIANT; null unless ``text`` is a JSON object. Case matters."""
-    return parse_whole(text, T.StructType([T.StructField(name, T.VariantType()) for name in names]))
+    is_object = parse_whole(text, T.StructType()).isNotNull()
+
+    # Spark steps over a field with a syntax error as if it were absent, so a row with a gap gets a second look.
+    def confirmed(fields: Column) -> Column:
+        is_complete = reduce(operator.and_, (fields[name].isNotNull() for name in names))
+        return F.when(is_complete | is_object, fields)
+
+    return _using(parse_whole(text, T.StructType([T.StructField(name, T.VariantType()) for name in names])), confirmed)
 
 
 def parse_members(text: Column) -> Column:
     """An array of an object's ``(key, value)``, where a repeated key has its last value; null for other text."""
 
     def last_of_each_key(members: Column) -> Column:
-        keys = F.reverse(F.map_keys(members))
-        entries = F.reverse(F.map_entries(members))
-        return F.filter(entries, lambda entry, index: F.array_position(keys, entry.key) == index + 1)
+        keys, entries = F.map_keys(members), F.map_entries(members)
+        last = F.filter(F.reverse(entries), lambda entry, at: F.array_position(F.reverse(keys), entry.key) == at + 1)
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
-    members = parse_whole(text, T.MapType(T.StringType(), T.VariantType()))
-    return F.transform(
-        F.array(members),
-        lambda m: F.when(F.size(F.array_distinct(F.map_keys(m))) == F.size(m), F.map_entries(m)).otherwise(
-            last_of_each_key(m)
-        ),
-    )[0]
+    return _using(parse_whole(text, T.MapType(T.StringType(), T.VariantType())), last_of_each_key)
 
 
 def parse_elements(text: Column) -> Column:
@@ -112,3 +114,8 @@ def scalar_identity(value: Column) -> Column:
     plain = double.try_cast("decimal(38,18)")
     respelled = F.when(F.schema_of_variant(value) != "DOUBLE", value).when(plain == double, plain.cast("variant"))
     return F.to_json(respelled.otherwise(value))
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``expression`` mentions it."""
+    return F.transform(F.array(value), expression)[0]

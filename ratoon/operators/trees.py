@@ -26,21 +26,21 @@ def trace_to_top(nodes: DataFrame) -> DataFrame:
         (~is_top).cast("bigint").alias("steps"),
         is_top.alias("ended"),
     )
-    walking_before = None
+    ended, walking_before = walks.limit(0), None
     while True:
         walks, figures = materialize_measured(walks, "tree_walk", walking=F.count_if(~F.col("ended")))
+        everyone = ended.union(walks)
         # A finite chain has a node at every depth, so a pass that ends no walk leaves only cycles.
         if figures["walking"] in (0, walking_before):
             break
-        walking_before = figures["walking"]
-        onward = walks.toDF("at", "next_at", "next_steps", "next_ended")
-        extended = (
+        ended, walking_before = everyone.where("ended"), figures["walking"]
+        walks = (
             walks.where(~F.col("ended"))
-            .join(onward, "at")
+            .join(everyone.toDF("at", "next_at", "next_steps", "next_ended"), "at")
             .select("id", "next_at", F.col("steps") + F.col("next_steps"), "next_ended")
+            .toDF(*walks.columns)
         )
-        walks = walks.where("ended").union(extended)
-    return walks.select(
+    return everyone.select(
         "id",
         F.when(F.col("ended"), F.col("at")).alias("top_id"),
         F.when(F.col("ended"), F.col("steps")).cast("int").alias("depth"),

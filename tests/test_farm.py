@@ -1,4 +1,4 @@
-"""The field-work reports on a farm that is small enough to be worked out by hand."""
+"""The field-work reports on a made-up farm that is small enough to be worked out by hand."""
 
 from datetime import date, datetime
 

@@ -1,3 +1,4 @@
+import json
 import math
 import random
 from datetime import date, datetime
@@ -84,10 +85,31 @@ def test_json_must_be_one_whole_standard_object(spark):
     # The damaged JSON is made up for the test.
     damaged = ["", "null", "7", "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}']
     damaged += ['{"a":1}]', '{"a":1},null', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1,"b":tru}', None]
+    damaged += ['{"a":"cut\t}', '{"a":"\\q"}']
     cases = dict.fromkeys(damaged, False) | dict.fromkeys(["{}", ' {"a":1}\n', '{"a":{"b":1,"b":2}}'], True)
     assert evaluate(spark, "string", cases, lambda value: json_values.parse_fields(value, ["a"]).isNotNull()) == cases
 
 
+def test_json_validity_agrees_with_the_standard_library(spark):
+    chance = random.Random(2)
+    originals = ['{"a":"x\\"y","b":1.0}', '{"b":[1,{"c":null}],"a":{"c":{"d":1,"d":2}}}']
+
+    # The damage is made up for the test: one character is replaced, added or removed.
+    def damaged(original):
+        at = chance.randrange(len(original))
+        return original[:at] + chance.choice(["", *'"\\,:{}[]0.e-\t a']) + original[at + chance.randrange(2) :]
+
+    def is_object(document):
+        try:
+            return isinstance(json.loads(document), dict)
+        except ValueError:
+            return False
+
+    cases = {document: is_object(document) for document in map(damaged, map(damaged, originals * 2000))}
+    assert evaluate(spark, "string", cases, lambda value: json_values.parse_fields(value, ["a"]).isNotNull()) == cases
+    assert evaluate(spark, "string", cases, lambda value: json_values.parse_members(value).isNotNull()) == cases
+
+
 def test_whole_numbers_go_by_value_not_by_spelling(spark):
     spellings = {"7": 7, "7.0": 7, "700.00": 700, "7e2": 700, "-0.0": 0, "9007199254740993.0": 2**53 + 1}
     spellings |= dict.fromkeys(["7.5", '"7"', "true", "null", "[7]", '{"a":7.0}', str(2**63), "1e30"])

@@ -1,3 +1,5 @@
+"""The payroll on made-up payslips whose totals are worked out by hand."""
+
 import math
 import random
 from datetime import date

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratoon.farm import queries as farm
+from ratoon.farm import reports
 from ratoon.feeds import weighbridge
 from ratoon.lake import queries as lake_queries
 from ratoon.lake.export import query_lake
@@ -16,7 +17,7 @@ from ratoon.operators.sizing import broadcast_if_small
 from ratoon.payroll import queries as payroll
 from ratoon.sources.tables import ParquetFolder
 from ratoon.workspace import materialize, shared_folder
-from tests.support import executed_plan, settings
+from tests.support import TABLES, executed_plan, settings
 
 # No side is small enough to broadcast, and a few kilobytes already make a partition skewed.
 AS_IF_HUGE = {
@@ -60,8 +61,9 @@ def test_a_lake_query_skips_other_dates(spark, lake):
     assert re.search(r"PartitionFilters: \[[^\]]*2024-01-02", plan)
 
 
-def test_documents_are_parsed_once(spark, untidy):
-    assert plan_of(lake_queries.lake_status_transitions(spark, untidy)).count("from_json") == 1
+def test_parsing_is_not_repeated_by_later_steps(spark, untidy):
+    steps = plan_of(lake_queries.lake_status_transitions(spark, untidy)).splitlines()
+    assert sum("from_json" in step for step in steps) == 1
     tickets = weighbridge.ticket_elements(ParquetFolder(spark, untidy)["api_exchanges"])
     assert plan_of(tickets).count("ArrowEvalPython") == 1
 
@@ -76,6 +78,21 @@ def test_a_hot_group_is_split_when_joined_to_its_own_summary(spark, hot_rows):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("id"), F.max("count")).where("key < 9"))
 
 
+def test_the_monitoring_report_splits_a_hot_order_entry_and_cell(spark, untidy, hot_rows):
+    source = ParquetFolder(spark, untidy)
+    tables = {name: source[name] for name in TABLES}
+    shown = reports.entry_monitoring(tables).first()
+    template = tables["work_order_view"].where(F.col("id_lanc") == shown.entry_id).dropna().first()
+    # A third of the rows are alike in all their links, and the others spread out in all but the operation.
+    tables["work_order_view"] = hot_rows.select(
+        *((F.col("key") + template[link]).alias(link) for link in ("id", "id_lanc", "id_cell_lanc")),
+        F.lit(template.id_operacao_lanc).alias("id_operacao_lanc"),
+        F.col("id").cast("decimal(18,4)").alias("area_cell_lanc"),
+    )
+    with settings(spark, AS_IF_HUGE):
+        assert executed_plan(reports.entry_monitoring(tables)).count("Join(skew=true)") == 4
+
+
 def test_salting_spreads_the_output_of_a_hot_key(spark, hot_rows):
     partners = spark.range(60_000).select(F.col("id").alias("key"))
     with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
