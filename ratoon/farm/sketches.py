@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from ratoon.farm import areas
 from ratoon.functions.dates import month_of
 from ratoon.functions.nulls import all_present
+from ratoon.operators.sketching import HLL_REGISTER_BITS, group_in_lanes
 from ratoon.sources.tables import Tables
 
-# 2 ** 14 registers give a standard error of 0.8% in at most 16 kB.
-HLL_REGISTER_BITS = 14
-
+UNIT = "production_unit_id"
 VIEW_KEYS = ("id", "id_cell_os", "id_cell_lanc", "id_operacao_lanc")
 
 
 def monthly_cell_sketches(tables: Tables) -> DataFrame:
     """Per production unit and month: the number of lines, and a HyperLogLog sketch of the cells worked."""
+    lines = areas.entry_lines(tables, UNIT).where(all_present("cell_id", "execution_date"))
     return (
-        areas.entry_lines(tables, "production_unit_id")
-        .where(all_present("cell_id", "execution_date"))
-        .groupBy("production_unit_id", month_of("execution_date").alias("month"))
+        group_in_lanes(lines, UNIT, month_of("execution_date").alias("month"))
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("cell_id", HLL_REGISTER_BITS).alias("cells"))
+        .groupBy(UNIT, "month")
+        .agg(F.sum("lines").alias("lines"), F.hll_union_agg("cells").alias("cells"))
     )
 
 
@@ -31,8 +31,7 @@ def cells_worked(sketches: DataFrame) -> DataFrame:
 
     ``sketches`` may hold several rows for a month, such as those of successive loads.
     """
-    unit = "production_unit_id"
-    return sketches.groupingSets([[unit, "month"], [unit]], unit, "month").agg(
+    return sketches.groupingSets([[UNIT, "month"], [UNIT]], UNIT, "month").agg(
         F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("approx_cells")
     )
 
@@ -45,12 +44,15 @@ def heavy_view_keys(tables: Tables, min_share: float = 0.01) -> DataFrame:
     """
     reported = math.ceil(2 / min_share)
     tracked = math.ceil(40 / min_share)
-    summary = tables["work_order_view"].agg(
+    lanes = group_in_lanes(tables["work_order_view"]).agg(
         F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k({key}, {reported}, {tracked})").alias(key) for key in VIEW_KEYS),
+        *(F.expr(f"approx_top_k_accumulate({key}, {tracked})").alias(key) for key in VIEW_KEYS),
     )
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        summary.unpivot("rows", list(VIEW_KEYS), "column_name", "frequent")
+        lanes.unpivot("rows", list(VIEW_KEYS), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), frequent.alias("frequent"))
         .select("rows", "column_name", F.inline("frequent").alias("key_value", "approx_rows"))
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("rows") * 0.75 * min_share))
         .drop("rows")

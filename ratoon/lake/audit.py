@@ -15,14 +15,12 @@ from ratoon.functions.text import first_where, listed_where
 from ratoon.lake.envelope import JSON_FIELD
 from ratoon.lake.records import with_fields
 from ratoon.operators.sizing import spread_if_small
+from ratoon.operators.sketching import HLL_REGISTER_BITS, group_in_lanes
 from ratoon.workspace import materialize
 
 SNAPSHOT = ["table_name", "extract_date"]
 JSON_TYPES = ("array", "boolean", "number", "object", "string")
 
-# 2 ** 14 registers give a standard error of 0.8% in at most 16 kB.
-HLL_REGISTER_BITS = 14
-
 
 def snapshot_sizes(landed: DataFrame) -> DataFrame:
     """The rows and bytes of JSON in each snapshot."""
@@ -113,13 +111,16 @@ def schema_drift(landed: DataFrame) -> DataFrame:
 def field_cardinality(landed: DataFrame) -> DataFrame:
     """Per table and top-level field: the rows with a scalar value, and an estimate of the distinct values."""
     is_scalar = F.col("type").isin("boolean", "number", "string")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("scalar", HLL_REGISTER_BITS))
-    return (
+    values = (
         _members(landed)
         .where(F.col("field").isNotNull())
         .withColumn("scalar", F.when(is_scalar, scalar_identity(F.col("value"))))
+    )
+    return (
+        group_in_lanes(values, "table_name", "field")
+        .agg(F.count("scalar").alias("rows"), F.hll_sketch_agg("scalar", HLL_REGISTER_BITS).alias("seen"))
         .groupBy("table_name", "field")
-        .agg(F.count("scalar").alias("filled_rows"), estimate.alias("approx_values"))
+        .agg(F.sum("rows").alias("filled_rows"), F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("approx_values"))
     )
 
 

@@ -15,6 +15,9 @@ from ratoon.functions.nulls import all_present
 
 MAX_SALTED_KEYS = 10_000
 
+# More slices of one key than a shuffle has partitions would only copy its partners in vain.
+MAX_SALTS = 100_000
+
 
 def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group's summary, where a null key is a group like any other.
@@ -38,7 +41,7 @@ def salted_join(
     """
     heavy = F.broadcast(
         rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col(key).isNotNull() & (F.col("_salts") > 1))
         .orderBy(F.desc("_salts"), key)
         .limit(MAX_SALTED_KEYS)

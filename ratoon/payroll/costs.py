@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratoon.functions.amounts import MONEY_TOTAL, money_sum, percent
 from ratoon.functions.text import label_of
+from ratoon.operators.sketching import group_in_lanes
 from ratoon.payroll.items import live_items, member_items
 from ratoon.sources.tables import Tables
 
@@ -15,8 +16,8 @@ ROLLUP_LEVELS = {0b000: "afdeling", 0b001: "department", 0b011: "periode"}
 
 PAY_QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
-# A KLL sketch of this size places a quantile within 0.1% of its rank, in under 100 kB.
-KLL_SIZE = 4096
+# A KLL sketch of this size places a quantile within 0.3% of its rank, in about 25 kB.
+KLL_SIZE = 1024
 
 
 def cost_rollup(tables: Tables) -> DataFrame:
@@ -68,14 +69,12 @@ def pay_quantiles(tables: Tables) -> DataFrame:
 
     The sketch holds whole cents, so each estimate is an amount that was really paid.
     """
+    paid = live_items(tables).where(F.col("thp").isNotNull()).withColumn("cents", (F.col("thp") * 100).cast("bigint"))
     sketches = (
-        live_items(tables)
-        .where(F.col("thp").isNotNull())
+        group_in_lanes(paid, "periode", "grade")
+        .agg(F.count("*").alias("items"), F.kll_sketch_agg_bigint("cents", KLL_SIZE).alias("sketch"))
         .groupBy("periode", "grade")
-        .agg(
-            F.count("*").alias("items"),
-            F.kll_sketch_agg_bigint((F.col("thp") * 100).cast("bigint"), KLL_SIZE).alias("sketch"),
-        )
+        .agg(F.sum("items").alias("items"), F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
     )
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(PAY_QUANTILES.values())))
     estimates = (

@@ -8,7 +8,7 @@ from ratoon.farm import queries, reports
 from ratoon.farm.quality import validate_entries
 from ratoon.farm.refresh import RealizedArea
 from ratoon.sources.tables import ParquetFolder
-from tests.support import bag, duck, records, rows_of, sample_folder, write_tables
+from tests.support import bag, duck, records, rows_of, sample_folder, settings, write_tables
 
 HEADER = {"type_work_order_id": 41, "production_unit_id": 42, "period_id": 44, "culture_id": 45, "team_id": 46}
 ORDERS = records(
@@ -212,3 +212,10 @@ def test_heavy_keys_miss_nothing_heavy_and_show_nothing_light(spark, folder):
     found = {row[:2]: row.approx_rows / total for row in queries.approx_heavy_keys(spark, folder).collect()}
     assert {key for key, share in shares.items() if share >= 0.01} <= found.keys()
     assert found and all(shares[key] >= 0.005 and abs(share - shares[key]) <= 0.005 for key, share in found.items())
+
+
+@pytest.mark.parametrize("rows", [0, 3])
+def test_heavy_keys_of_an_empty_view_and_of_columns_without_values(spark, tmp_path, rows):
+    folder = write_tables(tmp_path, work_order_view=[{"id": 7}] * rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert queries.approx_heavy_keys(spark, folder).collect() == ([("id", 7, 3)] if rows else [])
