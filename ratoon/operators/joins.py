@@ -31,7 +31,7 @@ def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, key: str, *, spread_by: str, rows_per_salt: int = 50_000
+    rows: DataFrame, partners: DataFrame, key: str, *, spread_by: str, rows_per_salt: int = 10_000
 ) -> DataFrame:
     """Inner join for a fan-out, whose output per key can be huge even when its input is not.
 
@@ -49,7 +49,8 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(heavy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = partners.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+    # A broadcast would undo the slicing. With a shuffle, adaptive execution also splits a key with many partners.
+    return dealt.drop("_salts").hint("merge").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, *, day: str, valid_from: str) -> DataFrame:

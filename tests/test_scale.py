@@ -95,12 +95,18 @@ def test_the_monitoring_report_splits_a_hot_order_entry_and_cell(spark, untidy,
 
 def test_salting_spreads_the_output_of_a_hot_key(spark, hot_rows):
     partners = spark.range(60_000).select(F.col("id").alias("key"))
-    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(hot_rows, partners, "key", spread_by="id", rows_per_salt=500)
         sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(sizes) == 60_000 and max(sizes) < 6000
 
 
+def test_a_salted_join_is_also_split_for_a_key_with_many_partners(spark, hot_rows):
+    rows = spark.range(100).withColumns({"key": F.col("id")}).withColumnRenamed("id", "row")
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in executed_plan(salted_join(rows, hot_rows, "key", spread_by="row"))
+
+
 def test_only_measured_small_files_are_broadcast(spark, untidy):
     lookups = ParquetFolder(spark, untidy)["lookups"]
     assert broadcast_if_small(lookups) is not lookups
