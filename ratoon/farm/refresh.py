@@ -10,7 +10,7 @@ from ratoon.farm.areas import ORDER_CELL
 from ratoon.farm.dimensions import ENTRY_CLOSED, entries
 from ratoon.functions.amounts import area_sum
 from ratoon.lake.keyed import KeyedTable
-from ratoon.operators.joins import join_groups
+from ratoon.operators.joins import join_groups, within_range_of
 from ratoon.sources.tables import Tables
 
 SCHEMA = (
@@ -36,7 +36,9 @@ class RealizedArea:
         A range that partly overlaps an earlier one raises, because its entries would count twice.
         """
         for first, last in self.loaded_ranges():
-            if (first, last) != (first_day, last_day) and first <= last_day and first_day <= last:
+            if (first, last) == (first_day, last_day):
+                return False
+            if first <= last_day and first_day <= last:
                 raise ValueError(f"{first_day} to {last_day} overlaps the load of {first} to {last}")
         start, end = (F.lit(str(moment)).cast("timestamp_ntz") for moment in (first_day, f"{last_day} {time.max}"))
         closed = entries(tables).where(
@@ -44,8 +46,9 @@ class RealizedArea:
             & F.col("closing_date").between(start, end)
             & F.col("work_order_id").isNotNull()
         )
+        lines = within_range_of(areas.lines(tables), closed, "entry_id").where(F.col("cell_id").isNotNull())
         changes = (
-            join_groups(areas.lines(tables).where(F.col("cell_id").isNotNull()), closed, ["entry_id"])
+            join_groups(lines, closed, ["entry_id"])
             .groupBy(*ORDER_CELL)
             .agg(
                 area_sum("total_area").alias("realized_area"),

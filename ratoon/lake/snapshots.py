@@ -42,7 +42,7 @@ class Lake:
     def stored_tables(self) -> list["SnapshotTable"]:
         """The tables that have snapshots in storage, whether or not the catalog knows them."""
         root = StoragePath(self.spark, self.root)
-        folders = (folder for folder in root.glob("[^_.]*/[^_.]*/[^_.]*") if root.glob(f"{folder}/{EXTRACT_DATE}=*"))
+        folders = (folder for folder in root.glob("[^_.]*/[^_.]*/[^_.]*") if root.count(f"{folder}/{EXTRACT_DATE}=*"))
         return [self.table(*folder.split("/")) for folder in folders]
 
     def create_database(self) -> None:

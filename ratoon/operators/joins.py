@@ -74,3 +74,13 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, *, day: str, vali
         .select(key, day, "_newest.*")
     )
     return rows.join(answers, [key, day], "left")
+
+
+def within_range_of(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """The rows of ``history`` whose ``key`` lies between the least and greatest of ``recent``.
+
+    This drops no row that a join on the key would match. As ids grow with time, the bounds let the scan skip most
+    of the history, so an incremental load costs in proportion to its own size.
+    """
+    least, greatest = recent.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(F.lit(least), F.lit(greatest)))

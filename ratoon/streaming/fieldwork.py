@@ -10,6 +10,7 @@ from ratoon.functions.amounts import area_sum
 from ratoon.functions.dates import day_of, seconds_between
 from ratoon.functions.nulls import all_present
 from ratoon.lake.keyed import KeyedTable
+from ratoon.operators.joins import within_range_of
 from ratoon.operators.ranking import latest_per_key
 from ratoon.sources.tables import Tables
 from ratoon.streaming.job import StreamJob
@@ -38,7 +39,7 @@ class CellCompletion(StreamJob):
 
         def upsert(load: str, lines: DataFrame) -> None:
             worked = (
-                lines.join(order_of_entry, "entry_id")
+                lines.join(within_range_of(order_of_entry, lines, "entry_id"), "entry_id")
                 .groupBy(*ORDER_CELL)
                 .agg(F.count("*").alias("lines"), area_sum("total_area").alias("realized_area"))
             )

@@ -12,7 +12,7 @@ from ratoon.farm import reports
 from ratoon.feeds import weighbridge
 from ratoon.lake import queries as lake_queries
 from ratoon.lake.export import query_lake
-from ratoon.operators.joins import join_groups, salted_join
+from ratoon.operators.joins import join_groups, salted_join, within_range_of
 from ratoon.operators.sizing import broadcast_if_small
 from ratoon.payroll import queries as payroll
 from ratoon.sources.tables import ParquetFolder
@@ -54,6 +54,12 @@ def test_the_period_reaches_every_scan_and_unused_columns_are_not_read(spark, un
     assert len(scans) == 3 and not any("db_name" in scan for scan in scans)
 
 
+def test_the_id_range_of_a_load_reaches_the_scan(spark, untidy):
+    lines = ParquetFolder(spark, untidy)["cell_entries"]
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(within_range_of(lines, spark.range(5, 9), "id"))
+    assert within_range_of(lines, spark.range(0), "id").isEmpty()
+
+
 def test_a_lake_query_skips_other_dates(spark, lake):
     lake.table("fieldwork", "farm", "things").land(spark.range(1), date(2024, 1, 1))
     sql = "SELECT id FROM farm_things WHERE extract_date = '2024-01-02'"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratoon.lake.envelope import wrap
 from ratoon.lake.export import as_json_array, export_records, query_lake
+from ratoon.lake.records import with_fields
 from ratoon.lake.retention import apply_retention, dates_to_keep
 from ratoon.lake.snapshots import SnapshotTable
 from tests.support import bag, rows_of
@@ -51,6 +52,14 @@ def test_envelope_keeps_order_nulls_and_digits(spark):
     )
 
 
+def test_the_strict_reader_gets_back_what_was_wrapped(spark):
+    rows = spark.createDataFrame(
+        [(-(2**63), "", Decimal("-0.0001"), 1e-9, True, DAY_1, datetime(2023, 3, 12, 2, 30)), (None,) * 7],
+        "id long, name string, area decimal(18,4), ratio double, sown boolean, day date, at timestamp_ntz",
+    )
+    assert rows_of(with_fields(wrap(rows), rows.schema), *rows.columns) == rows_of(rows)
+
+
 def test_a_rerun_replaces_only_its_own_date_even_with_no_rows(spark, lake, table):
     assert table.land(spark.range(3), DAY_1) == 3
     untouched = files_of(lake, DAY_1)

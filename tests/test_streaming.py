@@ -66,6 +66,20 @@ def test_entries_land_once_across_restarts(spark, untidy, tmp_path):
     assert EntryLanding(spark, str(tmp_path)).undated().count() == undated > 0
 
 
+def test_status_events_bridge_gaps_and_ignore_dates_that_come_again(spark, tmp_path):
+    deliveries = [[(1, 7, 1), (1, 8, 1), (3, 8, 2)], [(1, 8, 5), (3, 8, 4), (5, 7, "null"), (5, 8, 2), (6, 8, 0)]]
+    for number, delivery in enumerate(deliveries):
+        rows = records(
+            "table_name extract_date json_field",
+            *(("farm_work_order", f"2024-01-0{day}", f'{{"id":{order},"status":{to}}}') for day, order, to in delivery),
+        )
+        write_rows(tmp_path / f"data/lake_snapshots.parquet/{number}.parquet", "lake_snapshots", rows)
+        events = queries.stream_status_changes(spark, str(tmp_path / "data"), str(tmp_path / "job"))
+    assert rows_of(events) == bag(
+        (7, date(2024, 1, 5), date(2024, 1, 1), 1, None), (8, date(2024, 1, 6), date(2024, 1, 3), 2, 0)
+    )
+
+
 def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
     (tmp_path / "data").mkdir()
     job = EntryLanding(spark, str(tmp_path / "job"), every="200 milliseconds")
