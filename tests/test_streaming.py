@@ -76,7 +76,9 @@ def test_status_events_bridge_gaps_and_ignore_dates_that_come_again(spark, tmp_p
         write_rows(tmp_path / f"data/lake_snapshots.parquet/{number}.parquet", "lake_snapshots", rows)
         events = queries.stream_status_changes(spark, str(tmp_path / "data"), str(tmp_path / "job"))
     assert rows_of(events) == bag(
-        (7, date(2024, 1, 5), date(2024, 1, 1), 1, None), (8, date(2024, 1, 6), date(2024, 1, 3), 2, 0)
+        (8, date(2024, 1, 3), date(2024, 1, 1), 1, 2),
+        (7, date(2024, 1, 5), date(2024, 1, 1), 1, None),
+        (8, date(2024, 1, 6), date(2024, 1, 5), 2, 0),
     )
 
 
