@@ -56,6 +56,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+def materialize_bucketed(rows: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Materialize ``rows`` so that grouping or joining them by ``key`` needs no shuffle.
+
+    Each task writes a file for every bucket it has rows of, so this suits keys that are each made by one task.
+    """
+    spark, name = rows.sparkSession, unique_name(purpose)
+    buckets = min(int(spark.conf.get(f"spark.sql.{n}")) for n in ("shuffle.partitions", "sources.bucketing.maxBuckets"))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=new_folder(spark, purpose), compression="zstd")
+    # Only a catalog can describe buckets. The frame keeps that description, and an external table keeps its files.
+    stored = spark.table(name).select("*")
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate aggregate ``measures`` over them in the same pass."""
     observation = Observation()
