@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratoon.operators.joins import join_groups
+from ratoon.operators.sizing import broadcast_if_small
 from ratoon.workspace import materialize, materialize_measured
 
 
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return join_groups(links, least, ["low"], "left").select(
+    return join_groups(links, broadcast_if_small(least), ["low"], "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -41,7 +42,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moves = F.col("low") != F.col("least")
     return (
-        join_groups(links, least, ["high"])
+        join_groups(links, broadcast_if_small(least), ["high"])
         .groupBy(F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("least").alias("low"))
         .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
     )
