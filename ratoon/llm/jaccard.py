@@ -82,7 +82,7 @@ def _classes(docs: DataFrame, search: ChosenPath) -> DataFrame:
     classes = linked.groupBy("leader").agg(first.alias("first"), F.sum("copies").alias("class_size"))
     leads = F.col("first.digest") == F.col("digest")
     return materialize(
-        join_groups(linked, classes, ["leader"]).select(
+        join_groups(linked, broadcast_if_small(classes), ["leader"]).select(
             "digest", F.col("first.first_id").alias("class_id"), "class_size", "n_links", leads.alias("leads")
         ),
         "text_classes",
@@ -92,7 +92,8 @@ def _classes(docs: DataFrame, search: ChosenPath) -> DataFrame:
 def _exact_links(docs: DataFrame, texts: DataFrame, components: DataFrame, search: ChosenPath) -> DataFrame:
     """For each ``node`` in a neighbourhood: the ``leader`` of its class, and its ``links`` to rows of other texts."""
     pivots = components.select("component", "component").distinct()
-    placed = components.union(pivots).toDF("node", "pivot").join(texts.drop("roots", "sketch", "first_id"), "node")
+    neighbours = broadcast_if_small(components.union(pivots).toDF("node", "pivot"))
+    placed = texts.select("node", "digest", "copies", "bytes").join(neighbours, "node")
     sizes = placed.groupBy("pivot").agg((F.sum("bytes") > search.slice_bytes).alias("large"))
     placed, found = materialize_measured(join_groups(placed, sizes, ["pivot"]), "neighbours", large=F.count_if("large"))
     wanted = docs.select(_digest().alias("digest"), text_of().alias("text")).join(broadcast_if_small(placed), "digest")
@@ -120,8 +121,8 @@ def _links_in_slices(members: DataFrame, search: ChosenPath) -> DataFrame:
     tight = (1 + _ratio(search)) / 2
     shared, either = (F.size(combine(own, central)).cast("long") for combine in (F.array_intersect, F.array_union))
     in_core = shared * tight.denominator >= either * tight.numerator
-    cored = join_groups(members, pivots, ["pivot"]).withColumn("in_core", in_core).drop("pivot_text")
-    cored = materialize(cored, "neighbourhood_cores")
+    beside_pivot = join_groups(members, broadcast_if_small(pivots), ["pivot"])
+    cored = materialize(beside_pivot.withColumn("in_core", in_core).drop("pivot_text"), "neighbourhood_cores")
 
     def total(column: str, core: bool) -> Column:
         return F.sum(F.when(F.col("in_core") == core, F.col(column)).otherwise(0))
@@ -134,7 +135,7 @@ def _links_in_slices(members: DataFrame, search: ChosenPath) -> DataFrame:
     # Slices of the core count down from -1, and the others up from 0.
     core, inner, outer = F.col("in_core"), F.col("core_slices"), F.col("outer_slices")
     own_slice = F.when(core, -1 - F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
-    sliced = join_groups(cored, parts, ["pivot"]).withColumn("slice", own_slice)
+    sliced = join_groups(cored, broadcast_if_small(parts), ["pivot"]).withColumn("slice", own_slice)
     partners = F.explode(F.sequence(F.when(core, 0).otherwise(-inner), outer - 1))
     compared = _compare_slices(sliced.where(outer > 0).withColumn("other_slice", partners), search)
     implied = sliced.where(core).select("node", "pivot", F.col("core_copies") - F.col("copies"))
