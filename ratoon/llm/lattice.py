@@ -23,14 +23,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     already partitioned by some of their columns, nothing is shuffled.
     """
     pieces = words.sparkSession.createDataFrame(_piece_table(model))
+    keys = ["word", *words.drop("word").columns]
     length, start, end = F.length("word"), F.col("start"), F.col("end")
     edges = (
         words.where(length.between(1, MAX_WORD_LENGTH))
+        # Grouping sorts the edges, which is quick if they are made in order.
+        .sortWithinPartitions(*keys)
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + max(map(len, model.ids)), length))))
         .join(F.broadcast(pieces), F.substring("word", start + 1, end - start) == F.col("piece"))
     )
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(F.struct("start", "end", "id", "score")).alias("edges"))
+    lattices = edges.groupBy(*keys).agg(F.collect_list(F.struct("start", "end", "id", "score")).alias("edges"))
     return lattices.select(*words.columns, _best_path(F.col("edges"), length, model.is_bpe).alias("ids"))
 
 
@@ -40,7 +43,8 @@ def _best_path(edges: Column, length: Column, is_bpe: bool) -> Column:
     def extended(path: Column, edge: Column) -> Column:
         if is_bpe:
             merges = F.transform(edge.score, lambda priority: priority - edge.start)
-            score = F.sort_array(F.concat(path.score, merges), asc=False)
+            merged = F.sort_array(F.concat(path.score, merges), asc=False)
+            score = F.when(F.size(edge.score) > 0, merged).otherwise(path.score)
         else:
             score = path.score + edge.score
         # Of equal scores, the path whose last piece is longest wins.

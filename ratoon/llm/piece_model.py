@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from ratoon.llm.ragged import Ragged, cut_texts, offsets
+from ratoon.llm.ragged import cut_texts
 
 SPACE = "▁"
 
@@ -30,11 +30,9 @@ class PieceModel:
         # A BPE model's scores are negated merge ranks, and a unigram model's are log probabilities.
         self.is_bpe = all(score.is_integer() for score in self.scores.values())
         self._letter_numbers, self._may_touch = self._neighbour_table()
-
-        surfaces = [self._surface(id_) for id_ in every_id]
-        self._surfaces = Ragged(np.frombuffer(b"".join(surfaces), np.uint8), np.fromiter(map(len, surfaces), np.int64))
-        adds_space = library.normalize("a").startswith(SPACE)
-        self._opens_text = np.array([adds_space and library.id_to_piece(id_).startswith(SPACE) for id_ in every_id])
+        self.surfaces = [self._surface(id_) for id_ in every_id]
+        self.unknown_id = library.unk_id()
+        self.adds_space = library.normalize("a").startswith(SPACE)
 
     def words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """The normalized texts cut into words, and how many each has.
@@ -48,18 +46,6 @@ class PieceModel:
         """The ids of one normalized word, from the SentencePiece library."""
         return self._verbatim.encode(word)
 
-    def decode(self, tokens: Ragged) -> list[str]:
-        """The texts that sequences of ids spell."""
-        valid = (tokens.values >= 0) & (tokens.values < len(self._surfaces.sizes))
-        ids = np.where(valid, tokens.values, self._library.unk_id())
-        visible = Ragged(ids, tokens.sizes).where(self._surfaces.sizes[ids] > 0)
-        spelled = self._surfaces.take(visible.values)
-        bounds = offsets(spelled.sizes)[offsets(visible.sizes)]
-        starts, has_text = bounds[:-1].copy(), visible.sizes > 0
-        starts[has_text] += self._opens_text[visible.values[visible.starts()[has_text]]]
-        data = spelled.values.tobytes()
-        return [data[start:end].decode(errors="replace") for start, end in zip(starts, bounds[1:])]
-
     def merges_of(self, piece: str) -> list[tuple[float, int]] | None:
         """The score and the place of each merge by which BPE builds the piece, or None if it never does."""
         cuts, merges = list(range(len(piece) + 1)), []
@@ -93,8 +79,10 @@ class PieceModel:
             may_touch[numbers[first], numbers[second]] = True
         return numbers, may_touch
 
-    def _surface(self, id_: int) -> bytes:
+    def _surface(self, id_: int) -> str:
+        """What a token spells, with one Latin-1 character for each UTF-8 byte, except that ``SPACE`` stays."""
         piece = self._library.id_to_piece(id_)
         if self._library.is_byte(id_):
-            return bytes([int(piece.strip("<>"), 16)])
-        return (piece.replace(SPACE, " ") if piece in self.ids else self._library.decode([id_])).encode()
+            return chr(int(piece.strip("<>"), 16))
+        text = piece if piece in self.ids else self._library.decode([id_])
+        return SPACE.join(part.encode().decode("latin-1") for part in text.split(SPACE))

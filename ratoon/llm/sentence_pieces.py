@@ -19,14 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from ratoon.llm.columns import text_of
+from ratoon.llm.columns import bind, once, text_of
 from ratoon.llm.lattice import segment_words
-from ratoon.llm.piece_model import PieceModel
-from ratoon.llm.ragged import CHUNK_BYTES, Ragged, broadcast_model, chunks, groups, offsets, pack, slices, unpack, utf8
+from ratoon.llm.piece_model import SPACE, PieceModel
+from ratoon.llm.ragged import CHUNK_BYTES, Ragged, broadcast_model, chunks, groups, offsets, pack, unpack, utf8
 from ratoon.workspace import materialize_bucketed
 
 BLOCK_BYTES = 48 << 20
@@ -34,6 +34,7 @@ BLOCKS_PER_GROUP = 64
 SHARDS_PER_GROUP = 256
 
 _BLOCK_COLUMNS = "block long, slots binary, shard long, words string"
+_BEYOND_LATIN_1 = "\u0100"
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -75,15 +76,17 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     token, and byte tokens that are not UTF-8 as U+FFFD. This undoes ``encode_pieces`` up to the model's
     normalization, except that U+2581, which stands for the space, comes back as one.
     """
-    shared = broadcast_model(encoded.sparkSession, model)
 
-    @F.arrow_udf("string")
-    def spell(lists: pa.Array) -> pa.Array:
-        parts = slices(pc.list_value_length(lists).fill_null(0).to_numpy(), CHUNK_BYTES // 8)
-        texts = (shared.value.decode(Ragged.from_arrow(lists[part])) for part in parts)
-        return pa.concat_arrays([pa.array(some, pa.string()) for some in texts])
+    def spell(surfaces: Column) -> Column:
+        tokens = F.transform("token_ids", lambda id_: F.get(surfaces, id_))
+        return F.array_join(tokens, "", null_replacement=model.surfaces[model.unknown_id])
 
-    return encoded.withColumn("text", spell("token_ids"))
+    def without_added_space(text: Column) -> Column:
+        return F.when(text.startswith(SPACE) & model.adds_space, F.substr(text, F.lit(2))).otherwise(text)
+
+    spelled = bind(F.split(F.lit(_BEYOND_LATIN_1.join(model.surfaces)), _BEYOND_LATIN_1), spell)
+    as_bytes = F.encode(F.replace(bind(spelled, without_added_space), F.lit(SPACE), F.lit(" ")), "ISO-8859-1")
+    return encoded.withColumn("text", once(text_of(F.make_valid_utf8(as_bytes.cast("string")))))
 
 
 def _to_blocks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
