@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratoon.llm.columns import text_of
 
 # A task works on about this much text at a time, so its arrays stay small however large Spark's batches are.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 class Ragged(NamedTuple):
@@ -171,6 +171,19 @@ def cut_texts(texts: list[bytes], find_cuts: Callable[[np.ndarray], np.ndarray])
     return parts, np.diff(np.searchsorted(cuts, bounds))
 
 
+def code_words(
+    texts: pa.Array, split: Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
+) -> tuple[pa.Array, Ragged]:
+    """The distinct words that ``split`` makes of the texts, and each text as the positions of its words among them."""
+    coded, sizes = [], []
+    for chunk in chunks(texts, CHUNK_BYTES // 2):
+        words, words_per_text = split(utf8(texts[chunk]))
+        coded.append(words.dictionary_encode())
+        sizes.append(words_per_text)
+    together = pa.concat_arrays(coded)
+    return together.dictionary, Ragged(together.indices.to_numpy(), np.concatenate(sizes))
+
+
 def map_texts(text: Column | str, compute: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
     """The column that ``compute`` gives for chunks of UTF-8 texts, with null read as empty."""
 
@@ -181,6 +194,12 @@ def map_texts(text: Column | str, compute: Callable[[list[bytes]], pa.Array], re
     return per_text(text_of(text))
 
 
+def use_one_allocator() -> None:
+    """Have Arrow allocate as NumPy does in this worker. With a pool each, a worker holds on to the peaks of both."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object together with its class, so that executors need no installed copy of the package."""
 

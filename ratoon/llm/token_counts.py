@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratoon.llm.columns import text_of
-from ratoon.llm.ragged import Ragged, broadcast_model, chunks, cut_texts, offsets, utf8
+from ratoon.llm.ragged import Ragged, broadcast_model, chunks, code_words, cut_texts, offsets, utf8
 
 # A word is split and merged once for this much text.
 VOCABULARY_BYTES = 16 << 20
@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            counts = [shared.value.count(utf8(texts[chunk])) for chunk in chunks(texts, VOCABULARY_BYTES)]
+            counts = [shared.value.count(texts[chunk]) for chunk in chunks(texts, VOCABULARY_BYTES)]
             yield pa.array(np.concatenate(counts))
 
     return docs.withColumn("n_tokens", token_count(text_of()))
@@ -106,14 +106,17 @@ class TokenCounter:
         added = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
         self._added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
 
-    def count(self, texts: list[bytes]) -> np.ndarray:
-        between_added = [self._added.split(text) for text in texts]
-        words, words_per_passage = cut_texts(list(chain.from_iterable(between_added)), _spaces_before_words)
-        encoded = words.dictionary_encode()
-        per_word = [self._count_words(encoded.dictionary[chunk]) for chunk in chunks(encoded.dictionary, MERGE_BYTES)]
-        per_passage = Ragged(np.concatenate(per_word)[encoded.indices.to_numpy()], words_per_passage).sums()
-        passages = np.fromiter(map(len, between_added), np.int64)
-        return Ragged(per_passage, passages).sums() + passages - 1
+    def count(self, texts: pa.Array) -> np.ndarray:
+        words, uses = code_words(texts, self._words)
+        per_word = np.concatenate([self._count_words(words[chunk]) for chunk in chunks(words, MERGE_BYTES)])
+        added = [len(self._added.findall(text)) for chunk in chunks(texts) for text in utf8(texts[chunk])]
+        return Ragged(per_word[uses.values], uses.sizes).sums() + np.array(added, np.int64)
+
+    def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The words between the special strings, each with the space before it, and how many each text has."""
+        passages = [self._added.split(text) for text in texts]
+        words, per_passage = cut_texts(list(chain.from_iterable(passages)), _spaces_before_words)
+        return words, Ragged(per_passage, np.fromiter(map(len, passages), np.int64)).sums()
 
     def _count_words(self, words: pa.Array) -> np.ndarray:
         pre_tokens = [self._pre_tokens(word) for word in words.to_numpy(zero_copy_only=False)]
