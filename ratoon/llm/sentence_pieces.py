@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from ratoon.llm import ragged
 from ratoon.llm.columns import bind, once, text_of
 from ratoon.llm.lattice import segment_words
 from ratoon.llm.piece_model import SPACE, PieceModel
-from ratoon.llm.ragged import CHUNK_BYTES, Ragged, broadcast_model, chunks, groups, offsets, pack, unpack, utf8
+from ratoon.llm.ragged import Ragged, broadcast_model, chunks, code_words, groups, offsets, pack, unpack, utf8
 from ratoon.workspace import materialize_bucketed
 
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 16 << 20
 BLOCKS_PER_GROUP = 64
 SHARDS_PER_GROUP = 256
 
@@ -55,7 +56,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     vocabularies = blocks.where(F.col("shard").isNotNull()).select("shard", F.col("block").alias("asker"), "words")
     # A count is given because the words are small, and coalescing by their size would pile their edges into few tasks.
     asked = vocabularies.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
-    words = asked.select(F.col("shard").alias("home"), F.explode(F.split("words", " ")).alias("word")).distinct()
+    # Both uses of the vocabularies read all their columns, and so share one shuffle.
+    listed = F.when(F.col("asker") >= 0, F.split("words", " "))
+    words = asked.select(F.col("shard").alias("home"), F.explode(listed).alias("word")).distinct()
     answers = (
         asked.groupBy("shard")
         .cogroup(segment_words(words, model).groupBy("home"))
@@ -91,6 +94,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def _to_blocks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block, a row of slots for every document and a row of words for every shard."""
+    ragged.use_one_allocator()
     partition = TaskContext.get().partitionId()
     blocks = (batch[block] for batch in batches for block in chunks(batch["text"], BLOCK_BYTES))
     for number, rows in enumerate(blocks):
@@ -106,23 +110,19 @@ def _to_blocks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch({"block": np.full(count, block), **columns})
 
 
-def _vocabulary_and_slots(model: PieceModel, texts: pa.Array) -> tuple[dict[int, bytes], list[bytes]]:
+def _vocabulary_and_slots(model: PieceModel, texts: pa.Array) -> tuple[dict[int, bytes], pa.Array]:
     """The distinct words by shard, joined by spaces, and for each text where its words stand in all those lists."""
-    coded, sizes = [], []
-    for chunk in chunks(texts, CHUNK_BYTES // 2):
-        words, words_per_text = model.words(utf8(texts[chunk]))
-        coded.append(words.dictionary_encode())
-        sizes.append(words_per_text)
-    block = pa.concat_arrays(coded)
-    homes = np.fromiter(map(xxhash.xxh32_intdigest, utf8(block.dictionary)), np.int64) % SHARDS_PER_GROUP
-    slot_of_word = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)
-    slots = np.split(slot_of_word[block.indices.to_numpy()], offsets(np.concatenate(sizes))[1:-1])
-    shards = {shard: b" ".join(utf8(block.dictionary.take(own))) for shard, own in groups(homes).items()}
-    return shards, [own.tobytes() for own in slots]
+    words, uses = code_words(texts, model.words)
+    homes = np.fromiter(map(xxhash.xxh32_intdigest, utf8(words)), np.int64) % SHARDS_PER_GROUP
+    shards = {shard: b" ".join(utf8(words.take(own))) for shard, own in groups(homes).items()}
+    slots = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)[uses.values]
+    bounds = (offsets(uses.sizes) * slots.itemsize).astype(np.int32)
+    return shards, pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(slots)])
 
 
 def _answer(model: PieceModel, asked: pa.Table, segmented: pa.Table) -> pa.Table:
     """For each block's words in one shard, their ids end to end, with the last id of each word inverted."""
+    ragged.use_one_allocator()
     segmented = segmented.filter(pc.is_valid(segmented["ids"]))
     words = pc.split_pattern(asked["words"].combine_chunks(), " ")
     distinct = pc.unique(words.values)
@@ -139,12 +139,12 @@ def _answer(model: PieceModel, asked: pa.Table, segmented: pa.Table) -> pa.Table
 
 
 def _fill_slots(documents: pa.Table, answers: pa.Table) -> pa.Table:
+    ragged.use_one_allocator()
     marked = unpack(answers.sort_by("shard")["ids"].to_pylist(), np.int32)
     ids = np.where(marked < 0, ~marked, marked)
     vocabulary = Ragged(ids, np.diff(np.flatnonzero(marked < 0), prepend=-1)).to_arrow()
-    slots, token_ids = documents["slots"].combine_chunks(), []
-    for chunk in chunks(slots):
-        own = slots[chunk].to_pylist()
+    token_ids = []
+    for own in (slots[step].to_pylist() for slots in documents["slots"].chunks for step in chunks(slots)):
         words = vocabulary.take(np.frombuffer(b"".join(own), np.int32))
         word_bounds = offsets(np.fromiter(map(len, own), np.int64) // 4)
         token_ids.append(pa.ListArray.from_arrays(words.offsets.take(word_bounds), words.values))
