@@ -1,20 +1,22 @@
 """Regularized linear models over mixed attributes: text columns are categories and all others are numbers.
 
-A null number, or a category that training never saw, simply adds nothing. The models are solved from aggregated
-normal equations, which takes a handful of passes over the cases where a gradient method would take dozens.
+Every category, however rare, enters as the smoothed mean of its own labels. A null number, or a category that training
+never saw, simply adds nothing. The models are solved from aggregated normal equations, with one term per attribute.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratoon.workspace import materialize_measured
+from ratoon.operators.joins import join_groups
+from ratoon.operators.sizing import broadcast_if_small
+from ratoon.workspace import materialize, materialize_measured
 
-# Only the most frequent categories get a weight, which bounds the equations however dirty the links are.
-MAX_CATEGORIES = 1000
+# A case with a label sees only the means of the other folds, so that its own label cannot leak into its attributes.
+FOLDS = 10
 
 # The weight of the belief that an attribute has no effect, in rows. It holds back rarely seen categories.
 PRIOR_ROWS = 5.0
@@ -38,19 +40,45 @@ def predict_chance(cases: DataFrame, attributes: Sequence[str], label: Column, n
 def _fit_and_score(cases: DataFrame, attributes: Sequence[str], label: Column, family: str) -> DataFrame:
     categories = [name for name, data_type in cases.dtypes if name in attributes and data_type == "string"]
     numbers = [name for name in attributes if name not in categories]
-    tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))
+    fold = F.when(label.isNull(), FOLDS).otherwise(F.pmod(F.hash(*cases.columns), F.lit(FOLDS)))
     stored, labels = materialize_measured(
-        cases.fillna(0, numbers).withColumns({"label": label, "tokens": tokens}),
+        cases.fillna(0, numbers).withColumns({"label": label, "fold": fold}),
         "cases",
+        mean=F.avg("label"),
         count=F.count("label"),
         least=F.min("label"),
         greatest=F.max("label"),
     )
     if labels["least"] == labels["greatest"]:
         return stored.withColumn("prediction", F.lit(labels["least"] or 0.0))
-    is_known = F.col("label").isNotNull()
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="seen", vocabSize=MAX_CATEGORIES)
-    assembler = VectorAssembler(inputCols=["seen", *numbers], outputCol="features")
-    encoded = assembler.transform(vectorizer.fit(stored.where(is_known)).transform(stored))
+    encoded = _with_effects(stored, categories, labels["mean"])
+    terms = [*(f"{name}_effect" for name in categories), *numbers]
+    assembled = VectorAssembler(inputCols=terms, outputCol="features").transform(encoded)
     regression = GeneralizedLinearRegression(family=family, regParam=PRIOR_ROWS / labels["count"], tol=1e-3)
-    return regression.fit(encoded.where(is_known)).transform(encoded)
+    return regression.fit(assembled.where(F.col("label").isNotNull())).transform(assembled)
+
+
+def _with_effects(cases: DataFrame, categories: Sequence[str], mean: float) -> DataFrame:
+    """Add ``name_effect`` for each category column: how far the labels of the case's value lie from ``mean``."""
+    if not categories:
+        return cases
+
+    def effect_outside(fold: int) -> Column:
+        surplus = F.when(F.col("fold") != fold, F.col("label") - mean)
+        return F.sum(surplus) / (F.count(surplus) + PRIOR_ROWS)
+
+    effects = materialize(
+        cases.where(F.col("label").isNotNull())
+        .unpivot(["label", "fold"], list(categories), "attribute", "value")
+        .groupBy("attribute", "value")
+        .agg(F.array(*map(effect_outside, range(FOLDS + 1))).alias("by_fold")),
+        "category_effects",
+    )
+    for name in categories:
+        own = effects.where(F.col("attribute") == name).select(F.col("value").alias(name), "by_fold")
+        cases = (
+            join_groups(cases, broadcast_if_small(own), [name], "left")
+            .withColumn(f"{name}_effect", F.coalesce(F.get("by_fold", "fold"), F.lit(0.0)))
+            .drop("by_fold")
+        )
+    return materialize(cases, "encoded_cases")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratoon.models import anomalies, exits, forecast, orders, queries
+from ratoon.models.linear import predict_amount
 from ratoon.sources.tables import ParquetFolder
 from tests.support import TABLES, duck, records, sample_folder, write_tables
 
@@ -167,3 +168,12 @@ def test_a_model_without_training_data_still_scores(spark, untidy):
 )
 def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
+
+
+def test_the_rarest_of_thousands_of_teams_still_moves_its_prediction(spark):
+    """Odd teams take ten times as long. The last two have half as many cases as the others."""
+    cases = spark.range(6002 * 6 + 6000 * 5).selectExpr("id", "string(if(id < 36012, id % 6002, id % 6000)) AS team")
+    days = F.when(F.col("id") >= 6002, 2.0 + 18 * (F.col("team").cast("int") % 2))
+    scored = predict_amount(cases, ["team"], days, "days").where("id IN (6000, 6001)")
+    quick, slow = (row.days for row in sorted(scored.collect()))
+    assert slow > 2 * quick
