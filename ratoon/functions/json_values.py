@@ -17,14 +17,37 @@ from ratoon.functions.text import read_date, read_timestamp
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Any text falls into these: strings, with the colon that makes one a key; bare words and numbers; and the rest.
+_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[-+.\w]++|[^-+.\w"]++"""
+_NUMBER = r"^(-?)(0|[1-9]\d*)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z"
+
+# VARIANT rounds a number to a double if it has an exponent or more digits than a decimal.
+_DECIMAL_DIGITS = 38
+_READ_AS_DOUBLE = rf"\d(?:[eE][-+\d]|[\d.]{{{_DECIMAL_DIGITS}}})"
+
+_END_MARK = "_end_of_text"
+
 
 def parse_whole(text: Column, data_type: T.DataType) -> Column:
     """``text`` as an object or array of ``data_type``; null unless all of it is one such JSON value.
 
-    The text is parsed as the first of two array elements, which forces the parser to read to its end.
+    The text is parsed as the first of two array elements, which forces the parser to read to its end. The second holds
+    the text's own hash, so a text cannot pass by closing the array itself.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(data_type), STANDARD_JSON)
-    return _using(pair, lambda both: F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0)))
+    is_array = isinstance(data_type, T.ArrayType)
+    opening, closing = (",[", "]]") if is_array else (f',{{"{_END_MARK}":', "}]")
+    if isinstance(data_type, T.StructType):
+        data_type = T.StructType([*data_type, T.StructField(_END_MARK, T.LongType())])
+
+    def parsed(text: Column) -> Column:
+        def first_if_whole(both: Column) -> Column:
+            mark = F.get(F.get(both, 1), 0) if is_array else F.get(both, 1)[_END_MARK]
+            return F.when((F.size(both) == 2) & (mark.try_cast("long") == F.xxhash64(text)), F.get(both, 0))
+
+        pair = F.concat(F.lit("["), text, F.lit(opening), F.xxhash64(text).cast("string"), F.lit(closing))
+        return _using(F.from_json(pair, T.ArrayType(data_type), STANDARD_JSON), first_if_whole)
+
+    return _using(text, parsed)
 
 
 def parse_fields(text: Column, names: Sequence[str]) -> Column:
@@ -34,27 +57,50 @@ def parse_fields(text: Column, names: Sequence[str]) -> Column:
     # Spark steps over a field with a syntax error as if it were absent, so a row with a gap gets a second look.
     def confirmed(fields: Column) -> Column:
         is_complete = reduce(operator.and_, (fields[name].isNotNull() for name in names))
-        return F.when(is_complete | is_object, fields)
+        return F.when(is_complete | is_object, fields.dropFields(_END_MARK))
 
-    return _using(parse_whole(text, T.StructType([T.StructField(name, T.VariantType()) for name in names])), confirmed)
+    def picked(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.struct(*(members[name].alias(name) for name in names)))
+
+    wanted = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    flat = _using(parse_whole(_with_plain_whole_numbers(text), wanted), confirmed)
+    may_nest = F.locate("{", text, 2) > 0
+    return F.when(may_nest, _using(F.map_from_entries(parse_members(text)), picked)).otherwise(flat)
 
 
 def parse_members(text: Column) -> Column:
-    """An array of an object's ``(key, value)``, where a repeated key has its last value; null for other text."""
+    """An array of an object's ``(key, value)``, where a repeated key has its last value; null for other text.
+
+    Of an object or array within a value, only the type can be relied on.
+    """
+
+    def entries_of(spelled: Column) -> Column:
+        return F.map_entries(parse_whole(spelled, T.MapType(T.StringType(), T.VariantType())))
+
+    def read(exact: Column) -> Column:
+        def unnumbered(entry: Column) -> Column:
+            return entry.withField("key", F.regexp_replace(entry.key, r"^\d+ ", ""))
+
+        return F.coalesce(entries_of(exact), F.transform(entries_of(_with_numbered_keys(exact)), unnumbered))
 
-    def last_of_each_key(members: Column) -> Column:
-        keys, entries = F.map_keys(members), F.map_entries(members)
+    def last_of_each_key(entries: Column) -> Column:
+        keys = entries.key
         last = F.filter(F.reverse(entries), lambda entry, at: F.array_position(F.reverse(keys), entry.key) == at + 1)
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
-    return _using(parse_whole(text, T.MapType(T.StringType(), T.VariantType())), last_of_each_key)
+    return _using(_using(_with_plain_whole_numbers(text), read), last_of_each_key)
 
 
 def parse_elements(text: Column) -> Column:
     """An array of the JSON text of each element; null unless ``text`` is a JSON array."""
     typed = F.transform(parse_whole(text, T.ArrayType(T.VariantType())), lambda element: F.to_json(element))
-    # VARIANT refuses an object with a repeated key, which is valid JSON all the same.
-    return F.coalesce(typed, parse_whole(text, T.ArrayType(T.StringType())))
+
+    # Read as text, an element keeps a repeated key, but a string loses its quotes.
+    def as_written(value: Column, written: Column) -> Column:
+        return F.when(json_type(value).isin("object", "array"), written).otherwise(F.to_json(value))
+
+    values = parse_whole(_with_numbered_keys(text), T.ArrayType(T.VariantType()))
+    return F.coalesce(typed, F.zip_with(values, parse_whole(text, T.ArrayType(T.StringType())), as_written))
 
 
 def evaluated_once(value: Column) -> Column:
@@ -81,12 +127,7 @@ def as_number(value: Column, data_type: T.DataType | str = "double") -> Column:
 def as_whole_number(value: Column, data_type: T.DataType | str = "bigint") -> Column:
     """7, 7.0 and 7e0 are all 7; a fraction, a quoted number and one that does not fit are null."""
     stored_as = F.schema_of_variant(value)
-    is_whole = (
-        (stored_as == "BIGINT")
-        | stored_as.endswith(",0)")
-        | ((stored_as == "DOUBLE") & (value.try_cast("double") % 1 == 0))
-    )
-    return F.when(is_whole, value.try_cast(data_type))
+    return F.when((stored_as == "BIGINT") | stored_as.endswith(",0)"), value.try_cast(data_type))
 
 
 def as_type(value: Column, data_type: T.DataType) -> Column:
@@ -109,13 +150,43 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
 
 def scalar_identity(value: Column) -> Column:
     """Text that is equal for equal strings, numbers or booleans, however they were spelled."""
-    # Only a number with an exponent is kept as DOUBLE. As a decimal it prints like its plain spelling.
+    # A fraction with an exponent is kept as DOUBLE. As a decimal it prints like its plain spelling.
     double = value.try_cast("double")
     plain = double.try_cast("decimal(38,18)")
     respelled = F.when(F.schema_of_variant(value) != "DOUBLE", value).when(plain == double, plain.cast("variant"))
     return F.to_json(respelled.otherwise(value))
 
 
+def _with_plain_whole_numbers(text: Column) -> Column:
+    """The same JSON with each whole number that would be read as a double spelled out in its exact digits."""
+
+    def spelled_out(token: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, group) for group in range(1, 5))
+        digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+        power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+        zeros = power + F.length(whole) - F.length(digits)
+        plain = F.concat(sign, F.ltrim(digits, F.lit("0")), F.repeat(F.lit("0"), zeros.cast("int")))
+        unchanged = F.when(~token.rlike(_NUMBER) | ~token.rlike(_READ_AS_DOUBLE), token)
+        return unchanged.when(digits == "", "0").when(zeros.between(0, _DECIMAL_DIGITS), plain).otherwise(token)
+
+    return F.when(text.rlike(_READ_AS_DOUBLE), _respelled(text, spelled_out)).otherwise(text)
+
+
+def _with_numbered_keys(text: Column) -> Column:
+    """The same JSON with a number before every key. VARIANT refuses a repeated key, which is valid all the same."""
+
+    def numbered(token: Column, at: Column) -> Column:
+        is_key = token.startswith('"') & token.endswith(":")
+        unique = F.concat(F.lit('"'), at.cast("string"), F.lit(" "), F.substr(token, F.lit(2)))
+        return F.when(is_key, unique).otherwise(token)
+
+    return _respelled(text, numbered)
+
+
+def _respelled(text: Column, respell: Callable[..., Column]) -> Column:
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respell), "")
+
+
 def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``expression`` mentions it."""
     return F.transform(F.array(value), expression)[0]

@@ -13,8 +13,6 @@ TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A key repeated inside a nested JSON value keeps its last value, as it does at the top level.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -86,6 +86,7 @@ def test_json_must_be_one_whole_standard_object(spark):
     damaged = ["", "null", "7", "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}']
     damaged += ['{"a":1}]', '{"a":1},null', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1,"b":tru}', None]
     damaged += ['{"a":"cut\t}', '{"a":"\\q"}']
+    damaged += ['{"a":1},null] junk', '{"a":1},{"_end_of_text":0}]']
     cases = dict.fromkeys(damaged, False) | dict.fromkeys(["{}", ' {"a":1}\n', '{"a":{"b":1,"b":2}}'], True)
     assert evaluate(spark, "string", cases, lambda value: json_values.parse_fields(value, ["a"]).isNotNull()) == cases
 
@@ -112,6 +113,8 @@ def test_json_validity_agrees_with_the_standard_library(spark):
 
 def test_whole_numbers_go_by_value_not_by_spelling(spark):
     spellings = {"7": 7, "7.0": 7, "700.00": 700, "7e2": 700, "-0.0": 0, "9007199254740993.0": 2**53 + 1}
+    spellings |= {"9007199254740993e0": 2**53 + 1, "-1200E-2": -12, "0.05e2": 5, "0e9999999999": 0, "7." + "0" * 50: 7}
+    spellings |= dict.fromkeys(["1e-400", "1e400", "1.00000000000000000001e0", "7." + "0" * 50 + "1", "07e0"])
     spellings |= dict.fromkeys(["7.5", '"7"', "true", "null", "[7]", '{"a":7.0}', str(2**63), "1e30"])
     cases = {f'{{"a":{spelling}}}': value for spelling, value in spellings.items()}
     cases |= {'{"A":7}': None, '{"a":1,"a":2}': 2}
