@@ -1,13 +1,17 @@
 """Planned and worked area at the grains that the reports combine."""
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratoon.farm.dimensions import entries, orders
 from ratoon.functions.amounts import area_sum, or_zero, percent
 from ratoon.functions.nulls import all_present
+from ratoon.operators.sizing import broadcast_if_small
 from ratoon.sources.lookups import lookup
 from ratoon.sources.tables import Tables
+from ratoon.workspace import materialize
 
 ORDER_CELL = ["work_order_id", "cell_id"]
 ENTRY_CELL = ["entry_id", "cell_id"]
@@ -23,6 +27,20 @@ def plan_side(tables: Tables) -> DataFrame:
     )
 
 
+def with_distinct_plan(tables: Tables) -> Tables:
+    """The tables with the view cut down to its distinct plan rows and stored, for jobs that use the plan repeatedly."""
+    plan = tables["work_order_view"].select("id", "id_cell_os", "area_cell_os", "id_operacao_os").distinct()
+    return ChainMap({"work_order_view": materialize(plan, "plan_rows")}, tables)
+
+
+def of_orders(tables: Tables, chosen: DataFrame) -> Tables:
+    """The tables with the orders, their view rows and their entries narrowed to the ``work_order_id`` of ``chosen``."""
+    ids = broadcast_if_small(chosen.select(F.col("work_order_id").alias("chosen_id")))
+    links = {"work_orders": "id", "work_order_view": "id", "work_order_entries": "work_order_id"}
+    narrowed = {name: tables[name].join(ids, F.col(link) == F.col("chosen_id"), "semi") for name, link in links.items()}
+    return ChainMap(narrowed, tables)
+
+
 def execution_side(tables: Tables) -> DataFrame:
     """The execution columns of the flat view, repeats included."""
     return tables["work_order_view"].select(

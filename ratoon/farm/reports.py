@@ -11,6 +11,7 @@ from ratoon.functions.text import Choice, code_and_name, is_chosen
 from ratoon.operators.joins import salted_join
 from ratoon.sources.lookups import lookup
 from ratoon.sources.tables import Tables
+from ratoon.workspace import materialize
 
 # The columns of each report, in order.
 COMPLETION_COLUMNS = """
@@ -57,6 +58,9 @@ def work_order_completion(
         & is_chosen(F.col("wo_type"), order_types)
         & is_chosen(F.coalesce("wo_status", F.lit(UNLABELLED_STATUS)), status)
     )
+    if any(choice is not None for choice in (companies, project_codes, periods, order_types, status)):
+        headers = materialize(headers, "chosen_orders")
+        tables = areas.of_orders(tables, headers)
     return (
         completion_lines(tables)
         .join(headers, "work_order_id")
@@ -109,8 +113,9 @@ def entry_progress(tables: Tables) -> DataFrame:
     executions = dimensions.entries(tables).select(
         "entry_id", "work_order_id", F.col("code").alias("entry_code"), "execution_date"
     )
+    tables = areas.with_distinct_plan(tables)
     return (
-        salted_join(executions, progress_plan(tables), "work_order_id", spread_by="entry_id")
+        salted_join(executions, progress_plan(tables), ["work_order_id"], partners_like=areas.plan_side(tables))
         .join(areas.realized_by_entry(tables), ENTRY_CELL, "left")
         .join(areas.planted_varieties(tables), ENTRY_CELL, "left")
         .join(dimensions.process_paths(tables), "process_id", "left")

@@ -11,7 +11,7 @@ from ratoon.farm.dimensions import ORDER_CANCELED, ORDER_CLOSED, ORDER_UNFINISHE
 from ratoon.functions.amounts import or_zero
 from ratoon.functions.dates import day_of, each_day, seconds_between
 from ratoon.operators.components import connected_components
-from ratoon.operators.intervals import grids_in_use, overlapping_pairs
+from ratoon.operators.intervals import overlapping_pairs
 from ratoon.operators.joins import join_groups
 from ratoon.operators.running import exact_quantiles
 from ratoon.sources.tables import Tables
@@ -111,7 +111,7 @@ def overlapping_orders(tables: Tables, as_of: date) -> DataFrame:
     )
     on_cells = spans.join(areas.planned_cells(tables).withColumnRenamed("work_order_id", "id"), "id")
     return (
-        overlapping_pairs(on_cells, ["cell_id", "type_work_order_id"], grids_in_use(spans))
+        overlapping_pairs(on_cells, ["cell_id", "type_work_order_id"])
         .groupBy(
             F.col("first_id").alias("first_order_id"),
             F.col("second_id").alias("second_order_id"),

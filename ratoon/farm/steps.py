@@ -9,6 +9,7 @@ from ratoon.farm.queries import PLANTING_TYPE_ID
 from ratoon.functions.text import Choice, is_chosen
 from ratoon.operators.joins import salted_join
 from ratoon.sources.tables import ParquetFolder
+from ratoon.workspace import materialize
 
 
 def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def entry_plan_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry with every cell and operation that its order plans: the fan-out of the progress report."""
     tables = ParquetFolder(spark, data_dir)
     entries = dimensions.entries(tables).select("work_order_id", "entry_id")
-    return salted_join(entries, areas.planned_operations(tables), "work_order_id", spread_by="entry_id")
+    return salted_join(entries, materialize(areas.planned_operations(tables), "operations"), ["work_order_id"])
 
 
 def executed_project_areas(spark: SparkSession, data_dir: str) -> DataFrame:

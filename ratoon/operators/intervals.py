@@ -6,17 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratoon.functions.dates import seconds_between
+from ratoon.operators.joins import salted_join
+from ratoon.workspace import materialize_measured
 
 # The slots of each time grid are 2 ** GRID_STEP_BITS times as wide as those of the next finer one.
 GRID_STEP_BITS = 3
 
 
-def grids_in_use(spans: DataFrame) -> list[int]:
-    """The time grids that spans with ``start`` and ``end`` fall on: at most 14 for any timestamps."""
-    return sorted(row.grid for row in _non_empty(spans).select(_grid().alias("grid")).distinct().collect())
-
-
-def overlapping_pairs(spans: DataFrame, keys: Sequence[str], grids: Sequence[int] | None = None) -> DataFrame:
+def overlapping_pairs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each pair of half-open spans ``(id, start, end)`` that have equal ``keys`` and overlap, once.
 
     Returns the keys, ``first_id`` < ``second_id``, ``overlap_start`` and ``overlap_end``.
@@ -24,23 +21,22 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], grids: Sequence[int
     Two spans overlap exactly when the later one starts inside the earlier one. Every span is filed on the
     finest grid whose slots are as wide as the span, where it touches two slots at most, and every start
     looks up its own slot on each grid. Spans thus meet only their neighbours in time: a hot key spreads over
-    its slots, and a span of years costs no more than one of minutes.
-
-    ``grids`` may come from ``grids_in_use`` of any cheaper frame that holds the same spans.
+    its slots, and a span of years costs no more than one of minutes. A crowded slot is cut into blocks.
     """
-    grids = grids_in_use(spans) if grids is None else grids
-    spans = _non_empty(spans).withColumn("span", F.struct("start", "id", "end"))
+    stored, found = materialize_measured(spans.where(F.col("start") < F.col("end")), "spans", grids=_grids_in_use())
+    grids = [grid for grid in range(63) if (found["grids"] or 0) >> grid & 1]
+    spans = stored.withColumn("span", F.struct("start", "id", "end"))
     filed = spans.withColumn("grid", _grid()).select(
         *keys,
         "grid",
         F.explode(F.sequence(_slot("start"), _slot("end"))).alias("slot"),
         F.col("span").alias("earlier"),
     )
-    starts = spans.withColumn("grid", F.explode(F.lit(list(grids)).cast("array<int>"))).select(
+    starts = spans.withColumn("grid", F.explode(F.lit(grids).cast("array<int>"))).select(
         *keys, "grid", _slot("start").alias("slot"), F.col("span").alias("later")
     )
     return (
-        filed.join(starts, [*keys, "grid", "slot"])
+        salted_join(filed, starts, [*keys, "grid", "slot"])
         .where((F.col("earlier") < F.col("later")) & (F.col("later.start") < F.col("earlier.end")))
         .select(
             *keys,
@@ -52,8 +48,9 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], grids: Sequence[int
     )
 
 
-def _non_empty(spans: DataFrame) -> DataFrame:
-    return spans.where(F.col("start") < F.col("end"))
+def _grids_in_use() -> Column:
+    """Aggregate: the time grids that the spans fall on, at most 14 for any timestamps, as the bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _grid()))
 
 
 def _grid() -> Column:

@@ -12,11 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratoon.functions.nulls import all_present
-
-MAX_SALTED_KEYS = 10_000
-
-# More slices of one key than a shuffle has partitions would only copy its partners in vain.
-MAX_SALTS = 100_000
+from ratoon.operators.sizing import broadcast_if_small
+from ratoon.workspace import materialize
 
 
 def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,26 +28,44 @@ def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, key: str, *, spread_by: str, rows_per_salt: int = 10_000
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    *,
+    partners_like: DataFrame | None = None,
+    pairs_per_block: int = 20_000,
 ) -> DataFrame:
     """Inner join for a fan-out, whose output per key can be huge even when its input is not.
 
-    The rows of a heavy key are dealt into slices by a hash of ``spread_by``, and only that key's partners
-    are copied to each slice. The list of heavy keys is broadcast, so it holds the heaviest
-    ``MAX_SALTED_KEYS``; any other key is a tiny share of the table and joins unsalted, with the same result.
+    Both sides are counted per key. Where their product is large, each side is dealt into slices by a hash of its rows,
+    and every pair of slices is joined as a block of about ``pairs_per_block`` results. ``partners_like`` may be any
+    cheaper frame with about as many rows per key, to be counted in their place.
     """
-    heavy = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-        .where(F.col(key).isNotNull() & (F.col("_salts") > 1))
-        .orderBy(F.desc("_salts"), key)
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(heavy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = partners.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # A broadcast would undo the slicing. With a shuffle, adaptive execution also splits a key with many partners.
-    return dealt.drop("_salts").hint("merge").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+    def tally(side: DataFrame, is_row: bool) -> DataFrame:
+        return side.where(all_present(*keys)).select(*keys, F.lit(is_row).alias("_is_row"))
+
+    height, width = F.count_if("_is_row").cast("double"), F.count_if(~F.col("_is_row"))
+    blocks = F.ceil(height * width / pairs_per_block)
+    # Square blocks need the fewest copies.
+    down = F.least(blocks, F.ceil(F.sqrt(F.try_divide(blocks * height, width))))
+    grids = tally(rows, True).union(tally(partners if partners_like is None else partners_like, False)).groupBy(*keys)
+    grids = grids.agg(down.alias("_down"), F.ceil(F.try_divide(blocks, down)).alias("_across"))
+    heavy = broadcast_if_small(materialize(grids.where(F.col("_down") * F.col("_across") > 1), "heavy_keys"))
+    # With a fixed number of partitions, adaptive execution cannot merge blocks because their input is small.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = [*keys, "_down", "_across"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(heavy, list(keys), "left")
+            .withColumn(own, F.coalesce(F.pmod(F.xxhash64(*side.columns), own), F.lit(0)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
+            .repartition(partitions, *block)
+        )
+
+    joined = dealt(rows, "_down", "_across").hint("merge").join(dealt(partners, "_across", "_down"), block)
+    return joined.drop("_down", "_across")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, *, day: str, valid_from: str) -> DataFrame:

@@ -33,9 +33,8 @@ def test_salted_join_equals_a_plain_join(spark, chance):
     joined = salted_join(
         spark.createDataFrame(rows, "key long, row long"),
         spark.createDataFrame(partners, "key long, partner long"),
-        "key",
-        spread_by="row",
-        rows_per_salt=7,
+        ["key"],
+        pairs_per_block=7,
     )
     expected = [(key, row, partner) for key, row in rows for other, partner in partners if key and key == other]
     assert rows_of(joined) == Counter(expected)
