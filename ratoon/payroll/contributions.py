@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from ratoon.functions.amounts import MONEY_TOTAL, add_up
 from ratoon.functions.text import Choice, is_chosen, label_of
+from ratoon.operators.joins import within_range_of
 from ratoon.payroll.items import live
-from ratoon.sources.lookups import lookup, of_kind
+from ratoon.sources.lookups import lookup
 from ratoon.sources.tables import Tables
 
-MAX_NAMED_REPORTS = 50
-
 # The scheme of each contribution code: old age, death, pension, health, and work accidents in four classes.
 SCHEME_OF_CODE = {
     "JHT": "JHT",
@@ -67,18 +66,14 @@ def scheme_shares() -> list[Column]:
 def details_of_periods(tables: Tables, periods: Choice) -> DataFrame:
     """The filed details of some periods, or of all.
 
-    Details are stored in the order of their reports. Naming a few reports outright lets the scan skip the rest of
-    the history, which a join cannot do. With too many to name, the join alone selects the same rows.
+    Details are stored in the order of their reports. The id range of the wanted reports lets the scan skip the rest of
+    the history, which the join cannot do.
     """
     filed = filed_details(tables["bpjs_report_details"], tables)
     if periods is None:
         return filed
     is_wanted = is_chosen(F.col("periode"), periods)
-    headers = of_kind(tables["lookups"], "bpjs_report").where(is_wanted)
-    reports = [row.id for row in headers.select("id").take(MAX_NAMED_REPORTS + 1)]
-    if len(reports) <= MAX_NAMED_REPORTS:
-        filed = filed.where(F.col("bpjs_report_id").isin(reports))
-    return filed.where(is_wanted)
+    return within_range_of(filed, report_periods(tables).where(is_wanted), "bpjs_report_id").where(is_wanted)
 
 
 def contribution_pivot(tables: Tables, periods: Choice = None) -> DataFrame:
