@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratoon.lake.envelope import JSON_FIELD, require_unique_names, wrap
+from ratoon.lake.envelope import require_unique_names, wrap
 from ratoon.lake.records import with_fields
 from ratoon.sources.sql_text import quote_name
-from ratoon.sources.tables import sql_over
+from ratoon.sources.tables import mentioned, sql_over
 
 
 def query_lake(
@@ -25,16 +25,13 @@ def query_lake(
     ``fields`` gives tables typed columns beside ``json_field``, such as ``{"farm_layer": "id bigint, zone
     string"}``. They are null where a row is damaged or a value is of another type, and never fail the query.
     """
-    before = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(quote_name(database))
-    try:
-        typed = {
-            name: with_fields(spark.table(quote_name(name)), StructType.fromDDL(schema)).drop("is_object")
-            for name, schema in (fields or {}).items()
-        }
-        return sql_over(spark, sql, typed, parameters)
-    finally:
-        spark.catalog.setCurrentDatabase(before)
+    # The tables are bound to this query alone, since switching the session's database would affect other jobs.
+    known = (row.tableName for row in spark.sql(f"SHOW TABLES IN {quote_name(database)}").collect() if row.namespace)
+    tables = {name: spark.table(f"{quote_name(database)}.{quote_name(name)}") for name in mentioned(sql, known)}
+    for name, schema in (fields or {}).items():
+        if name.lower() in tables:
+            tables[name.lower()] = with_fields(tables[name.lower()], StructType.fromDDL(schema)).drop("is_object")
+    return sql_over(spark, sql, tables, parameters)
 
 
 def as_strings(result: DataFrame) -> DataFrame:
@@ -51,11 +48,3 @@ def export_records(result: DataFrame, output: str) -> DataFrame:
     records = as_strings(result)
     wrap(records).write.mode("overwrite").text(f"{output}/records")
     return result.sparkSession.read.json(f"{output}/records", schema=records.schema, mode="FAILFAST")
-
-
-def as_json_array(result: DataFrame, max_rows: int = 10_000) -> str:
-    """A small result as the text of one JSON array of such records. A larger one raises and is never cut."""
-    rows = wrap(as_strings(result)).take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"the result has over {max_rows} rows; export it to files instead")
-    return "[" + ",\n".join(row[JSON_FIELD] for row in rows) + "]"

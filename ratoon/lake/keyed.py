@@ -11,7 +11,7 @@ from ratoon.workspace import unique_name
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# A large table is rewritten only once its patches have grown to this share of it.
+# The table is rewritten only once its patches have grown to this share of it.
 MAX_PATCH_SHARE = 0.25
 
 
@@ -21,25 +21,15 @@ class KeyedTable:
     A load writes a new folder and then one journal entry, which records the load and lists the live folders.
     Until that entry exists readers see the previous state, so a stopped load can simply be run again.
 
-    While the table is below ``rewrite_below_bytes`` a load rewrites it whole. Above, a load writes only its own
-    keys as a patch that readers combine with the rest, and more than ``max_patches`` are combined into one.
+    A load writes only its own keys, as a patch that readers combine with the rest. The load that would exceed
+    ``max_patches`` absorbs the earlier ones. A table that is only appended to needs none of that and passes ``None``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Combine,
-        *,
-        rewrite_below_bytes: int = 64 << 20,
-        max_patches: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine, *, max_patches: int | None = 16):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._rewrite_below_bytes = rewrite_below_bytes
         self._max_patches = max_patches
         self._journal = Journal(spark, f"{path}/_loads")
 
@@ -80,11 +70,10 @@ class KeyedTable:
 
     def _untouched(self, folders: list[str]) -> list[str]:
         """The leading folders that the next load can leave as they are."""
-        if not folders or (base_bytes := self._size(folders[0])) < self._rewrite_below_bytes:
-            return []
-        if len(folders) <= self._max_patches:
+        if self._max_patches is None or len(folders) <= self._max_patches:
             return folders
-        return folders[:1] if sum(map(self._size, folders[1:])) < base_bytes * MAX_PATCH_SHARE else []
+        base, *patches = map(self._size, folders)
+        return folders[:1] if sum(patches) < base * MAX_PATCH_SHARE else []
 
     def _commit(self, load: str, rows: DataFrame, beside: list[str] | None = None) -> None:
         folder = unique_name("rows")

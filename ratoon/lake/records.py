@@ -15,8 +15,8 @@ from ratoon.functions.text import first_where
 from ratoon.lake.envelope import JSON_FIELD
 from ratoon.lake.quarantine import Sorted
 from ratoon.operators.ranking import latest_per_key
-from ratoon.operators.sizing import spread_if_small
-from ratoon.workspace import store
+from ratoon.operators.sizing import broadcast_if_small
+from ratoon.workspace import materialize, store
 
 
 def snapshots_of(stacked: DataFrame, table_name: str) -> DataFrame:
@@ -37,16 +37,27 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
 def with_fields(snapshots: DataFrame, fields: StructType) -> DataFrame:
     """Add the typed ``fields`` and ``is_object``, which says whether the row is a JSON object at all."""
     parse = evaluated_once(parse_fields(F.col(JSON_FIELD), fields.names))
-    parsed = spread_if_small(snapshots).withColumn("_object", parse)
+    parsed = snapshots.withColumn("_object", parse)
     typed = {field.name: as_type(F.col("_object")[field.name], field.dataType) for field in fields}
     return parsed.withColumns({**typed, "is_object": F.col("_object").isNotNull()}).drop("_object")
 
 
 def records(snapshots: DataFrame, fields: StructType) -> DataFrame:
-    """One record of ``fields`` per date and ``id``. Of two versions the bytewise greater text always counts."""
+    """One record of ``fields`` per date and ``id``. Of two versions the bytewise greater text always counts.
+
+    The JSON is parsed once and stays out of the shuffles. Only versions whose typed values conflict fetch their text
+    again, by its hash.
+    """
+    key, text_hash = ["extract_date", "id"], F.xxhash64(JSON_FIELD).alias("_text_hash")
     found = with_fields(snapshots, fields).where(F.col("id").isNotNull())
-    versions = found.select("extract_date", JSON_FIELD, *fields.names)
-    return latest_per_key(versions, ["extract_date", "id"], [JSON_FIELD]).drop(JSON_FIELD)
+    versions = materialize(found.select("extract_date", *fields.names, text_hash), "record_versions")
+    values = F.xxhash64(*fields.names, *(F.isnull(name) for name in fields.names))
+    compared = versions.groupBy(*key).agg((F.min(values) != F.max(values)).alias("_differ"))
+    conflicts = broadcast_if_small(materialize(compared.where("_differ").select(*key), "record_conflicts"))
+    rivals = broadcast_if_small(materialize(versions.join(conflicts, key, "semi").distinct(), "rival_versions"))
+    with_text = snapshots.select("extract_date", JSON_FIELD, text_hash).join(rivals, ["extract_date", "_text_hash"])
+    winners = latest_per_key(with_text.drop("_text_hash"), key, [JSON_FIELD]).drop(JSON_FIELD)
+    return versions.join(conflicts, key, "anti").select("extract_date", *fields.names).distinct().unionByName(winners)
 
 
 def write_latest_typed(snapshots: DataFrame, fields: StructType, output: str) -> Sorted:

@@ -75,18 +75,20 @@ class SnapshotTable:
         written = Observation()
         # With the date as a plain constant on top, Spark sees that it need not sort the rows by it.
         envelopes = wrap(rows).observe(written, F.count("*").alias(str(extract_date)))
-        landed = self._swap_in(envelopes.withColumn(EXTRACT_DATE, F.lit(extract_date)), [extract_date], written)
-        (self.folder_of(extract_date) / COLUMNS_NOTE).publish_text(rows.schema.json())
-        return landed
+        dated = envelopes.withColumn(EXTRACT_DATE, F.lit(extract_date))
+        return self._swap_in(dated, [extract_date], written, rows.schema)
 
-    def replace(self, envelopes: DataFrame, dates: Collection[date]) -> int:
-        """Like ``land`` for several ``dates`` in one write, from ``(json_field, extract_date)`` rows of those alone."""
+    def replace(self, envelopes: DataFrame, dates: Collection[date], columns: StructType | None = None) -> int:
+        """Like ``land`` for several ``dates`` in one write, from ``(json_field, extract_date)`` rows of those alone.
+
+        With the ``columns`` that were wrapped, ``source_rows`` can read the dates back.
+        """
         label = F.col(EXTRACT_DATE)
         stray = F.raise_error(f"rows for {self.name} lie outside the dates being replaced")
         checked = F.when(label.isin(list(dates)), label).otherwise(stray).alias(EXTRACT_DATE)
         written = Observation()
         counts = (F.count_if(label == day).alias(str(day)) for day in dates)
-        return self._swap_in(envelopes.select(JSON_FIELD, checked).observe(written, *counts), dates, written)
+        return self._swap_in(envelopes.select(JSON_FIELD, checked).observe(written, *counts), dates, written, columns)
 
     def source_rows(self, extract_date: date) -> DataFrame:
         """The rows that ``land`` was given for a date, with the columns and types that they had then."""
@@ -152,7 +154,9 @@ class SnapshotTable:
         (self.folder_of(extract_date) / COMPACTED_MARK).publish_text(subfolder)
         self._relocate(extract_date)
 
-    def _swap_in(self, envelopes: DataFrame, dates: Collection[date], rows_by_date: Observation) -> int:
+    def _swap_in(
+        self, envelopes: DataFrame, dates: Collection[date], rows_by_date: Observation, columns: StructType | None
+    ) -> int:
         is_registered = self._is_registered()
         envelopes.write.option("partitionOverwriteMode", "dynamic").parquet(
             str(self.location), mode="overwrite", partitionBy=EXTRACT_DATE, compression="snappy"
@@ -162,6 +166,8 @@ class SnapshotTable:
         for day in (day for day in dates if counts[str(day)] == 0):
             nothing = envelopes.select(JSON_FIELD).limit(0)
             nothing.write.parquet(str(self.folder_of(day)), mode="overwrite", compression="snappy")
+        for day in dates if columns else []:
+            (self.folder_of(day) / COLUMNS_NOTE).publish_text(columns.json())
         if not is_registered:
             self.register()
         self.publish(dates)

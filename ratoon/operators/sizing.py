@@ -1,14 +1,10 @@
-"""Choices that depend on how large a frame's inputs are. An input of unknown size counts as huge."""
+"""The size check that a broadcast needs. An input of unknown size counts as huge."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 4 << 20
 
-# Spark does not split a file finer than the first size, while the second is already worth a task of parsing.
-MIN_SCAN_BYTES = 4 << 20
-PARSE_TASK_BYTES = 256 << 10
-
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark ``rows`` for broadcast if their files are small; otherwise they take part in an ordinary join.
@@ -19,13 +15,6 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if _input_bytes(rows) <= max_bytes else rows
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Share out well-compressed text that would otherwise be parsed by a few cores. A large scan is left as it is."""
-    size = _input_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * max(1, size // MIN_SCAN_BYTES) else rows
-
-
 def _input_bytes(rows: DataFrame) -> int:
     """The sizes that Spark recorded when it opened the inputs, so nothing is listed or read for this."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

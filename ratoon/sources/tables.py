@@ -1,7 +1,7 @@
 """Named source tables. Reports only index them by name, so a plain dict of DataFrames will do as well."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,11 @@ class Source(Tables, Protocol):
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame: ...
 
+    def in_schema(self, schema: str) -> "Source": ...
+
 
 class ParquetFolder:
-    """A folder in which table ``name`` is the file or sub-folder ``name.parquet``.
+    """A folder in which table ``name`` is the file or sub-folder ``name.parquet``, and a schema is a sub-folder.
 
     When the folder stacks the exports of several databases, ``only`` narrows tables to one of them:
     ``{"payroll_data_items": {"db_name": "mill"}}``.
@@ -37,6 +39,9 @@ class ParquetFolder:
     def path_of(self, name: str) -> str:
         return f"{self._path}/{name}.parquet"
 
+    def in_schema(self, schema: str) -> "ParquetFolder":
+        return ParquetFolder(self._spark, f"{self._path}/{schema}", self._only)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = self._spark.read.parquet(self.path_of(name))
@@ -47,9 +52,14 @@ class ParquetFolder:
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL over the folder's tables."""
-        words = set(re.findall(r"\w+", sql.lower()))
         names = [file.removesuffix(".parquet") for file in StoragePath(self._spark, self._path).glob("*.parquet")]
-        return sql_over(self._spark, sql, {name: self[name] for name in names if name.lower() in words}, parameters)
+        return sql_over(self._spark, sql, {name: self[name] for name in mentioned(sql, names)}, parameters)
+
+
+def mentioned(sql: str, names: Iterable[str]) -> list[str]:
+    """Those table names that occur as words in ``sql``, so that no other table has to be opened."""
+    words = set(re.findall(r"\w+", sql.lower()))
+    return [name for name in names if name.lower() in words]
 
 
 def sql_over(

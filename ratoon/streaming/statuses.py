@@ -22,7 +22,7 @@ class StatusChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
         super().__init__(spark, folder, every)
         self._last_seen = KeyedTable(spark, f"{folder}/last_seen", STATUSES, _newest)
-        self._events = KeyedTable(spark, f"{folder}/events", EVENTS, lambda rows: rows, rewrite_below_bytes=0)
+        self._events = KeyedTable(spark, f"{folder}/events", EVENTS, lambda rows: rows, max_patches=None)
 
     def start(self, order_snapshots: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(order_snapshots, self._emit)]
@@ -34,10 +34,11 @@ class StatusChanges(StreamJob):
         arrived = materialize(records(snapshots, order_fields("status")), "arrived_statuses")
         known = self._last_seen.read().withColumn("known_on", F.col("extract_date"))
         is_stale = F.col("extract_date") <= F.max("known_on").over(Window.partitionBy("id"))
-        timeline = (
+        timeline = materialize(
             arrived.unionByName(known, allowMissingColumns=True)
             .withColumn("is_stale", F.col("known_on").isNull() & is_stale)
-            .where(~F.col("is_stale").eqNullSafe(True))
+            .where(~F.col("is_stale").eqNullSafe(True)),
+            "status_timeline",
         )
         # The events go first. Once the statuses have moved on, a replay could no longer derive them.
         self._events.merge(load, value_changes(timeline, "status"))

@@ -108,7 +108,7 @@ def add_up(rows):
 
 
 def test_small_loads_leave_a_large_keyed_table_in_place(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long, n long", add_up, rewrite_below_bytes=0, max_patches=2)
+    table = KeyedTable(spark, str(tmp_path), "id long, n long", add_up, max_patches=2)
     table.merge("all", spark.range(50_000).withColumn("n", F.lit(0)))
     base = set(table.read().inputFiles())
     for load in range(4):
@@ -117,7 +117,7 @@ def test_small_loads_leave_a_large_keyed_table_in_place(spark, tmp_path):
     assert table.read().agg(F.count("*"), F.max("n")).first() == (50_000, 4)
 
 
-@pytest.mark.parametrize("limits", [{}, {"rewrite_below_bytes": 0, "max_patches": 2}], ids=["rewrites", "patches"])
+@pytest.mark.parametrize("limits", [{}, {"max_patches": 2}], ids=["patches", "compacts"])
 def test_keyed_table_applies_each_load_once_despite_stops(spark, tmp_path, monkeypatch, limits):
     def reopened():
         return KeyedTable(spark, str(tmp_path), "id long, n long", add_up, **limits)

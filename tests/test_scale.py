@@ -12,6 +12,9 @@ from ratoon.farm import reports
 from ratoon.feeds import weighbridge
 from ratoon.lake import queries as lake_queries
 from ratoon.lake.export import query_lake
+from ratoon.lake.orders import order_fields
+from ratoon.lake.records import with_fields
+from ratoon.operators.intervals import overlapping_pairs
 from ratoon.operators.joins import join_groups, salted_join, within_range_of
 from ratoon.operators.sizing import broadcast_if_small
 from ratoon.payroll import queries as payroll
@@ -50,7 +53,7 @@ def test_reports_use_only_equality_joins_and_stay_in_the_jvm(spark, untidy, quer
 def test_the_period_reaches_every_scan_and_unused_columns_are_not_read(spark, untidy):
     scans = [line for line in plan_of(payroll.monthly_payroll(spark, untidy)).splitlines() if "FileScan" in line]
     assert sum("EqualTo(periode,2023-12)" in scan for scan in scans) == 2
-    assert sum("In(bpjs_report_id" in scan for scan in scans) == 1
+    assert sum("GreaterThanOrEqual(bpjs_report_id" in scan for scan in scans) == 1
     assert len(scans) == 3 and not any("db_name" in scan for scan in scans)
 
 
@@ -68,7 +71,8 @@ def test_a_lake_query_skips_other_dates(spark, lake):
 
 
 def test_parsing_is_not_repeated_by_later_steps(spark, untidy):
-    steps = plan_of(lake_queries.lake_status_transitions(spark, untidy)).splitlines()
+    typed = with_fields(ParquetFolder(spark, untidy)["lake_snapshots"], order_fields("status"))
+    steps = plan_of(typed.where("id > 0 AND status = 1")).splitlines()
     assert sum("from_json" in step for step in steps) == 1
     tickets = weighbridge.ticket_elements(ParquetFolder(spark, untidy)["api_exchanges"])
     assert plan_of(tickets).count("ArrowEvalPython") == 1
@@ -99,18 +103,43 @@ def test_the_monitoring_report_splits_a_hot_order_entry_and_cell(spark, untidy,
         assert executed_plan(reports.entry_monitoring(tables)).count("Join(skew=true)") == 4
 
 
-def test_salting_spreads_the_output_of_a_hot_key(spark, hot_rows):
-    partners = spark.range(60_000).select(F.col("id").alias("key"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
-        joined = salted_join(hot_rows, partners, "key", spread_by="id", rows_per_salt=500)
-        sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
-    assert sum(sizes) == 60_000 and max(sizes) < 6000
+def rows_per_task(frame):
+    return dict(frame.groupBy(F.spark_partition_id()).count().collect()).values()
 
 
-def test_a_salted_join_is_also_split_for_a_key_with_many_partners(spark, hot_rows):
-    rows = spark.range(100).withColumns({"key": F.col("id")}).withColumnRenamed("id", "row")
-    with settings(spark, AS_IF_HUGE):
-        assert "skew=true" in executed_plan(salted_join(rows, hot_rows, "key", spread_by="row"))
+@pytest.mark.parametrize(("height", "width"), [(1_000_000, 1), (1, 1_000_000), (2000, 500)])
+def test_salting_spreads_the_output_of_a_hot_key_whatever_its_shape(spark, height, width):
+    rows, partners = (spark.range(size).withColumn("key", F.col("id") % 1) for size in (height, width))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        sizes = rows_per_task(salted_join(rows, partners.withColumnRenamed("id", "partner"), ["key"]))
+    assert sum(sizes) == 1_000_000 and max(sizes) < 100_000
+
+
+def test_unclosed_spans_in_one_slot_are_paired_by_many_tasks(spark):
+    end = F.expr("timestamp_ntz '2024-01-15'")
+    spans = spark.range(2000).withColumns({"key": F.lit(1), "start": end - F.make_dt_interval(mins="id"), "end": end})
+    spans = spans.withColumn("start", F.expr("start - interval 90 days"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        sizes = rows_per_task(overlapping_pairs(spans, ["key"]))
+    assert sum(sizes) == 1_999_000 and max(sizes) < 199_900
+
+
+def test_the_progress_report_goes_back_to_the_view_no_second_time(spark, untidy):
+    assert not any("work_order_view" in file for file in farm.entry_progress(spark, untidy).inputFiles())
+
+
+def test_chosen_orders_narrow_the_view_and_the_entries_before_any_aggregate(spark, untidy):
+    steps = farm.work_order_completion_filtered(spark, untidy)._jdf.queryExecution().optimizedPlan().toString()
+    for scan in ("id_cell_os", "execution_date"):
+        above = re.findall(rf"(Join \w+|Aggregate)(?:(?!Join|Aggregate)[\s\S])*?Relation \[[^\]]*{scan}", steps)
+        assert above and set(above) == {"Join LeftSemi"}
+
+
+def test_only_conflicting_versions_carry_their_json_into_a_shuffle(spark, untidy):
+    plan = plan_of(lake_queries.lake_status_transitions(spark, untidy))
+    all_rows, _, conflicts = plan.partition("SortAggregate")
+    assert "record_versions" in all_rows and "json_field" not in all_rows
+    assert "BroadcastHashJoin" in conflicts and "from_json" not in conflicts
 
 
 def test_only_measured_small_files_are_broadcast(spark, untidy):
