@@ -31,10 +31,6 @@ def xml_as_json(document: Column, *, indent: int | None = None, strict: bool = F
     return _over_documents(document, "string", lambda root: _render(root, indent), strict=strict)
 
 
-def is_well_formed(document: Column) -> Column:
-    return _over_documents(document, "boolean", lambda root: True).isNotNull()
-
-
 def xml_paths(document: Column) -> Column:
     """An array of each element and attribute ``path``, its ``nodes`` and the most that one parent holds."""
     return _over_documents(document, "array<struct<path:string,nodes:bigint,per_parent:bigint>>", _count_paths)

@@ -34,16 +34,20 @@ class CellCompletion(StreamJob):
 
     def start(self, cell_entries: DataFrame, tables: Tables) -> list[StreamingQuery]:
         """Entries and plans come from ``tables``. The plan is condensed once per start, not once per batch."""
-        plan = materialize(areas.plan_lines(tables), "plan_lines")
+        plan = materialize(areas.plan_lines(tables).sortWithinPartitions("work_order_id"), "plan_lines")
         order_of_entry = dimensions.entries(tables).select("entry_id", "work_order_id")
 
         def upsert(load: str, lines: DataFrame) -> None:
-            worked = (
-                lines.join(within_range_of(order_of_entry, lines, "entry_id"), "entry_id")
+            totals = F.count("*").alias("lines"), area_sum("total_area").alias("area")
+            batch = materialize(lines.groupBy(*areas.ENTRY_CELL).agg(*totals), "batch_lines")
+            worked = materialize(
+                batch.join(within_range_of(order_of_entry, batch, "entry_id"), "entry_id")
                 .groupBy(*ORDER_CELL)
-                .agg(F.count("*").alias("lines"), area_sum("total_area").alias("realized_area"))
+                .agg(F.sum("lines").alias("lines"), area_sum("area").alias("realized_area")),
+                "batch_cells",
             )
-            self._cells.merge(load, worked.join(plan, ORDER_CELL).withColumn("comp", areas.completion()))
+            planned = worked.join(within_range_of(plan, worked, "work_order_id"), ORDER_CELL)
+            self._cells.merge(load, planned.withColumn("comp", areas.completion()))
 
         return [self._each_batch(areas.as_lines(cell_entries).drop("line_id"), upsert)]
 

@@ -1,16 +1,12 @@
 """Land entries and HTTP responses continuously."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratoon.feeds.capture import rejection
 from ratoon.functions.dates import local_day, month_of
-from ratoon.functions.xml import is_well_formed, xml_as_json
+from ratoon.functions.xml import xml_as_json
 from ratoon.lake.envelope import JSON_FIELD, wrap
 from ratoon.streaming.job import StreamJob
 
@@ -39,55 +35,37 @@ class ResponseLanding(StreamJob):
     """Lands each response once by feed and local day, XML as JSON, and quarantines what cannot be landed.
 
     The state holds only request ids, and holds them for good, so a repeat is recognised however late it comes.
+    Both kinds of row come from one pass into one table, where a quarantined one has a ``reason`` and its ``body``.
     """
 
     def start(self, exchanges: DataFrame) -> list[StreamingQuery]:
         is_xml = F.col("body_format") == "xml"
-        xml_body = F.when(is_xml, F.col("body"))
-        calls = exchanges.select(
-            "request_id", "feed", local_day(F.col("fetched_at")).alias("extract_date"), "body_format", "body"
-        )
-        calls = calls.mapInArrow(_drop_nearby_copies, calls.schema)
-        landed = (
-            calls.dropDuplicates(["request_id"])
-            .withColumn(JSON_FIELD, F.when(is_xml, xml_as_json(xml_body)).otherwise(F.col("body")))
-            .where(F.col(JSON_FIELD).isNotNull())
-            .select("request_id", JSON_FIELD, "feed", "extract_date")
-        )
-        rejected = (
-            calls.withColumn("reason", rejection(is_xml & ~is_well_formed(xml_body)))
-            .where(F.col("reason").isNotNull())
-            .drop("body_format")
+        judged = (
+            exchanges.withColumn("extract_date", local_day(F.col("fetched_at")))
+            .select("request_id", "feed", "extract_date", "body_format", "body")
             .dropDuplicates(["request_id"])
+            .withColumn(JSON_FIELD, F.when(is_xml, xml_as_json(F.when(is_xml, F.col("body")))).otherwise(F.col("body")))
+            .withColumn("reason", rejection(F.col(JSON_FIELD).isNull()))
+            .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+            .drop("body_format")
         )
         # Gathering a folder's rows saves a tiny file from every task, while ranges of ids split a busy folder.
         folder, id_range = ("feed", "extract_date"), F.floor(F.col("request_id") / RESPONSES_PER_FILE)
-        return [
-            self._append_files(landed.repartition(*folder, id_range), "landed", *folder),
-            self._append_files(rejected, "quarantine"),
-        ]
+        return [self._append_files(judged.repartition(*folder, id_range), "responses", *folder)]
 
     def landed(self) -> DataFrame:
-        landed = self._read_files("landed", "request_id bigint, json_field string, feed string, extract_date date")
-        # A folder name cannot tell an empty feed from a missing one, and every call has a feed.
-        return landed.fillna({"feed": ""})
+        return self._judged().where(F.col("reason").isNull()).select("request_id", JSON_FIELD, "feed", "extract_date")
 
     def quarantine(self) -> DataFrame:
-        return self._read_files(
-            "quarantine", "request_id bigint, feed string, extract_date date, body string, reason string"
-        )
+        rejected = self._judged().where(F.col("reason").isNotNull())
+        return rejected.select("request_id", "feed", "extract_date", "body", "reason")
 
     def counts(self) -> DataFrame:
         """The responses landed and quarantined per feed and day."""
-        return (
-            self.landed()
-            .unionByName(self.quarantine(), allowMissingColumns=True)
-            .groupBy("feed", "extract_date")
-            .agg(F.count_if(F.col("reason").isNull()).alias("landed"), F.count("reason").alias("quarantined"))
-        )
-
+        days = self._judged().groupBy("feed", "extract_date")
+        return days.agg(F.count_if(F.col("reason").isNull()).alias("landed"), F.count("reason").alias("quarantined"))
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication shuffles every copy to one task, so each batch sheds its own copies first."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+    def _judged(self) -> DataFrame:
+        schema = "request_id bigint, body string, json_field string, reason string, feed string, extract_date date"
+        # A folder name cannot tell an empty feed from a missing one, and every call has a feed.
+        return self._read_files("responses", schema).fillna({"feed": ""})
