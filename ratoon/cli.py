@@ -60,7 +60,7 @@ def job(spark: SparkSession, given: Arguments) -> dict:
 def capture(spark: SparkSession, given: Arguments) -> dict:
     """Send a Parquet table of HTTP requests and store the responses."""
     requests = spark.read.parquet(given.requests)
-    client = HttpClient(from_recording if given.recorded else over_network, given.timeout, given.tasks)
+    client = HttpClient(from_recording if given.recorded else over_network, given.timeout, given.requests_per_task)
     if not given.xml:
         return {"stored": capture_verbatim(requests, given.output, client).count()}
     clean, quarantine = capture_xml(requests, given.output, client)
@@ -148,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--xml", action="store_true", help="convert XML bodies to JSON")
     option("--recorded", action="store_true", help="replay the answers logged in the table")
     option("--timeout", type=float, default=HttpClient.timeout, help="seconds per request")
-    option("--tasks", type=int, help="how many tasks send at once")
+    option("--requests-per-task", type=int, default=HttpClient.requests_per_task, help="what a lost task sends again")
 
     option = command(export, lake, output)
     option("sql_file")

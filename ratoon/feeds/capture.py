@@ -8,6 +8,7 @@ from ratoon.functions.xml import xml_as_json
 from ratoon.lake.envelope import JSON_FIELD
 from ratoon.lake.quarantine import Sorted, set_aside
 from ratoon.sources.http import HttpClient
+from ratoon.storage import StoragePath
 from ratoon.workspace import materialize, store
 
 
@@ -17,12 +18,14 @@ def capture_verbatim(requests: DataFrame, output: str, client: HttpClient) -> Da
     The result reads the written table, so using it sends nothing again. A rerun replaces it, but only once all
     requests have been sent.
     """
-    return store(_responses(requests, client).withColumnRenamed("body", JSON_FIELD), output, "responses")
+    responses = _responses(requests, client, f"{output}/responses")
+    return store(responses.withColumnRenamed("body", JSON_FIELD), output, "responses")
 
 
 def capture_xml(requests: DataFrame, output: str, client: HttpClient) -> Sorted:
     """Write each XML body to ``output/converted`` as indented JSON, and quarantine the other bodies as they came."""
-    converted = _responses(requests, client).withColumn(JSON_FIELD, xml_as_json(F.col("body"), indent=2))
+    responses = _responses(requests, client, f"{output}/converted")
+    converted = responses.withColumn(JSON_FIELD, xml_as_json(F.col("body"), indent=2))
     unconverted = F.col(JSON_FIELD).isNull()
     judged = converted.withColumns({"reason": rejection(unconverted), "body": F.when(unconverted, F.col("body"))})
     clean, quarantine = set_aside(judged, output, "converted")
@@ -34,5 +37,7 @@ def rejection(is_malformed: Column) -> Column:
     return first_where({"no_body": F.col("body").isNull(), "malformed_xml": is_malformed})
 
 
-def _responses(requests: DataFrame, client: HttpClient) -> DataFrame:
-    return materialize(client.send(requests), "responses")
+def _responses(requests: DataFrame, client: HttpClient, target: str) -> DataFrame:
+    """The responses, to be written straight to ``target`` unless an earlier capture there has to outlast a failure."""
+    responses = client.send(requests)
+    return materialize(responses, "responses") if StoragePath(requests.sparkSession, target).exists() else responses

@@ -1,5 +1,6 @@
 """Send a table of HTTP requests from the executors."""
 
+import math
 import time
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
@@ -8,7 +9,7 @@ from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import urlencode, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RESPONSES = "request_id bigint, url string, status_code int, body string, error string"
+SENT = "sent_body string, content_type string"
+
+FORM_CONTENT_TYPE = "application/x-www-form-urlencoded"
 
 # Responses leave Python in batches this small, since a single body can be large.
 RESPONSES_PER_BATCH = 256
@@ -56,20 +60,41 @@ def from_recording(request: Mapping[str, Any], timeout: float) -> Response:
     return Response(request["status_code"], request["body"])
 
 
+def _with_text_payload(request: Mapping[str, Any]) -> Mapping[str, Any]:
+    """The request with a struct or map of fields encoded as a form. A list repeats its name, and nulls are left out."""
+    payload = request.get("payload")
+    if payload is None or isinstance(payload, str):
+        return request
+    fields = payload.items() if isinstance(payload, Mapping) else payload
+    pairs = [(name, value) for name, given in fields for value in (given if isinstance(given, list) else [given])]
+    headers = request["headers"] or []
+    if _content_type(request) is None:
+        headers = [*headers, {"name": "Content-Type", "value": FORM_CONTENT_TYPE}]
+    return {**request, "headers": headers, "payload": urlencode([pair for pair in pairs if pair[1] is not None])}
+
+
+def _headers(request: Mapping[str, Any]) -> dict[str, str]:
+    """The headers by lower-case name, with the values of a repeated one joined."""
+    headers = defaultdict(list)
+    for header in request["headers"] or []:
+        if header and header["name"] and header["value"] is not None:
+            headers[header["name"].lower()].append(header["value"])
+    return {name: ", ".join(values) for name, values in headers.items()}
+
+
+def _content_type(request: Mapping[str, Any]) -> str | None:
+    return _headers(request).get("content-type")
+
+
 def _outgoing(request: Mapping[str, Any]) -> Request:
     if urlsplit(request["url"]).scheme not in ("http", "https"):
         raise ValueError("only http and https addresses are fetched")
     payload = request["payload"]
     outgoing = Request(request["url"], None if payload is None else payload.encode(), method=request["method"])
-    headers = defaultdict(list)
-    for header in request["headers"] or []:
-        if header and header["name"] and header["value"] is not None:
-            headers[header["name"].lower()].append(header["value"])
     # Bodies are stored as text, so they must arrive uncompressed.
-    headers["accept-encoding"] = ["identity"]
-    for name, values in headers.items():
+    for name, value in (_headers(request) | {"accept-encoding": "identity"}).items():
         add = outgoing.add_unredirected_header if name in CREDENTIAL_HEADERS else outgoing.add_header
-        add(name, ", ".join(values))
+        add(name, value)
     return outgoing
 
 
@@ -82,20 +107,27 @@ def _decode(body: bytearray, charset: str | None) -> str:
 
 @dataclass(frozen=True)
 class HttpClient:
-    """How requests are sent. At most ``tasks * connections_per_task`` are in flight at once."""
+    """How requests are sent. Each running task has at most ``connections_per_task`` in flight.
+
+    A task sends about ``requests_per_task``, which is all that its loss can send twice. With ``keep_sent``, responses
+    also show the body and content type that went out.
+    """
 
     transport: Transport = over_network
     timeout: float = 30.0
-    tasks: int | None = None
+    requests_per_task: int = 500
     connections_per_task: int = 4
+    keep_sent: bool = False
 
     def send(self, requests: DataFrame) -> DataFrame:
         """One response per distinct ``request_id`` of rows with ``method``, ``url``, ``headers`` and ``payload``.
 
+        A payload is text, or a struct or map of form fields.
+
         A request that gets no answer keeps its row, with the cause in ``error``. Requests go out whenever the
         result is computed, and again if a task is retried, so write it down before using it.
         """
-        schema = StructType.fromDDL(RESPONSES)
+        schema = StructType.fromDDL(f"{RESPONSES}, {SENT}" if self.keep_sent else RESPONSES)
         arrow_schema = to_arrow_schema(schema)
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +138,14 @@ class HttpClient:
                         yield pa.RecordBatch.from_pylist(list(pool.map(self._exchange, rows)), arrow_schema)
 
         # Requests are small but slow, so their number of tasks must not be left to follow from their size.
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.dropDuplicates(["request_id"]).repartition(tasks).mapInArrow(send_all, schema)
+        tasks = max(1, math.ceil(requests.count() / self.requests_per_task))
+        return requests.repartition(tasks, "request_id").dropDuplicates(["request_id"]).mapInArrow(send_all, schema)
 
     def _exchange(self, request: Mapping[str, Any]) -> dict[str, Any]:
+        request = _with_text_payload(request)
+        sent = {"sent_body": request["payload"], "content_type": _content_type(request)} if self.keep_sent else {}
         try:
             outcome = self.transport(request, self.timeout)._asdict()
         except (OSError, HTTPException, ValueError) as error:
             outcome = {"error": f"{type(error).__name__}: {error}"}
-        return {"request_id": request["request_id"], "url": request["url"], **outcome}
+        return {"request_id": request["request_id"], "url": request["url"], **outcome, **sent}

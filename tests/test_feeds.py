@@ -194,3 +194,20 @@ def test_yield_sets_tonnes_against_harvested_hectares(spark, tmp_path):
     assert rows_of(queries.cane_yield(spark, folder)) == bag(
         (1, "Hill", may, 2, 200.5, 3, 66.83), (None, None, may, 1, 0.009, 0, None)
     )
+
+
+def test_forms_are_encoded_and_sent_in_short_tasks(spark):
+    requests = spark.range(100).selectExpr(
+        "id AS request_id",
+        "'https://host.example' AS url",
+        "if(id = 0, array(named_struct('name', 'CONTENT-type', 'value', 'text/plain')), NULL) AS headers",
+        "map('a b', array('é&*', NULL, '', '~'), 'none', NULL) AS payload",
+    )
+    client = HttpClient(lambda request, _: Response(200, request["payload"]), requests_per_task=10, keep_sent=True)
+    responses = client.send(requests).withColumn("task", F.spark_partition_id())
+    body = "a+b=%C3%A9%26%2A&a+b=&a+b=~"
+    assert rows_of(responses, "body", "content_type") == {
+        (body, "text/plain"): 1,
+        (body, "application/x-www-form-urlencoded"): 99,
+    }
+    assert max(rows_of(responses, "task").values()) < 25
