@@ -20,4 +20,4 @@ def backfill_payroll(tables: Tables, target: SnapshotTable, first_period: str, l
     # Without the rebalance, every task would write a small file into every month.
     payroll = payroll_of_periods(tables, periods).hint("rebalance", "periode")
     envelopes = wrap(payroll, extract_date=period_start(F.col("periode")))
-    return target.replace(envelopes, [first_day_of(period) for period in periods])
+    return target.replace(envelopes, [first_day_of(period) for period in periods], payroll.schema)

@@ -40,6 +40,16 @@ def pay_totals(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
     ).fillna(0, "null_income_rows")
 
 
+def field_totals(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
+    """The rows and null fields of each table and date, and the total of its areas or incomes if it has any."""
+    values = F.map_values(F.from_json(JSON_FIELD, "map<string, string>"))
+    counted = _stacked(tables, dates).withColumn("nulls", F.size(F.filter(values, lambda value: value.isNull())))
+    amounts = (*AREA_FIELDS, "total_income")
+    rows = unwrap(counted, ", ".join(f"{name} {AREA_TOTAL}" for name in amounts))
+    totals = F.sum("nulls").alias("null_values"), F.sum(F.coalesce(*amounts)).cast(AREA_TOTAL).alias("total")
+    return _per_snapshot(tables, dates, rows, *totals).fillna(0, "null_values")
+
+
 def _stacked(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
     named = (table.read().withColumn("table_name", F.lit(table.name)) for table in tables)
     return reduce(DataFrame.union, named).where(F.col("extract_date").isin(dates))

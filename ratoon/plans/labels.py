@@ -1,6 +1,6 @@
 """The date label of a landing job, and what the job remembers between runs."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from enum import Enum
 from typing import NamedTuple
 
@@ -19,6 +19,21 @@ class Cadence(Enum):
         utc = in_utc(clock)
         return (utc + LOCAL_OFFSET).date() if self is Cadence.DAILY else utc.date().replace(day=1)
 
+    def label_after(self, label: date) -> date:
+        if self is Cadence.DAILY:
+            return label + timedelta(days=1)
+        return (label.replace(day=1) + timedelta(days=31)).replace(day=1)
+
+    def newest_due(self, clock: datetime) -> date:
+        """The latest label whose data exist at ``clock``: today's, or that of the last complete month."""
+        label = self.label_at(clock)
+        return label if self is Cadence.DAILY else (label - timedelta(days=1)).replace(day=1)
+
+    def as_of(self, label: date, clock: datetime) -> date:
+        """The day that a run's reports take for today. For a month, it lies in the month after, whatever the clock."""
+        today, following = in_utc(clock).date(), self.label_after(label)
+        return today if self is Cadence.DAILY or today.replace(day=1) == following else following
+
 
 def in_utc(clock: datetime) -> datetime:
     """A reading without a zone is taken to be UTC already."""

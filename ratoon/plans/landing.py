@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from ratoon.lake.snapshots import SnapshotTable
 from ratoon.parallel import run_all
-from ratoon.plans.labels import Progress, in_utc
+from ratoon.plans.labels import Progress
 from ratoon.plans.manifest import Item, Manifest, read_manifest
 
 log = logging.getLogger(__name__)
@@ -40,14 +40,18 @@ def run(spark: SparkSession, manifest: Manifest, clock: datetime, extract_date:
 
     A failing item does not hold up the others, but the run then raises an ``ExceptionGroup`` and the label
     stays. The next run under the saved label lands only what is missing, as of the same day, while a run with
-    an explicit date lands everything. After a full success the label at ``clock`` is saved for the next run,
-    unless this was the rerun of an earlier date.
+    an explicit date lands everything. After a full success a later label is saved, that at ``clock`` if it is later,
+    so the next run cannot overwrite this one. A run that comes before its label is due repeats the newest date that
+    is, and no rerun of an earlier date moves the label. A monthly job always reports on the month of its label.
     """
     saved = manifest.saved_label.load()
     start = saved if extract_date is None else Progress(extract_date)
     if start is None:
         raise ValueError("this job has no saved label yet, so its first run needs a date")
-    start = start._replace(begun_on=start.begun_on or in_utc(clock).date())
+    cadence = manifest.cadence
+    if extract_date is None and start.label > cadence.newest_due(clock):
+        start = Progress(cadence.newest_due(clock))
+    start = start._replace(begun_on=start.begun_on or cadence.as_of(start.label, clock))
 
     names = [item.target.name for item in manifest.items]
     results = run_all(spark, lambda item: _land(item, start), manifest.items, manifest.items_at_once)
@@ -57,7 +61,8 @@ def run(spark: SparkSession, manifest: Manifest, clock: datetime, extract_date:
             manifest.saved_label.save(start._replace(landed=frozenset(outcomes.keys() - failures.keys())))
         raise ExceptionGroup(f"could not land {', '.join(failures)}", list(failures.values()))
 
-    following = saved if saved and saved.label > start.label else Progress(manifest.cadence.label_at(clock))
+    later = Progress(max(cadence.label_at(clock), cadence.label_after(start.label)))
+    following = saved if saved and saved.label > start.label else later
     manifest.saved_label.save(following)
     row_counts = {name: rows for name, rows in outcomes.items() if rows is not None}
     return Landing(start.label, following.label, [item.target for item in manifest.items], row_counts)

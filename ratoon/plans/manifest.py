@@ -19,11 +19,12 @@ from ratoon.payroll.items import period_before
 from ratoon.plans.labels import Cadence, SavedLabel
 from ratoon.plans.reports import configured_report
 from ratoon.sources.jdbc import Database, Split
+from ratoon.sources.layouts import Address, MappedTables, ReadOnce
 from ratoon.sources.tables import ParquetFolder, Source
 from ratoon.storage import StoragePath
 
 ITEM_KINDS = ("table", "report", "sql_file")
-ITEM_FIELDS = (*ITEM_KINDS, "options", "split")
+ITEM_FIELDS = (*ITEM_KINDS, "options", "split", "schema")
 
 
 class ManifestError(ValueError):
@@ -52,7 +53,10 @@ class Manifest:
 
 
 def read_manifest(spark: SparkSession, path: str, variables: Mapping[str, str] | None = None) -> Manifest:
-    """Load a manifest. ``${NAME}`` in any text is taken from ``variables``, which keeps passwords out of it."""
+    """Load a manifest for one run, in which each table of a database is read once.
+
+    ``${NAME}`` in any text is taken from ``variables``, which keeps passwords out of it.
+    """
     document = _substitute(json.loads(StoragePath(spark, path).read_text()), variables or {})
     _check_fields(document, "the manifest", ["system", "cadence", "lake", "connections"], ["items_at_once"])
     _check_fields(document["lake"], "lake", ["root", "database"])
@@ -62,12 +66,14 @@ def read_manifest(spark: SparkSession, path: str, variables: Mapping[str, str] |
         raise ManifestError(f"unknown cadence {document['cadence']!r}")
     items = []
     for connection in document["connections"]:
-        _check_fields(connection, "a connection", ["name", "source", "items"])
+        _check_fields(connection, "a connection", ["name", "source", "items"], ["inputs"])
         source = _source(spark, connection["source"], f"the source of {connection['name']}")
+        inputs = {name: _input(where, name) for name, where in connection.get("inputs", {}).items()}
+        tables = MappedTables(source, inputs)
         for item in connection["items"]:
             _check_fields(item, f"an item of {connection['name']}", ["group", "name"], ITEM_FIELDS)
             target = lake.table(system, _plain_name(item, "group"), _plain_name(item, "name"))
-            items.append(Item(target, _extract(spark, source, item, posixpath.dirname(path))))
+            items.append(Item(target, _extract(spark, tables, item, posixpath.dirname(path))))
     saved_label = SavedLabel(spark, f"{lake.root}/{system}/_labels/{document['cadence']}")
     at_once = document.get("items_at_once", Manifest.items_at_once)
     return Manifest(Cadence(document["cadence"]), saved_label, tuple(items), at_once)
@@ -77,7 +83,8 @@ def _source(spark: SparkSession, settings: Any, what: str) -> Source:
     if isinstance(settings, dict) and "jdbc" in settings:
         _check_fields(settings, what, ["jdbc"], ["options", "schema", "splits"])
         splits = {table: _split(split, table) for table, split in settings.get("splits", {}).items()}
-        return Database(spark, settings["jdbc"], settings.get("options", {}), settings.get("schema"), splits)
+        database = Database(spark, settings["jdbc"], settings.get("options", {}), splits=splits)
+        return ReadOnce(database, settings.get("schema"))
     _check_fields(settings, what, ["parquet"], ["only"])
     return ParquetFolder(spark, settings["parquet"], settings.get("only"))
 
@@ -87,21 +94,35 @@ def _split(settings: Any, name: str) -> Split:
     return Split(**settings)
 
 
-def _extract(spark: SparkSession, source: Source, item: dict, manifest_folder: str) -> Callable[[date], DataFrame]:
-    options = item.get("options", {})
-    if "split" in item and not ("sql_file" in item and isinstance(source, Database)):
+def _input(settings: Any, name: str) -> Address | dict[str, Address]:
+    if isinstance(settings, dict) and "kinds" in settings:
+        _check_fields(settings, f"the input {name}", ["kinds"])
+        return {kind: _address(where, kind) for kind, where in settings["kinds"].items()}
+    return _address(settings, name)
+
+
+def _address(settings: Any, name: str) -> Address:
+    _check_fields(settings, f"the input {name}", ["table"], ["schema"])
+    return Address(**settings)
+
+
+def _extract(spark: SparkSession, tables: MappedTables, item: dict, folder: str) -> Callable[[date], DataFrame]:
+    source, options = tables.source, item.get("options", {})
+    if "schema" in item and "table" not in item:
+        raise ManifestError(f"item {item['name']} cannot have a schema, as it is not a table")
+    if "split" in item and not ("sql_file" in item and isinstance(source, ReadOnce)):
         raise ManifestError(f"item {item['name']} cannot have a split, as it is not a SQL file for a database")
     match [kind for kind in ITEM_KINDS if item.get(kind)]:
         case ["table"]:
-            return lambda today: source[item["table"]]
+            return lambda today: Address(item["table"], item.get("schema")).read(source)
         case ["report"]:
             try:
                 configured_report(item["report"], options, date.min)
             except ValueError as error:
                 raise ManifestError(str(error)) from error
-            return lambda today: configured_report(item["report"], options, today)(source)
+            return lambda today: configured_report(item["report"], options, today)(tables)
         case ["sql_file"]:
-            sql = _read_sql(spark, item["sql_file"], manifest_folder)
+            sql = _read_sql(spark, item["sql_file"], folder)
             split = {"split": _split(item["split"], item["name"])} if "split" in item else {}
             return lambda today: source.query(sql, {"as_of": today, "period": period_before(today), **options}, **split)
     raise ManifestError(f"item {item['name']} needs exactly one of {', '.join(ITEM_KINDS)}")

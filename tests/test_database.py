@@ -11,6 +11,7 @@ from ratoon.payroll.report import premiums_at_source
 from ratoon.plans.landing import land_manifest
 from ratoon.sources.consistent import LoggedTable, roll_back
 from ratoon.sources.jdbc import Database, Split
+from ratoon.sources.layouts import ReadOnce
 from ratoon.sources.sql_text import as_subquery, bind
 from ratoon.workspace import unique_name
 from tests.support import bag, rows_of
@@ -132,3 +133,28 @@ def test_roll_back_repairs_rows_that_moved_between_ranges(spark):
     read_twice_and_missed = spark.sql("VALUES (1, 10), (1, 90), (3, 30) AS t(id, amount)")
     changes = spark.sql("VALUES (8, 'U', 1, 10), (9, 'U', 2, 80) AS t(change_position, change_type, id, amount)")
     assert rows_of(roll_back(read_twice_and_missed, changes, ["id"])) == bag((1, 10), (2, 80), (3, 30))
+
+
+def test_the_source_totals_the_premiums_of_exactly_one_period(database):
+    premiums = [f"addin_premi_{name}" for name in "traksi tetap teknis lainnya supervisi support".split()]
+    amounts = ", ".join(f"{name} DECIMAL(18,2)" for name in (*premiums, "monthly_incentive", "total_payable"))
+    execute(
+        database,
+        "CREATE TABLE payroll_data_items"
+        f" (id BIGINT, member_id BIGINT, periode VARCHAR(9), deleted_at TIMESTAMP, {amounts})",
+        """INSERT INTO payroll_data_items VALUES
+            (1, 7, '2023-12', NULL, 1, 2, 4, 8, 16, 32, 0.01, 90), (9, 7, '2023-12', NULL, 1, 1, 1, 1, 1, 1, NULL, 5),
+            (3, 7, '2023-12 ', NULL, 0, 0, 0, 0, 0, 0, 0, 0), (4, 7, '2023-11', NULL, 0, 0, 0, 0, 0, 0, 0, 0),
+            (5, 7, '2023-12', '2024-01-01 00:00:00', 0, 0, 0, 0, 0, 0, 0, 0)""",
+        # A list of rows pads its texts to one length.
+        "UPDATE payroll_data_items SET periode = RTRIM(periode) WHERE id <> 3",
+    )
+    assert rows_of(premiums_at_source(database, "2023-12")) == bag((1, 7, 63.01, 90), (9, 7, None, 5))
+
+
+def test_a_run_reads_each_table_of_a_database_once(database):
+    execute(database, "CREATE TABLE other.visits (id INT)", "INSERT INTO other.visits VALUES 1")
+    source = ReadOnce(database)
+    first = source.in_schema("OTHER")["VISITS"]
+    execute(database, "DROP TABLE other.visits")
+    assert rows_of(first) == rows_of(source.in_schema("OTHER")["VISITS"]) == bag((1,))

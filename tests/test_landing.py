@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from ratoon.farm.reports import work_order_completion
+from ratoon.payroll.report import monthly_payroll
 from ratoon.plans.backfill import backfill_payroll
 from ratoon.plans.labels import Cadence, Progress
 from ratoon.plans.landing import land_manifest
 from ratoon.plans.manifest import ManifestError, read_manifest
+from ratoon.sources.layouts import Address, MappedTables
+from ratoon.sources.lookups import of_kind
 from ratoon.sources.tables import ParquetFolder
-from tests.support import bag, records, rows_of, write_rows, write_tables
+from tests.support import TABLES, bag, records, rows_of, write_rows, write_tables
 
 DAY = date(2024, 1, 14)
 EVENING = datetime(2024, 1, 14, 18, 30)
@@ -99,6 +103,38 @@ def test_a_late_restart_still_reports_on_the_period_of_the_failed_run(spark, man
     assert rows_of(table.source_rows(december)) == bag(("2023-12",))
 
 
+def test_each_day_gets_its_own_date_however_early_or_often_the_job_runs(spark, manifest_of):
+    path, morning = manifest_of(ORDERS), datetime(2024, 1, 14, 1)
+    land_manifest(spark, path, morning, DAY)
+    runs = [land_manifest(spark, path, morning + timedelta(days=days)) for days in (1, 1, 2)]
+    assert [run.extract_date.day for run in runs] == [15, 15, 16]
+    assert [day.day for day in runs[-1].tables[0].dates()] == [14, 15, 16]
+
+
+def test_the_rerun_of_an_old_month_lands_that_month(spark, manifest_of, tmp_path):
+    path = manifest_of({"group": "report", "name": "due", "sql_file": "due.sql"}, cadence="monthly")
+    (tmp_path / "due.sql").write_text("SELECT :period AS period")
+    (table,) = land_manifest(spark, path, EVENING, date(2023, 6, 1)).tables
+    assert rows_of(table.source_rows(date(2023, 6, 1))) == bag(("2023-06",))
+
+
+def test_a_table_item_can_name_its_schema(spark, manifest_of, tmp_path):
+    write_rows(tmp_path / "data/archive/work_orders.parquet", "work_orders", [{"id": 9}])
+    path = manifest_of(ORDERS, ORDERS | {"group": "archive", "schema": "archive"})
+    assert land_manifest(spark, path, EVENING, DAY).row_counts == {"farm_orders": 2, "archive_orders": 1}
+
+
+def test_reports_over_a_table_per_dimension_give_the_same_rows(spark, untidy):
+    stacked = ParquetFolder(spark, untidy)
+    source, inputs = {name: stacked[name] for name in TABLES}, {}
+    for name in ("lookups", "locations"):
+        kinds = [row.kind for row in source.pop(name).select("kind").distinct().collect()]
+        source |= {kind: of_kind(stacked[name], kind).drop("kind") for kind in kinds}
+        inputs[name] = {kind: Address(kind) for kind in kinds}
+    for report in (work_order_completion, lambda tables: monthly_payroll(tables, DAY)):
+        assert rows_of(report(MappedTables(source, inputs))) == rows_of(report(stacked))
+
+
 def test_the_rerun_of_an_earlier_date_does_not_skip_the_saved_label(spark, manifest_of):
     path = manifest_of(ORDERS)
     assert land_manifest(spark, path, EVENING, DAY).next_label == date(2024, 1, 15)
@@ -127,3 +163,4 @@ def test_backfill_replaces_exactly_the_months_of_its_range(spark, lake, tmp_path
     assert backfill_payroll(tables, table, "2023-11", "2023-12") == 2
     assert dict(table.read().groupBy("extract_date").count().collect()) == {date(2023, 10, 1): 5, date(2023, 12, 1): 2}
     assert [day.month for day in table.dates()] == [10, 11, 12]
+    assert rows_of(table.source_rows(date(2023, 12, 1)), "periode") == bag(("2023-12",), ("2023-12",))
