@@ -30,6 +30,7 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         # No result may depend on the session's zone, so it is one far from UTC that has daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -40,6 +41,8 @@ def start_session(scratch: Path) -> SparkSession:
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
