@@ -35,7 +35,8 @@ def test_viterbi_finds_the_best_of_all_state_sequences(untrained):
         def chance_of(states):
             features = np.unravel_index(lines.values[start : start + size], FEATURE_SIZES)
             steps = sum(untrained.transitions[step] for step in itertools.pairwise((STATES, *states)))
-            return steps + sum(table[at] for table, own in zip(untrained.emissions, features) for at in zip(own, states))
+            seen = (table[at] for table, own in zip(untrained.emissions, features) for at in zip(own, states))
+            return steps + sum(seen)
 
         best = max(map(chance_of, itertools.product(range(STATES), repeat=size)))
         assert chance_of(found[start : start + size]) == pytest.approx(best)
@@ -49,7 +50,8 @@ def test_held_out_transcripts_with_names_and_decoys_are_recovered(spark):
         names = dict(zip(["system", "user", "assistant"], ["System", *speakers]))
         style = chance.choice(["{}: ", "**{}:** ", "### {}\n", "[10:02] <{}> "])
         decoys = ["", "", "", "\nNote: keep this.", "\n```\nUser: quoted\n```"]
-        truth = [(row["role"], row["text"] + chance.choice(decoys) * (row["role"] == "assistant")) for row in conversation]
+        said = [(row["role"], row["text"]) for row in conversation]
+        truth = [(role, text + chance.choice(decoys) * (role == "assistant")) for role, text in said]
         # Sometimes the assistant speaks first, so the order of the names does not give the roles away.
         truth = truth[1:] if len(truth) > 2 and chance.random() < 0.3 else truth
         labelled.append([(role, style.format(names[role]) + text) for role, text in truth])

@@ -27,7 +27,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
         (7, "too short", "a"),
     ]
     ids, texts, sources = map(list, zip(*rows))
-    docs = corpus(spark, texts, ids, lang=[None] * len(rows), source=sources).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = corpus(spark, texts, ids, lang=[None] * len(rows), source=sources)
+    docs = docs.withColumn("n_chars", F.lit(None).cast("long"))
     docs = with_extras(docs, "document digest kept spans copies size block")
     columns, kept = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:

@@ -40,7 +40,8 @@ def test_the_prior_is_recovered_from_simulated_hosts(spark):
     for _ in range(3000):
         rate, size = chance.betavariate(2, 8), chance.randint(1, 60)
         hosts.append((size, sum(chance.random() < rate for _ in range(size))))
-    assert fit_beta_prior(spark.createDataFrame(hosts, "documents long, failures long")) == pytest.approx((2, 8), rel=0.15)
+    prior = fit_beta_prior(spark.createDataFrame(hosts, "documents long, failures long"))
+    assert prior == pytest.approx((2, 8), rel=0.15)
 
 
 def test_host_verdicts_reach_the_documents_and_small_hosts_are_spared(spark):

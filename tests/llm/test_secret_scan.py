@@ -33,7 +33,8 @@ def known_spans(text):
 
 def test_known_forms_match_a_plain_search(spark, model):
     chance = random.Random(1)
-    parts = "token PassWord api_key apikey ſecret toKen = : \" ' AKIA ABCD1234 deadbeef0123 x.y 😀 é".split() + [" ", "\n"]
+    parts = "token PassWord api_key apikey ſecret toKen = : \" ' AKIA ABCD1234 deadbeef0123 x.y 😀 é".split()
+    parts += [" ", "\n"]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(400)] + ODD_TEXTS
     texts += ["a" * 23, "a" * 24, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16, "token=12345", "token=123456"]
     texts += ["f" * 100_000, "😀 secret: abcdef " * 10_000]

@@ -4,6 +4,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from ratoon.llm import queries
+from ratoon.llm.pii import redact_pii
 from ratoon.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, corpus, in_order, physical_plan, sample_rows, with_extras
 from tests.support import sample_folder
@@ -33,6 +34,12 @@ def test_nulls_repeats_clashing_names_and_no_rows(spark):
     assert count_tokens(corpus(spark, []), file).count() == 0
 
 
+def test_counting_can_follow_redaction_in_one_plan(spark):
+    docs = spark.read.parquet(f"{sample_folder('sf0.001')}/documents.parquet")
+    counted = count_tokens(redact_pii(docs), queries.tokenizer_file(queries.WORD_TOKENIZER))
+    assert min(in_order(counted, "n_tokens")) > 0
+
+
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     Tokenizer(models.WordLevel({"a": 0}, unk_token="a")).save(str(tmp_path / "words.json"))
     with pytest.raises(ValueError, match="byte-level BPE"):
@@ -43,5 +50,6 @@ def test_report_on_the_sample(spark):
     report = queries.token_counts(spark, sample_folder("sf0.01"))
     texts = [doc["text"] for doc in sample_rows()]
     counts = library_counts(queries.WORD_TOKENIZER, texts)
-    assert [row[1:] for row in sorted(report.collect())] == [(len(t.encode()), n, n > 2048) for t, n in zip(texts, counts)]
+    wanted = [(len(text.encode()), count, count > 2048) for text, count in zip(texts, counts)]
+    assert [row[1:] for row in sorted(report.collect())] == wanted
     assert "Exchange" not in physical_plan(report)
