@@ -54,11 +54,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     blocks = materialize_bucketed(rows.mapInArrow(partial(_to_blocks, shared), layout), "word_blocks", "block")
 
     vocabularies = blocks.where(F.col("shard").isNotNull()).select("shard", F.col("block").alias("asker"), "words")
-    # A count is given because the words are small, and coalescing by their size would pile their edges into few tasks.
-    asked = vocabularies.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
-    # Both uses of the vocabularies read all their columns, and so share one shuffle.
-    listed = F.when(F.col("asker") >= 0, F.split("words", " "))
-    words = asked.select(F.col("shard").alias("home"), F.explode(listed).alias("word")).distinct()
+    # Words are small beside their edges, which would spill if shards were coalesced by their size.
+    partitions = max(SHARDS_PER_GROUP, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    asked = vocabularies.repartition(partitions, "shard")
+    words = asked.select(F.col("shard").alias("home"), F.explode(F.split("words", " ")).alias("word")).distinct()
     answers = (
         asked.groupBy("shard")
         .cogroup(segment_words(words, model).groupBy("home"))
