@@ -38,22 +38,24 @@ def salted_join(
     """Inner join for a fan-out, whose output per key can be huge even when its input is not.
 
     Both sides are counted per key. Where their product is large, each side is dealt into slices by a hash of its rows,
-    and every pair of slices is joined as a block of about ``pairs_per_block`` results. ``partners_like`` may be any
+    and every pair of slices is joined as a block of up to ``pairs_per_block`` results. ``partners_like`` may be any
     cheaper frame with about as many rows per key, to be counted in their place.
     """
 
     def tally(side: DataFrame, is_row: bool) -> DataFrame:
         return side.where(all_present(*keys)).select(*keys, F.lit(is_row).alias("_is_row"))
 
+    # With a fixed number of partitions, adaptive execution cannot merge blocks because their input is small.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     height, width = F.count_if("_is_row").cast("double"), F.count_if(~F.col("_is_row"))
-    blocks = F.ceil(height * width / pairs_per_block)
+    needed = F.ceil(height * width / pairs_per_block)
+    # Blocks find their partitions by hash, which evens out only if there are several for each.
+    blocks = F.when(needed > 1, F.greatest(needed, F.least(F.lit(4 * partitions), F.ceil(F.sqrt(height * width)))))
     # Square blocks need the fewest copies.
     down = F.least(blocks, F.ceil(F.sqrt(F.try_divide(blocks * height, width))))
     grids = tally(rows, True).union(tally(partners if partners_like is None else partners_like, False)).groupBy(*keys)
     grids = grids.agg(down.alias("_down"), F.ceil(F.try_divide(blocks, down)).alias("_across"))
     heavy = broadcast_if_small(materialize(grids.where(F.col("_down") * F.col("_across") > 1), "heavy_keys"))
-    # With a fixed number of partitions, adaptive execution cannot merge blocks because their input is small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = [*keys, "_down", "_across"]
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
