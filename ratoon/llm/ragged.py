@@ -138,7 +138,7 @@ def pack(numbers: np.ndarray) -> bytes:
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packed: Iterable[bytes], dtype: type) -> np.ndarray:
+def unpack(packed: Iterable[bytes], dtype: type | np.dtype) -> np.ndarray:
     """Packed arrays, end to end."""
     width = np.dtype(dtype).itemsize
     parts = [np.frombuffer(zstandard.decompress(part), np.uint8).reshape(width, -1).T for part in packed]

@@ -29,9 +29,15 @@ from ratoon.llm.ragged import Ragged, chunks, covered, hash_windows, hash_words,
 # A shard takes the hashes of about this much text, a million or so, whatever the size of the corpus.
 SHARD_BYTES = 8 << 20
 
+# Entries travel in packed rows. A task deals to at most this many places, so that the rows stay large; more shards
+# than that are reached in further hops.
+FAN_OUT = 1024
+
 # What an entry is to its shard: to be looked up, also to be indexed, or already known to be a hit.
 PROBE, INDEXED, SETTLED = range(3)
 
+_ENTRY = np.dtype([("shard", "<i4"), ("code", "<i8"), ("id", "<i8"), ("role", "u1")])
+_PACKED = "shard int, entries binary"
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _CUT = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>>"
 
@@ -69,23 +75,40 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _hits(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], shards: int, both_sides: bool) -> DataFrame:
     """The ``codes`` of each ``doc_id`` that are indexed and that a smaller id has, or with ``both_sides`` any other."""
+    span = 1
+    while span * FAN_OUT < shards:
+        span *= FAN_OUT
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named = batch.filter(pc.is_valid(batch["doc_id"]))
             for chunk in chunks(named["text"]):
-                yield _deal(named["doc_id"][chunk].to_numpy(), entries_of(named[chunk]), shards, both_sides)
-
-    return (
-        # The order puts the smallest id first, and makes a repeated task form the same chunks.
-        rows.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(deal, "shard int, codes binary, ids binary, roles binary")
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda entries: _look_up(entries, both_sides), "doc_id long, codes array<long>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_set("codes")).alias("codes"))
-    )
+                entries = _condense(named["doc_id"][chunk].to_numpy(), entries_of(named[chunk]), shards, both_sides)
+                yield from _pack(entries, span).to_batches()
+
+    # The order puts the smallest id first, and makes a repeated task form the same chunks.
+    dealt = rows.sortWithinPartitions("doc_id", "text").mapInArrow(partial(deal, span), _PACKED)
+    while span > 1:
+        spread = dealt.withColumn("shard", F.col("shard") + F.pmod(F.hash("entries"), F.lit(span)))
+        span //= FAN_OUT
+        dealt = _per_shard(spread, shards, partial(_pack, span=span), _PACKED)
+    hits = _per_shard(dealt, shards, partial(_look_up, both_sides=both_sides), "doc_id long, code long")
+    return hits.groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
+
+
+def _per_shard(dealt: DataFrame, shards: int, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def unpack_and_work(packed: pa.Table) -> pa.Table:
+        return work(ragged.unpack(sorted(packed["entries"].to_pylist()), _ENTRY))
+
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(unpack_and_work, schema)
+
+
+def _pack(entries: np.ndarray, span: int) -> pa.Table:
+    """One row for every ``span`` consecutive shards, under the first of them."""
+    places = ragged.groups((entries["shard"] // span % FAN_OUT).astype(np.uint16))
+    parts = [entries[own] for own in places.values()]
+    firsts = pa.array([part["shard"][0] // span * span for part in parts], pa.int32())
+    return pa.table({"shard": firsts, "entries": pa.array(map(ragged.pack, parts), pa.binary())})
 
 
 def _block_width(window: int) -> int:
@@ -121,8 +144,8 @@ def _positions(words: Ragged, windows: Ragged, codes: pa.Array) -> np.ndarray:
     return ranges(words.starts(), windows.sizes)[pc.is_in(own, pa.array(wanted)).to_numpy(zero_copy_only=False)]
 
 
-def _deal(row_ids: np.ndarray, entries: Entries, shards: int, both_sides: bool) -> pa.RecordBatch:
-    """A chunk's entries as one packed row per shard: each distinct code under its smallest id, and the chunk's hits."""
+def _condense(row_ids: np.ndarray, entries: Entries, shards: int, both_sides: bool) -> np.ndarray:
+    """What a chunk sends to the shards: each distinct code under its smallest id, and the chunk's own hits."""
     rows, codes, for_shard, indexed = entries
     ids, homes = row_ids[rows], (for_shard % shards).astype(np.uint64)
     distinct, numbers = ragged.factorize(codes ^ homes << np.uint64(32))
@@ -134,21 +157,17 @@ def _deal(row_ids: np.ndarray, entries: Entries, shards: int, both_sides: bool)
 
     # A settled hit only passes through a shard, so it goes by its document instead of its possibly frequent code.
     passing = ragged.scramble(ids[settled].view(np.uint64)) % shards
-    dealt = ragged.groups(np.concatenate([homes[first], passing]).astype(np.min_scalar_type(shards)))
-    columns = {
-        "codes": np.concatenate([codes[first], codes[settled]]),
-        "ids": np.concatenate([ids[first], ids[settled]]),
-        "roles": np.concatenate([roles, np.full(len(passing), SETTLED)]).astype(np.uint8),
-    }
-    packed = {name: [ragged.pack(column[own]) for own in dealt.values()] for name, column in columns.items()}
-    schema = pa.schema({"shard": pa.int32()} | dict.fromkeys(columns, pa.binary()))
-    return pa.record_batch({"shard": list(dealt), **packed}, schema=schema)
-
-
-def _look_up(entries: pa.Table, both_sides: bool) -> pa.Table:
-    """The hits of one shard, as a row of codes for each document."""
-    codes, ids = (ragged.unpack(entries[name].to_pylist(), np.int64) for name in ("codes", "ids"))
-    roles = ragged.unpack(entries["roles"].to_pylist(), np.uint8)
+    sent = np.empty(len(first) + len(passing), _ENTRY)
+    sent["shard"] = np.concatenate([homes[first], passing])
+    sent["code"] = np.concatenate([codes[first], codes[settled]]).view(np.int64)
+    sent["id"] = np.concatenate([ids[first], ids[settled]])
+    sent["role"] = np.concatenate([roles, np.full(len(passing), SETTLED)])
+    return sent
+
+
+def _look_up(entries: np.ndarray, both_sides: bool) -> pa.Table:
+    """The hits of one shard."""
+    codes, ids, roles = (np.ascontiguousarray(entries[name]) for name in ("code", "id", "role"))
     index = pa.array(codes[roles == INDEXED])
     slots = pc.index_in(codes, index).fill_null(-1).to_numpy()
     found = np.flatnonzero((slots >= 0) & (roles != SETTLED))
@@ -159,9 +178,7 @@ def _look_up(entries: pa.Table, both_sides: bool) -> pa.Table:
         is_hit = np.bincount(slots[found][is_hit], minlength=len(index))[slots[found]] > 0
 
     hits = np.concatenate([found[is_hit], np.flatnonzero(roles == SETTLED)])
-    hits = hits[np.argsort(ids[hits], kind="stable")]
-    documents, sizes = np.unique(ids[hits], return_counts=True)
-    return pa.table({"doc_id": documents, "codes": Ragged(codes[hits], sizes).to_arrow()})
+    return pa.table({"doc_id": ids[hits], "code": codes[hits]})
 
 
 def _cut(window: int, texts: list[bytes], codes: pa.Array) -> pa.StructArray:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from ratoon.llm import queries
+from ratoon.llm import queries, repeats
 from ratoon.llm.duckdb_sql import REPEATED_PASSAGES
 from ratoon.llm.repeats import remove_repeats
 from tests.llm.support import ODD_TEXTS, assert_agrees_with_sql, corpus, prose, with_extras, words_of
@@ -29,8 +29,9 @@ def kept_words(result):
     return Counter((row.doc_id, row.n_words, row.n_removed, tuple(words_of(row.text))) for row in result.collect())
 
 
-@pytest.mark.parametrize("window", [1, 7, 10])
-def test_texts_of_few_words_with_null_and_repeated_ids(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 1024), (7, 2), (10, 3)])
+def test_texts_of_few_words_with_null_and_repeated_ids(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     chance = random.Random(window)
     texts = [" ".join(chance.choices("abc", k=chance.randint(0, 60))) for _ in range(150)] + ODD_TEXTS
     ids = [chance.choice([None, *range(-20, 60)]) for _ in texts]
@@ -43,7 +44,8 @@ def test_a_passage_is_found_at_every_offset_from_exactly_fifty_words(spark):
     common = prose(chance, 60)
     for offset in range(52):
         for passage in (prose(chance, 49), prose(chance, 50), common):
-            texts += [prose(chance, offset) + passage, prose(chance, chance.randint(0, 30)) + passage + prose(chance, 3)]
+            texts.append(prose(chance, offset) + passage)
+            texts.append(prose(chance, chance.randint(0, 30)) + passage + prose(chance, 3))
     chance.shuffle(texts)
     texts = [" ".join(words) for words in [common[:40], *texts]]
     found = kept_words(remove_repeats(corpus(spark, texts)))
