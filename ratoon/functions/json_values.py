@@ -23,7 +23,10 @@ _NUMBER = r"^(-?)(0|[1-9]\d*)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z"
 
 # VARIANT rounds a number to a double if it has an exponent or more digits than a decimal.
 _DECIMAL_DIGITS = 38
-_READ_AS_DOUBLE = rf"\d(?:[eE][-+\d]|[\d.]{{{_DECIMAL_DIGITS}}})"
+_READ_AS_DOUBLE = rf"-?+\d(?:[\d.]*+[eE]|[\d.]{{{_DECIMAL_DIGITS}}})"
+
+# A search that starts at a colon passes over most of an object at one comparison a character.
+_BEFORE_VALUE = r":\s*+"
 
 _END_MARK = "_end_of_text"
 
@@ -63,9 +66,9 @@ def parse_fields(text: Column, names: Sequence[str]) -> Column:
         return F.when(members.isNotNull(), F.struct(*(members[name].alias(name) for name in names)))
 
     wanted = T.StructType([T.StructField(name, T.VariantType()) for name in names])
-    flat = _using(parse_whole(_with_plain_whole_numbers(text), wanted), confirmed)
-    may_nest = F.locate("{", text, 2) > 0
-    return F.when(may_nest, _using(F.map_from_entries(parse_members(text)), picked)).otherwise(flat)
+    plain = _using(parse_whole(text, wanted), confirmed)
+    may_nest_or_round = text.rlike(rf"{_BEFORE_VALUE}(?:[{{\[]|{_READ_AS_DOUBLE})")
+    return F.when(may_nest_or_round, _using(F.map_from_entries(parse_members(text)), picked)).otherwise(plain)
 
 
 def parse_members(text: Column) -> Column:
@@ -126,8 +129,8 @@ def as_number(value: Column, data_type: T.DataType | str = "double") -> Column:
 
 def as_whole_number(value: Column, data_type: T.DataType | str = "bigint") -> Column:
     """7, 7.0 and 7e0 are all 7; a fraction, a quoted number and one that does not fit are null."""
-    stored_as = F.schema_of_variant(value)
-    return F.when((stored_as == "BIGINT") | stored_as.endswith(",0)"), value.try_cast(data_type))
+    # VARIANT prints an exact number without trailing zeros, and a rounded one always with a point.
+    return F.regexp_substr(F.to_json(value), F.lit(r"\A-?\d+\z")).try_cast(data_type)
 
 
 def as_type(value: Column, data_type: T.DataType) -> Column:
@@ -158,7 +161,7 @@ def scalar_identity(value: Column) -> Column:
 
 
 def _with_plain_whole_numbers(text: Column) -> Column:
-    """The same JSON with each whole number that would be read as a double spelled out in its exact digits."""
+    """The same object with each whole number that would be read as a double spelled out in its exact digits."""
 
     def spelled_out(token: Column) -> Column:
         sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, group) for group in range(1, 5))
@@ -166,10 +169,10 @@ def _with_plain_whole_numbers(text: Column) -> Column:
         power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
         zeros = power + F.length(whole) - F.length(digits)
         plain = F.concat(sign, F.ltrim(digits, F.lit("0")), F.repeat(F.lit("0"), zeros.cast("int")))
-        unchanged = F.when(~token.rlike(_NUMBER) | ~token.rlike(_READ_AS_DOUBLE), token)
+        unchanged = F.when(~token.rlike(_NUMBER) | ~token.rlike(f"^{_READ_AS_DOUBLE}"), token)
         return unchanged.when(digits == "", "0").when(zeros.between(0, _DECIMAL_DIGITS), plain).otherwise(token)
 
-    return F.when(text.rlike(_READ_AS_DOUBLE), _respelled(text, spelled_out)).otherwise(text)
+    return F.when(text.rlike(_BEFORE_VALUE + _READ_AS_DOUBLE), _respelled(text, spelled_out)).otherwise(text)
 
 
 def _with_numbered_keys(text: Column) -> Column:

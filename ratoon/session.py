@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Applied only where the cluster or the caller has not chosen a value.
 TUNING = {
+    # Landed JSON compresses about tenfold, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Split a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams here accept arbitrarily late rows, so their state has to live on disk, not on the heap.
