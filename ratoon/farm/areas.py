@@ -9,9 +9,9 @@ from ratoon.farm.dimensions import entries, orders
 from ratoon.functions.amounts import area_sum, or_zero, percent
 from ratoon.functions.nulls import all_present
 from ratoon.operators.sizing import broadcast_if_small
+from ratoon.sources.layouts import derived
 from ratoon.sources.lookups import lookup
 from ratoon.sources.tables import Tables
-from ratoon.workspace import materialize
 
 ORDER_CELL = ["work_order_id", "cell_id"]
 ENTRY_CELL = ["entry_id", "cell_id"]
@@ -27,10 +27,13 @@ def plan_side(tables: Tables) -> DataFrame:
     )
 
 
-def with_distinct_plan(tables: Tables) -> Tables:
-    """The tables with the view cut down to its distinct plan rows and stored, for jobs that use the plan repeatedly."""
-    plan = tables["work_order_view"].select("id", "id_cell_os", "area_cell_os", "id_operacao_os").distinct()
-    return ChainMap({"work_order_view": materialize(plan, "plan_rows")}, tables)
+def plan_rows(tables: Tables) -> DataFrame:
+    """The distinct plan rows of the flat view, which the reports of a run have in common."""
+    return derived(tables, _plan_rows)
+
+
+def _plan_rows(tables: Tables) -> DataFrame:
+    return plan_side(tables).distinct()
 
 
 def of_orders(tables: Tables, chosen: DataFrame) -> Tables:
@@ -59,12 +62,12 @@ def planned_cells(tables: Tables) -> DataFrame:
 
 def planned_areas(tables: Tables) -> DataFrame:
     """Every distinct cell and area in each order's plan, nulls included. A cell may have several areas."""
-    return plan_side(tables).select(*ORDER_CELL, "planned_area").distinct()
+    return plan_rows(tables).select(*ORDER_CELL, "planned_area").distinct()
 
 
 def planned_operations(tables: Tables) -> DataFrame:
     """The distinct operations planned per order and cell."""
-    return plan_side(tables).where(all_present("cell_id", "process_id")).select(*ORDER_CELL, "process_id").distinct()
+    return plan_rows(tables).where(all_present("cell_id", "process_id")).select(*ORDER_CELL, "process_id").distinct()
 
 
 def plan_lines(tables: Tables, *order_columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratoon.functions.text import code_and_name, label_of
 from ratoon.operators.hierarchy import with_ancestors
 from ratoon.operators.sizing import broadcast_if_small
+from ratoon.sources.layouts import SharedWork
 from ratoon.sources.lookups import lookup, of_kind
 from ratoon.sources.tables import Tables
 
@@ -107,6 +108,14 @@ def layers(tables: Tables) -> DataFrame:
 def cell_places(tables: Tables, up_to: str, *, required: bool) -> DataFrame:
     """Each farmed cell with the id (``farm_id``) and name (``farm``) of every level up to ``up_to``."""
     levels = PLACE_LEVELS[: PLACE_LEVELS.index(up_to) + 1]
+    if not isinstance(tables, SharedWork):
+        return _places(tables, levels, required)
+    columns = (column for level in levels for column in (f"{level}_id", level))
+    placed = tables.stored(_places).select("cell_id", *columns)
+    return placed.where(F.col(f"{up_to}_id").isNotNull()) if required else placed
+
+
+def _places(tables: Tables, levels: Sequence[str] = PLACE_LEVELS, required: bool = False) -> DataFrame:
     placed = with_ancestors(farmed_cells(tables), layers(tables), levels, required=required)
     return placed.withColumnsRenamed({f"{level}_description": level for level in levels})
 

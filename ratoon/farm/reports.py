@@ -9,6 +9,7 @@ from ratoon.functions.amounts import or_zero
 from ratoon.functions.dates import day_of
 from ratoon.functions.text import Choice, code_and_name, is_chosen
 from ratoon.operators.joins import salted_join
+from ratoon.sources.layouts import sharing
 from ratoon.sources.lookups import lookup
 from ratoon.sources.tables import Tables
 from ratoon.workspace import materialize
@@ -76,7 +77,7 @@ def completion_lines(tables: Tables) -> DataFrame:
     Headers can then be attached by an inner join. Spark can split that for an order with a vast plan, which it
     could not if the plan were the optional side of an outer join.
     """
-    mentioned = areas.plan_side(tables).select("work_order_id").distinct()
+    mentioned = areas.plan_rows(tables).select("work_order_id").distinct()
     blank = dimensions.orders(tables).select("work_order_id").join(mentioned, "work_order_id", "anti")
     return (
         areas.with_realized_area(planned_subprocesses(tables), tables)
@@ -94,7 +95,7 @@ def planned_subprocesses(tables: Tables) -> DataFrame:
     has_operation = F.col("cell_id").isNotNull() & F.col("process_id").isNotNull()
     label = F.when(has_operation, code_and_name("subprocess_code", "subprocess"))
     return (
-        areas.plan_side(tables)
+        areas.plan_rows(tables)
         .join(dimensions.process_paths(tables), "process_id", "left")
         .select(*ORDER_CELL, "planned_area", label.alias("label"))
         .distinct()
@@ -113,9 +114,9 @@ def entry_progress(tables: Tables) -> DataFrame:
     executions = dimensions.entries(tables).select(
         "entry_id", "work_order_id", F.col("code").alias("entry_code"), "execution_date"
     )
-    tables = areas.with_distinct_plan(tables)
+    tables = sharing(tables)
     return (
-        salted_join(executions, progress_plan(tables), ["work_order_id"], partners_like=areas.plan_side(tables))
+        salted_join(executions, progress_plan(tables), ["work_order_id"], partners_like=areas.plan_rows(tables))
         .join(areas.realized_by_entry(tables), ENTRY_CELL, "left")
         .join(areas.planted_varieties(tables), ENTRY_CELL, "left")
         .join(dimensions.process_paths(tables), "process_id", "left")

@@ -19,8 +19,8 @@ from ratoon.payroll.items import period_before
 from ratoon.plans.labels import Cadence, SavedLabel
 from ratoon.plans.reports import configured_report
 from ratoon.sources.jdbc import Database, Split
-from ratoon.sources.layouts import Address, MappedTables, ReadOnce
-from ratoon.sources.tables import ParquetFolder, Source
+from ratoon.sources.layouts import Address, MappedTables, ReadOnce, SharedWork
+from ratoon.sources.tables import ParquetFolder, Source, Tables
 from ratoon.storage import StoragePath
 
 ITEM_KINDS = ("table", "report", "sql_file")
@@ -69,11 +69,11 @@ def read_manifest(spark: SparkSession, path: str, variables: Mapping[str, str] |
         _check_fields(connection, "a connection", ["name", "source", "items"], ["inputs"])
         source = _source(spark, connection["source"], f"the source of {connection['name']}")
         inputs = {name: _input(where, name) for name, where in connection.get("inputs", {}).items()}
-        tables = MappedTables(source, inputs)
+        tables = SharedWork(MappedTables(source, inputs))
         for item in connection["items"]:
             _check_fields(item, f"an item of {connection['name']}", ["group", "name"], ITEM_FIELDS)
             target = lake.table(system, _plain_name(item, "group"), _plain_name(item, "name"))
-            items.append(Item(target, _extract(spark, tables, item, posixpath.dirname(path))))
+            items.append(Item(target, _extract(spark, source, tables, item, posixpath.dirname(path))))
     saved_label = SavedLabel(spark, f"{lake.root}/{system}/_labels/{document['cadence']}")
     at_once = document.get("items_at_once", Manifest.items_at_once)
     return Manifest(Cadence(document["cadence"]), saved_label, tuple(items), at_once)
@@ -106,8 +106,10 @@ def _address(settings: Any, name: str) -> Address:
     return Address(**settings)
 
 
-def _extract(spark: SparkSession, tables: MappedTables, item: dict, folder: str) -> Callable[[date], DataFrame]:
-    source, options = tables.source, item.get("options", {})
+def _extract(
+    spark: SparkSession, source: Source, tables: Tables, item: dict, folder: str
+) -> Callable[[date], DataFrame]:
+    options = item.get("options", {})
     if "schema" in item and "table" not in item:
         raise ManifestError(f"item {item['name']} cannot have a schema, as it is not a table")
     if "split" in item and not ("sql_file" in item and isinstance(source, ReadOnce)):

@@ -1,6 +1,6 @@
 """Sources whose tables are not laid out as the reports expect them, or should not be read more than once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from threading import Lock
@@ -9,9 +9,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratoon.sources.tables import Source
+from ratoon.sources.tables import Source, Tables
 from ratoon.workspace import materialize
 
+Derivation = Callable[[Tables], DataFrame]
+
 
 class Address(NamedTuple):
     """Where a table lies in a source. Without a schema it is in the source's own."""
@@ -71,3 +73,30 @@ class ReadOnce:
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None, **options: Any) -> DataFrame:
         return self.source.query(sql, parameters, **options)
+
+
+@dataclass(frozen=True)
+class SharedWork:
+    """The inputs of several reports in one run. What they all derive from those is computed on first use and stored."""
+
+    tables: Tables
+    _stored: dict[Derivation, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _locks: dict[Derivation, Any] = field(default_factory=dict, init=False, repr=False)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+    def stored(self, derive: Derivation) -> DataFrame:
+        with self._locks.setdefault(derive, Lock()):
+            if derive not in self._stored:
+                self._stored[derive] = materialize(derive(self.tables), derive.__name__.strip("_"))
+        return self._stored[derive]
+
+
+def sharing(tables: Tables) -> SharedWork:
+    return tables if isinstance(tables, SharedWork) else SharedWork(tables)
+
+
+def derived(tables: Tables, derive: Derivation) -> DataFrame:
+    """``derive(tables)``, from the stored copy if the tables share their work."""
+    return tables.stored(derive) if isinstance(tables, SharedWork) else derive(tables)

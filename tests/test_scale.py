@@ -18,9 +18,10 @@ from ratoon.operators.intervals import overlapping_pairs
 from ratoon.operators.joins import join_groups, salted_join, within_range_of
 from ratoon.operators.sizing import broadcast_if_small
 from ratoon.payroll import queries as payroll
+from ratoon.sources.layouts import SharedWork
 from ratoon.sources.tables import ParquetFolder
 from ratoon.workspace import materialize, shared_folder
-from tests.support import TABLES, executed_plan, settings
+from tests.support import TABLES, executed_plan, rows_of, settings
 
 # No side is small enough to broadcast, and a few kilobytes already make a partition skewed.
 AS_IF_HUGE = {
@@ -128,6 +129,24 @@ def test_the_progress_report_goes_back_to_the_view_no_second_time(spark, untidy)
     assert not any("work_order_view" in file for file in farm.entry_progress(spark, untidy).inputFiles())
 
 
+def test_the_reports_of_a_run_share_one_copy_of_the_plan_and_the_places(spark, untidy):
+    tables = ParquetFolder(spark, untidy)
+    run, folders = SharedWork(tables), set()
+    for report in (reports.work_order_completion, reports.entry_progress, reports.entry_monitoring):
+        rows = report(run)
+        assert rows_of(rows) == rows_of(report(tables))
+        assert not any("locations" in file for file in rows.inputFiles())
+        folders |= {file.split("/")[-2] for file in rows.inputFiles()}
+    assert [sum(folder.startswith(name) for folder in folders) for name in ("plan_rows", "places")] == [1, 1]
+
+
+def test_a_filtered_report_leaves_the_shared_plan_whole(spark, untidy):
+    tables = ParquetFolder(spark, untidy)
+    run = SharedWork(tables)
+    narrowed = reports.work_order_completion(run, status="Open").count()
+    assert 0 < narrowed < reports.work_order_completion(run).count() == reports.work_order_completion(tables).count()
+
+
 def test_chosen_orders_narrow_the_view_and_the_entries_before_any_aggregate(spark, untidy):
     steps = farm.work_order_completion_filtered(spark, untidy)._jdf.queryExecution().optimizedPlan().toString()
     for scan in ("id_cell_os", "execution_date"):
