@@ -14,9 +14,12 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratoon.workspace import new_folder
+
 RESPONSES = "request_id bigint, url string, status_code int, body string, error string"
 SENT = "sent_body string, content_type string"
 
@@ -111,6 +114,9 @@ class HttpClient:
 
     A task sends about ``requests_per_task``, which is all that its loss can send twice. With ``keep_sent``, responses
     also show the body and content type that went out.
+
+    ``tasks_at_once`` protects the remote side from a large cluster: the requests then go out in waves of that many
+    tasks, and each wave's responses are stored before the next begins.
     """
 
     transport: Transport = over_network
@@ -118,6 +124,7 @@ class HttpClient:
     requests_per_task: int = 500
     connections_per_task: int = 4
     keep_sent: bool = False
+    tasks_at_once: int | None = None
 
     def send(self, requests: DataFrame) -> DataFrame:
         """One response per distinct ``request_id`` of rows with ``method``, ``url``, ``headers`` and ``payload``.
@@ -125,8 +132,27 @@ class HttpClient:
         A payload is text, or a struct or map of form fields.
 
         A request that gets no answer keeps its row, with the cause in ``error``. Requests go out whenever the
-        result is computed, and again if a task is retried, so write it down before using it.
+        result is computed, and again if a task is retried, so write it down before using it. Waves are the
+        exception: they are sent and stored by this call.
         """
+        # Requests are small but slow, so their number of tasks must not be left to follow from their size.
+        tasks = max(1, math.ceil(requests.count() / self.requests_per_task))
+        if self.tasks_at_once is None:
+            return self._in_tasks(requests, tasks)
+        waves = math.ceil(tasks / self.tasks_at_once)
+        return self._in_waves(requests, waves, math.ceil(tasks / waves))
+
+    def _in_waves(self, requests: DataFrame, waves: int, tasks: int) -> DataFrame:
+        spark, folder = requests.sparkSession, new_folder(requests.sparkSession, "request_waves")
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
+        dealt.repartition("wave").write.partitionBy("wave").parquet(f"{folder}/requests")
+        waiting = spark.read.schema(dealt.schema).parquet(f"{folder}/requests")
+        for wave in range(waves):
+            responses = self._in_tasks(waiting.where(F.col("wave") == wave).drop("wave"), tasks)
+            responses.write.parquet(f"{folder}/responses", mode="append")
+        return spark.read.schema(responses.schema).parquet(f"{folder}/responses")
+
+    def _in_tasks(self, requests: DataFrame, tasks: int) -> DataFrame:
         schema = StructType.fromDDL(f"{RESPONSES}, {SENT}" if self.keep_sent else RESPONSES)
         arrow_schema = to_arrow_schema(schema)
 
@@ -137,8 +163,6 @@ class HttpClient:
                         rows = batch.slice(start, RESPONSES_PER_BATCH).to_pylist()
                         yield pa.RecordBatch.from_pylist(list(pool.map(self._exchange, rows)), arrow_schema)
 
-        # Requests are small but slow, so their number of tasks must not be left to follow from their size.
-        tasks = max(1, math.ceil(requests.count() / self.requests_per_task))
         return requests.repartition(tasks, "request_id").dropDuplicates(["request_id"]).mapInArrow(send_all, schema)
 
     def _exchange(self, request: Mapping[str, Any]) -> dict[str, Any]:

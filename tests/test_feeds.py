@@ -211,3 +211,19 @@ def test_forms_are_encoded_and_sent_in_short_tasks(spark):
         (body, "application/x-www-form-urlencoded"): 99,
     }
     assert max(rows_of(responses, "task").values()) < 25
+
+
+def test_waves_bound_the_requests_in_flight_and_send_each_once(log_of):
+    def timed(request, timeout):
+        began = time.time()
+        time.sleep(0.1)
+        return Response(200, json.dumps([began, time.time()]))
+
+    client = HttpClient(timed, requests_per_task=2, connections_per_task=1, tasks_at_once=2)
+    requests = log_of(*(call(number % 12, None) for number in range(16)))
+    responses = client.send(requests)
+    assert rows_of(responses, "request_id") == bag(*((number,) for number in range(12)))
+    assert rows_of(responses, "body") == rows_of(responses, "body")
+    spans = [json.loads(row.body) for row in responses.collect()]
+    assert max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans) <= 2
+    assert client.send(requests.where("false")).isEmpty()
