@@ -53,10 +53,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     layout = StructType.fromDDL(_BLOCK_COLUMNS).add("document", document)
     blocks = materialize_bucketed(rows.mapInArrow(partial(_to_blocks, shared), layout), "word_blocks", "block")
 
-    vocabularies = blocks.where(F.col("shard").isNotNull()).select("shard", F.col("block").alias("asker"), "words")
-    # Words are small beside their edges, which would spill if shards were coalesced by their size.
-    partitions = max(SHARDS_PER_GROUP, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    asked = vocabularies.repartition(partitions, "shard")
+    asked = _dealt_to_shards(blocks.where(F.col("shard").isNotNull()))
     words = asked.select(F.col("shard").alias("home"), F.explode(F.split("words", " ")).alias("word")).distinct()
     answers = (
         asked.groupBy("shard")
@@ -91,6 +88,21 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("text", once(text_of(F.make_valid_utf8(as_bytes.cast("string")))))
 
 
+def _dealt_to_shards(vocabularies: DataFrame) -> DataFrame:
+    """The ``words`` that each block, as ``asker``, sends to a ``shard``, partitioned by shard.
+
+    The lattice and the answers share this shuffle only if Spark plans the same scan for both. So the block travels
+    in one column with its words, from which the lattice cannot prune it.
+    """
+    # Words are small beside their edges, which would spill if shards were coalesced by their size.
+    partitions = max(SHARDS_PER_GROUP, int(vocabularies.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    requests = vocabularies.select("shard", once(F.concat_ws(" ", "block", "words")).alias("request"))
+    asker = F.substring_index("request", " ", 1)
+    words = F.substr("request", F.length(asker) + 2)
+    dealt = requests.repartition(partitions, "shard")
+    return dealt.select("shard", asker.cast("long").alias("asker"), words.alias("words"))
+
+
 def _to_blocks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block, a row of slots for every document and a row of words for every shard."""
     ragged.use_one_allocator()

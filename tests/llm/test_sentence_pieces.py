@@ -11,7 +11,7 @@ from ratoon.llm.lattice import segment_words
 from ratoon.llm.piece_model import PieceModel
 from ratoon.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.support import ODD_TEXTS, corpus, in_order, physical_plan, sample_rows, with_extras
-from tests.support import sample_folder
+from tests.support import executed_plan, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,4 @@ def test_report_on_the_sample_shuffles_only_vocabularies(spark, library):
     assert physical_plan(report).count("Exchange hashpartitioning") == 3
     wanted = library.encode([doc["text"] for doc in sample_rows()])
     assert [row[1:] for row in sorted(report.collect())] == [(ids, len(ids), True) for ids in wanted]
+    assert "ReusedExchange" in executed_plan(report)
