@@ -15,6 +15,9 @@ from ratoon.llm.piece_model import PieceModel
 # Every edge carries its word and every position a whole path, so the work grows with the square of the length.
 MAX_WORD_LENGTH = 64
 
+# No substring is cut longer than the longest piece that shares this many first letters with it.
+STEM_LENGTH = 4
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to distinct rows that hold a normalized ``word``.
@@ -22,45 +25,62 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     A word longer than ``MAX_WORD_LENGTH``, or one that no pieces spell, gets no row or null ``ids``. If the rows are
     already partitioned by some of their columns, nothing is shuffled.
     """
-    pieces = words.sparkSession.createDataFrame(_piece_table(model))
+    # Both tables are bounded by the vocabulary.
+    pieces, stems = (F.broadcast(words.sparkSession.createDataFrame(of(model))) for of in (_piece_table, _stem_table))
     keys = ["word", *words.drop("word").columns]
-    length, start, end = F.length("word"), F.col("start"), F.col("end")
+    length, start, size = F.length("word"), F.col("start"), F.col("size")
+    longest = F.least(F.coalesce("longest", F.lit(STEM_LENGTH - 1)), F.length("rest"))
     edges = (
         words.where(length.between(1, MAX_WORD_LENGTH))
         # Grouping sorts the edges, which is quick if they are made in order.
         .sortWithinPartitions(*keys)
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + max(map(len, model.ids)), length))))
-        .join(F.broadcast(pieces), F.substring("word", start + 1, end - start) == F.col("piece"))
+        .withColumn("rest", F.substr("word", start + 1))
+        .join(stems, F.substring("rest", 1, STEM_LENGTH) == F.col("stem"), "left")
+        .withColumn("size", F.explode(F.sequence(F.lit(1), longest)))
+        .join(pieces, F.substring("rest", F.lit(1), size) == F.col("piece"))
     )
-    lattices = edges.groupBy(*keys).agg(F.collect_list(F.struct("start", "end", "id", "score")).alias("edges"))
+    edge = F.struct("start", (start + size).alias("end"), "size", "id", "score")
+    lattices = edges.groupBy(*keys).agg(F.collect_list(edge).alias("edges"))
     return lattices.select(*words.columns, _best_path(F.col("edges"), length, model.is_bpe).alias("ids"))
 
 
 def _best_path(edges: Column, length: Column, is_bpe: bool) -> Column:
-    """The fold keeps, for each position so far, the score and the ids of the best path that ends there."""
-
-    def extended(path: Column, edge: Column) -> Column:
-        if is_bpe:
-            merges = F.transform(edge.score, lambda priority: priority - edge.start)
-            merged = F.sort_array(F.concat(path.score, merges), asc=False)
-            score = F.when(F.size(edge.score) > 0, merged).otherwise(path.score)
-        else:
-            score = path.score + edge.score
-        # Of equal scores, the path whose last piece is longest wins.
-        fields = score.alias("score"), (-edge.start).alias("tie"), F.concat(path.ids, F.array(edge.id)).alias("ids")
-        return F.when(path.isNotNull(), F.struct(*fields))
+    """The fold keeps, for each position so far, the score and the ids of the best path that ends there.
+
+    Where no path ends, both are null, and a null score loses to any other.
+    """
+
+    def extended(score: Column, edge: Column) -> Column:
+        if not is_bpe:
+            return score + edge.score
+        merges = F.transform(edge.score, lambda priority: priority - edge.start)
+        return F.when(edge["size"] > 1, F.sort_array(F.concat(score, merges), asc=False)).otherwise(score)
 
     def advance(best: Column, end: Column) -> Column:
-        arriving = F.filter(edges, lambda edge: edge.end == end)
-        candidates = F.transform(arriving, lambda edge: extended(best[edge.start], edge))
-        return F.concat(best, F.array(F.array_max(candidates)))
+        # Of equal scores, the path whose last piece is longest wins.
+        def candidate(edge: Column) -> Column:
+            score = extended(best[edge.start].score, edge)
+            return F.struct(score.alias("score"), edge["size"].alias("size"), edge.id.alias("id"))
+
+        def path(winner: Column) -> Column:
+            ids = F.concat(best[end - winner["size"]].ids, F.array(winner.id))
+            return F.struct(winner.score.alias("score"), ids.alias("ids"))
+
+        candidates = F.transform(F.filter(edges, lambda edge: edge.end == end), candidate)
+        return F.concat(best, F.transform(F.array(F.array_max(candidates)), path))
 
     nothing = F.array().cast("array<int>")
-    origin = F.struct((nothing if is_bpe else F.lit(0.0)).alias("score"), F.lit(0).alias("tie"), nothing.alias("ids"))
+    origin = F.struct((nothing if is_bpe else F.lit(0.0)).alias("score"), nothing.alias("ids"))
     return F.aggregate(F.sequence(F.lit(1), length), F.array(origin), advance, lambda best: F.element_at(best, -1).ids)
 
 
+def _stem_table(model: PieceModel) -> pa.Table:
+    """For the first letters of any piece, the length of the longest piece that begins with them."""
+    longest = {piece[:STEM_LENGTH]: len(piece) for piece in sorted(model.ids, key=len) if len(piece) >= STEM_LENGTH}
+    return pa.table({"stem": pa.array(longest.keys(), pa.string()), "longest": pa.array(longest.values(), pa.int32())})
+
+
 def _piece_table(model: PieceModel) -> pa.Table:
     scores = _merge_priorities(model) if model.is_bpe else model.scores
     return pa.table(
