@@ -31,7 +31,11 @@ from ratoon.llm.ragged import Ragged, broadcast_model, chunks, code_words, group
 from ratoon.workspace import materialize_bucketed
 
 BLOCK_BYTES = 16 << 20
-BLOCKS_PER_GROUP = 64
+
+# A word is segmented once for each group. A group takes a run of blocks from each of its partitions, 8 GB of text in
+# all, which leaves a few megabytes of words to a shard.
+PARTITIONS_PER_GROUP = 64
+BLOCKS_PER_RUN = 8
 SHARDS_PER_GROUP = 256
 
 _BLOCK_COLUMNS = "block long, slots binary, shard long, words string"
@@ -111,7 +115,8 @@ def _to_blocks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for number, rows in enumerate(blocks):
         block = number << 32 | partition
         shards, slots = _vocabulary_and_slots(model.value, rows["text"])
-        shard_ids = [block // BLOCKS_PER_GROUP * SHARDS_PER_GROUP + shard for shard in shards]
+        group = (number // BLOCKS_PER_RUN) << 32 | partition // PARTITIONS_PER_GROUP
+        shard_ids = [group * SHARDS_PER_GROUP + shard for shard in shards]
         types = {"slots": pa.binary(), "shard": pa.int64(), "words": pa.string(), "document": rows["document"].type}
         for count, filled in (
             (len(slots), {"slots": slots, "document": rows["document"]}),
