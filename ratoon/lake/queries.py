@@ -11,6 +11,7 @@ from ratoon.lake import audit, changes, orders
 from ratoon.lake.current import CurrentTable
 from ratoon.lake.orders import LANDED_ENTRIES, LANDED_ORDERS, order_fields
 from ratoon.lake.records import snapshots_of, write_latest_typed
+from ratoon.lake.restatements import restatements
 from ratoon.run_dates import AS_OF
 from ratoon.sources.schemas import WORK_ORDERS, fields_of
 from ratoon.sources.tables import ParquetFolder
@@ -31,6 +32,11 @@ def lake_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_feed(_order_snapshots(spark, data_dir), order_fields("status", "closing_date", "team_id"))
 
 
+def lake_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each landed report that appeared, vanished or changed in number, snapshot by snapshot."""
+    return restatements(ParquetFolder(spark, data_dir)["report_snapshots"])
+
+
 def lake_order_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the versions of each order's status and team, with their validity dates."""
     versions = changes.history(_order_snapshots(spark, data_dir), order_fields("status", "team_id"))

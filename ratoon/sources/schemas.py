@@ -11,6 +11,10 @@ WORK_ORDER_ENTRIES = """
     id bigint, work_order_id bigint, code string, execution_date timestamp_ntz, closing_date timestamp_ntz,
     status int
 """
+ENTRY_CHANGES = """
+    position bigint, committed_at timestamp_ntz, change_type string, entry_id bigint, new_work_order_id bigint,
+    new_code string, new_execution_date timestamp_ntz, new_closing_date timestamp_ntz, new_status int
+"""
 CELL_ENTRIES = "id bigint, work_order_entry_id bigint, cell_agr_id bigint, total_area decimal(18,4)"
 CONTRIBUTION_DETAILS = """
     bpjs_report_id bigint, payroll_data_item_id bigint, member_id bigint, bpjs_def string,

@@ -38,3 +38,15 @@ SELECT periode,
 FROM bpjs_report_details JOIN lookups ON id = bpjs_report_id AND kind = 'bpjs_report'
 WHERE deleted_at IS NULL GROUP BY 1, 2
 """
+
+REPLICATED_ENTRIES = """
+WITH deciding AS (
+    SELECT * FROM entry_changes
+    WHERE position > ALL (SELECT position FROM entry_changes WHERE committed_at < TIMESTAMP '2024-01-01')
+    QUALIFY position = max(position) OVER (PARTITION BY entry_id))
+SELECT id, work_order_id, code, execution_date, closing_date, status, NULL::BIGINT AS last_position
+FROM work_order_entries ANTI JOIN deciding ON id = entry_id
+UNION ALL
+SELECT entry_id, new_work_order_id, new_code, new_execution_date, new_closing_date, new_status, position
+FROM deciding WHERE change_type <> 'delete'
+"""

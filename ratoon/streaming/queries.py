@@ -4,20 +4,28 @@ Each works off the files that have arrived and returns its stored result. Called
 it resumes; by default it starts afresh in the session's shared folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratoon.lake.envelope import unwrap
 from ratoon.lake.orders import LANDED_ORDERS
 from ratoon.lake.records import snapshots_of
 from ratoon.sources import schemas
+from ratoon.sources.consistent import roll_back, row_images
 from ratoon.sources.tables import ParquetFolder
 from ratoon.streaming.contributions import ContributionTotals
 from ratoon.streaming.fieldwork import CellCompletion, DailyArea
 from ratoon.streaming.job import file_stream
 from ratoon.streaming.landing import EntryLanding, ResponseLanding
+from ratoon.streaming.replica import Replica
 from ratoon.streaming.statuses import StatusChanges
 from ratoon.workspace import new_folder
 
+# The replica of the entries begins as they stood when this day began.
+REPLICA_BEGINS = date(2024, 1, 1)
+
 
 def stream_entry_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the entries by closing month, and return the landed table decoded."""
@@ -70,3 +78,20 @@ def stream_contribution_totals(spark: SparkSession, data_dir: str, output: str |
     job = ContributionTotals(spark, output or new_folder(spark, "contribution_totals"))
     job.run(file_stream(spark, tables.path_of("bpjs_report_details"), schemas.CONTRIBUTION_DETAILS), tables)
     return job.read()
+
+
+def stream_entry_replica(
+    spark: SparkSession, data_dir: str, output: str | None = None, begins: date = REPLICA_BEGINS
+) -> DataFrame:
+    """Follow the entries' change log from the last change committed before ``begins``, and return the lake copy."""
+    tables = ParquetFolder(spark, data_dir)
+    job = Replica(spark, output or new_folder(spark, "entry_replica"), schemas.WORK_ORDER_ENTRIES, ["id"])
+    if job.position() is None:
+        log = tables["entry_changes"]
+        last_before = F.max(F.when(F.col("committed_at") < F.lit(begins), F.col("position")))
+        position = log.agg(F.coalesce(last_before, F.min("position") - 1, F.lit(0))).first()[0]
+        later = row_images(log.where(F.col("position") > position), "old_", id="entry_id")
+        job.begin(roll_back(tables["work_order_entries"], later, ["id"]), position)
+    changes = file_stream(spark, tables.path_of("entry_changes"), schemas.ENTRY_CHANGES)
+    job.run(row_images(changes, "new_", id="entry_id"))
+    return job.read()

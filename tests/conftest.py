@@ -12,8 +12,9 @@ from tests.support import TABLES, sample_folder, start_session, write_tables
 # All that the source tables guarantee: these columns are never null, and these tables never repeat an id.
 NEVER_NULL = """
     id kind cell_area_id db_name table_name extract_date request_id feed body_format url method fetched_at
+    position committed_at change_type entry_id
 """.split()
-UNIQUE_IDS = ("work_orders", "work_order_entries", "cell_entries", "locations", "lookups", "payroll_data_items")
+UNIQUE_IDS = "work_orders work_order_entries cell_entries locations lookups payroll_data_items entry_changes".split()
 
 
 @pytest.fixture(scope="session")

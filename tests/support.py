@@ -17,7 +17,7 @@ from ratoon.session import build_session
 
 TABLES = """
     work_orders work_order_view work_order_entries cell_entries plant_entries locations cell_area_cultures lookups
-    payroll_data_items bpjs_report_details lake_snapshots api_exchanges
+    payroll_data_items bpjs_report_details lake_snapshots api_exchanges entry_changes report_snapshots
 """.split()
 
 
