@@ -136,18 +136,24 @@ def as_whole_number(value: Column, data_type: T.DataType | str = "bigint") -> Co
 def as_type(value: Column, data_type: T.DataType) -> Column:
     """A VARIANT as a landed column of ``data_type``; null if it holds anything else."""
     match data_type:
-        case T.StringType():
-            return as_text(value)
         case T.IntegralType():
             return as_whole_number(value, data_type)
         case T.FractionalType():
             return as_number(value, data_type)
         case T.BooleanType():
             return F.when(json_type(value) == "boolean", value.try_cast(data_type))
+    return string_as_type(as_text(value), data_type)
+
+
+def string_as_type(text: Column, data_type: T.DataType) -> Column:
+    """The content of a JSON string as one of the types that are landed as strings; null if it spells none."""
+    match data_type:
+        case T.StringType():
+            return text
         case T.TimestampNTZType():
-            return read_timestamp(as_text(value), millis=True)
+            return read_timestamp(text, millis=True)
         case T.DateType():
-            return read_date(F.regexp_replace(as_text(value), r"T00:00:00\.000\z", ""))
+            return read_date(F.regexp_replace(text, r"T00:00:00\.000\z", ""))
     raise TypeError(f"cannot read a JSON value as {data_type.simpleString()}")
 
 

@@ -6,10 +6,11 @@ the wrong type read as null. Functions here take ``(extract_date, json_field)``
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from ratoon.functions.flat_json import flat_token, is_flat_object, token_as_type
 from ratoon.functions.json_values import as_type, evaluated_once, parse_fields
 from ratoon.functions.text import first_where
 from ratoon.lake.envelope import JSON_FIELD
@@ -36,10 +37,17 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def with_fields(snapshots: DataFrame, fields: StructType) -> DataFrame:
     """Add the typed ``fields`` and ``is_object``, which says whether the row is a JSON object at all."""
-    parse = evaluated_once(parse_fields(F.col(JSON_FIELD), fields.names))
-    parsed = snapshots.withColumn("_object", parse)
-    typed = {field.name: as_type(F.col("_object")[field.name], field.dataType) for field in fields}
-    return parsed.withColumns({**typed, "is_object": F.col("_object").isNotNull()}).drop("_object")
+    text, is_flat, members = F.col(JSON_FIELD), F.col("_parsed").isNull(), F.col("_parsed.members")
+    tokens = {f"_token_{place}": flat_token(text, name) for place, name in enumerate(fields.names)}
+    parse = F.when(~is_flat_object(text), F.struct(parse_fields(text, fields.names).alias("members")))
+
+    def typed(field: StructField, token: str) -> Column:
+        cut_out = F.when(is_flat, token_as_type(F.col(token), field.dataType))
+        return cut_out.otherwise(as_type(members[field.name], field.dataType))
+
+    added = dict(zip(fields.names, map(typed, fields, tokens))) | {"is_object": is_flat | members.isNotNull()}
+    read = snapshots.withColumns(tokens).withColumn("_parsed", evaluated_once(parse))
+    return read.withColumns(added).drop("_parsed", *tokens)
 
 
 def records(snapshots: DataFrame, fields: StructType) -> DataFrame:
