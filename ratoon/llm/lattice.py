@@ -1,105 +1,126 @@
 """Segment words into pieces relationally: join their substrings to the piece table and fold Viterbi over the edges.
 
 For a unigram model a path's score is the sum of its log probabilities. BPE has no such sum, but its result is a best
-path too. Each piece is always built by the same merges, so a path stands for a set of merges, and since BPE takes
-the best merge that is still possible, its set, listed best first, is the greatest in dictionary order. Viterbi over
-those lists gives exactly the ids of the SentencePiece library.
+path too. A piece is always made by the same last merge, of a head and a tail. It forms at the end of a text exactly
+if the text before its tail ends in its head, and no earlier merge has taken that head away. ``_merge_rules`` numbers
+the pieces so that this is a test for a range. Viterbi then needs only the last piece of each best path, and with the
+longest allowed edge winning it gives exactly the ids of the SentencePiece library.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratoon.llm.columns import once
 from ratoon.llm.piece_model import PieceModel
 
-# Every edge carries its word and every position a whole path, so the work grows with the square of the length.
+# Every edge carries its word, so the work grows with the square of the length.
 MAX_WORD_LENGTH = 64
 
-# No substring is cut longer than the longest piece that shares this many first letters with it.
-STEM_LENGTH = 4
+# No substring is cut longer than the longest piece that shares this many last letters with it.
+ENDING_LENGTH = 4
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to distinct rows that hold a normalized ``word``.
 
-    A word longer than ``MAX_WORD_LENGTH``, or one that no pieces spell, gets no row or null ``ids``. If the rows are
-    already partitioned by some of their columns, nothing is shuffled.
+    A word longer than ``MAX_WORD_LENGTH``, or with a letter at which no path ends, gets no row or null ``ids``. If the
+    rows are already partitioned by some of their columns, nothing is shuffled.
     """
     # Both tables are bounded by the vocabulary.
-    pieces, stems = (F.broadcast(words.sparkSession.createDataFrame(of(model))) for of in (_piece_table, _stem_table))
+    pieces, endings = (F.broadcast(words.sparkSession.createDataFrame(of(model))) for of in (_pieces, _endings))
     keys = ["word", *words.drop("word").columns]
-    length, start, size = F.length("word"), F.col("start"), F.col("size")
-    longest = F.least(F.coalesce("longest", F.lit(STEM_LENGTH - 1)), F.length("rest"))
+    length, end, size = F.length("word"), F.col("end"), F.col("size")
+    longest = F.least(F.coalesce("longest", F.lit(ENDING_LENGTH - 1)), end)
     edges = (
         words.where(length.between(1, MAX_WORD_LENGTH))
-        # Grouping sorts the edges, which is quick if they are made in order.
+        # The edges get sorted by word and then by place, which is quick if they are made in that order.
         .sortWithinPartitions(*keys)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("rest", F.substr("word", start + 1))
-        .join(stems, F.substring("rest", 1, STEM_LENGTH) == F.col("stem"), "left")
-        .withColumn("size", F.explode(F.sequence(F.lit(1), longest)))
-        .join(pieces, F.substring("rest", F.lit(1), size) == F.col("piece"))
+        .withColumn("end", F.explode(F.sequence(F.lit(1), length)))
+        .withColumn("front", F.substring("word", F.lit(1), end))
+        .join(endings, F.substring("front", -ENDING_LENGTH, ENDING_LENGTH) == F.col("ending"), "left")
+        .withColumn("size", F.explode(F.sequence(longest, F.lit(1))))
+        .join(pieces, F.substr("front", end - size + 1) == F.col("piece"))
     )
-    edge = F.struct("start", (start + size).alias("end"), "size", "id", "score")
-    lattices = edges.groupBy(*keys).agg(F.collect_list(edge).alias("edges"))
-    return lattices.select(*words.columns, _best_path(F.col("edges"), length, model.is_bpe).alias("ids"))
+    # As a column of its own the struct is built by generated code, and not by the aggregate's interpreter.
+    packed = edges.withColumn("edge", once(F.struct("end", (end - size).alias("start"), *pieces.drop("piece").columns)))
+    lattices = packed.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    ids = _best_path(F.col("edges"), length, _relax_by_merge if model.is_bpe else _relax_by_sum)
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
-def _best_path(edges: Column, length: Column, is_bpe: bool) -> Column:
-    """The fold keeps, for each position so far, the score and the ids of the best path that ends there.
+def _best_path(edges: Column, length: Column, relax: Callable[[Column, Column], Column]) -> Column:
+    """One fold keeps the last edge of the best path to each position, and a second walks those edges back.
 
-    Where no path ends, both are null, and a null score loses to any other.
+    Edges come by their end, longest first, so of equal scores the longest last piece wins.
     """
 
-    def extended(score: Column, edge: Column) -> Column:
-        if not is_bpe:
-            return score + edge.score
-        merges = F.transform(edge.score, lambda priority: priority - edge.start)
-        return F.when(edge["size"] > 1, F.sort_array(F.concat(score, merges), asc=False)).otherwise(score)
+    def back(path: Column, edge: Column) -> Column:
+        return F.when(edge.end == F.get(path, 0).start, F.array_prepend(path, edge)).otherwise(path)
 
-    def advance(best: Column, end: Column) -> Column:
-        # Of equal scores, the path whose last piece is longest wins.
-        def candidate(edge: Column) -> Column:
-            score = extended(best[edge.start].score, edge)
-            return F.struct(score.alias("score"), edge["size"].alias("size"), edge.id.alias("id"))
+    def walk_back(best: Column) -> Column:
+        return F.when(F.size(best) == length, F.aggregate(F.reverse(best), F.slice(best, -1, 1), back).id)
 
-        def path(winner: Column) -> Column:
-            ids = F.concat(best[end - winner["size"]].ids, F.array(winner.id))
-            return F.struct(winner.score.alias("score"), ids.alias("ids"))
+    return F.aggregate(edges, F.slice(edges, 1, 0), relax, walk_back)
 
-        candidates = F.transform(F.filter(edges, lambda edge: edge.end == end), candidate)
-        return F.concat(best, F.transform(F.array(F.array_max(candidates)), path))
 
-    nothing = F.array().cast("array<int>")
-    origin = F.struct((nothing if is_bpe else F.lit(0.0)).alias("score"), nothing.alias("ids"))
-    return F.aggregate(F.sequence(F.lit(1), length), F.array(origin), advance, lambda best: F.element_at(best, -1).ids)
+def _relax_by_sum(best: Column, edge: Column) -> Column:
+    """A kept edge bears the score of its whole path."""
+    score = F.when(edge.start == 0, 0.0).otherwise(F.get(best, edge.start - 1).score) + edge.score
+    wins = (F.size(best) == edge.end - 1) | (score > F.get(best, edge.end - 1).score)
+    return F.when(wins, F.array_append(F.slice(best, 1, edge.end - 1), edge.withField("score", score))).otherwise(best)
 
 
-def _stem_table(model: PieceModel) -> pa.Table:
-    """For the first letters of any piece, the length of the longest piece that begins with them."""
-    longest = {piece[:STEM_LENGTH]: len(piece) for piece in sorted(model.ids, key=len) if len(piece) >= STEM_LENGTH}
-    return pa.table({"stem": pa.array(longest.keys(), pa.string()), "longest": pa.array(longest.values(), pa.int32())})
+def _relax_by_merge(best: Column, edge: Column) -> Column:
+    """Of the pieces that form at a position the longest forms last, so the first that is allowed wins."""
+    allowed = (edge.tail == 0) | F.get(best, edge.end - edge.tail - 1).number.between(edge.low, edge.high)
+    return F.when((F.size(best) == edge.end - 1) & allowed, F.array_append(best, edge)).otherwise(best)
 
 
-def _piece_table(model: PieceModel) -> pa.Table:
-    scores = _merge_priorities(model) if model.is_bpe else model.scores
-    return pa.table(
-        {
-            "piece": list(scores),
-            "id": pa.array([model.ids[piece] for piece in scores], pa.int32()),
-            "score": pa.array(scores.values(), pa.list_(pa.int32()) if model.is_bpe else pa.float64()),
-        }
-    )
+def _endings(model: PieceModel) -> pa.Table:
+    """For the last letters of any piece, the length of the longest piece that ends in them."""
+    long_pieces = sorted((piece for piece in model.ids if len(piece) >= ENDING_LENGTH), key=len)
+    sizes = {piece[-ENDING_LENGTH:]: len(piece) for piece in long_pieces}
+    return pa.table({"ending": pa.array(sizes.keys(), pa.string()), "longest": pa.array(sizes.values(), pa.int32())})
+
 
+def _pieces(model: PieceModel) -> pa.Table:
+    if model.is_bpe:
+        rules, types = _merge_rules(model), dict.fromkeys(["number", "tail", "low", "high"], pa.int32())
+    else:
+        rules, types = {piece: {"score": score} for piece, score in model.scores.items()}, {"score": pa.float64()}
+    rows = [{"piece": piece, "id": model.ids[piece], **rule} for piece, rule in rules.items()]
+    return pa.Table.from_pylist(rows, pa.schema({"piece": pa.string(), "id": pa.int32(), **types}))
 
-def _merge_priorities(model: PieceModel) -> dict[str, list[int]]:
-    """For each piece that BPE can build, its merges as numbers: higher for a better score, then for further left."""
-    standing = {score: place for place, score in enumerate(sorted(set(model.scores.values())), start=1)}
-    priorities = {}
-    for piece, id_ in model.ids.items():
-        merges = model.merges_of(piece)
-        if merges is not None and merges == sorted(merges, key=lambda merge: -merge[0]):
-            priorities[piece] = [standing[score] * MAX_WORD_LENGTH - place for score, place in merges]
-        elif model.encode_word(piece) == [id_]:
-            raise ValueError(f"the piece {piece!r} is not built by merges in the order of their scores")
-    return priorities
+
+def _merge_rules(model: PieceModel) -> dict[str, dict[str, int]]:
+    """For each piece that BPE can build: its number, the length of its tail, and the numbers allowed before that tail.
+
+    Every piece is the child of its tail in a forest whose roots are the letters. The forest is numbered in preorder,
+    latest merge first. So a head is followed at once by all the pieces in which it stays free the longest.
+    """
+    cuts = {piece: cut for piece in model.ids if (cut := model.last_merge(piece)) is not None}
+    children = defaultdict(list)
+    for piece in sorted(cuts, key=model.scores.get):
+        children[piece[cuts[piece] :]].append(piece)
+
+    numbers, last_below = {}, {}
+
+    def number(piece: str) -> None:
+        numbers[piece] = len(numbers)
+        for child in children[piece]:
+            number(child)
+        last_below[piece] = len(numbers) - 1
+
+    number("")
+    rules = {}
+    for piece, cut in cuts.items():
+        head = piece[:cut]
+        later = bisect_left(children[head], model.scores[piece], key=model.scores.get)
+        high = last_below[children[head][later - 1]] if later else numbers[head]
+        rules[piece] = {"number": numbers[piece], "tail": len(piece) - cut, "low": numbers[head], "high": high}
+    return rules

@@ -46,17 +46,25 @@ class PieceModel:
         """The ids of one normalized word, from the SentencePiece library."""
         return self._verbatim.encode(word)
 
-    def merges_of(self, piece: str) -> list[tuple[float, int]] | None:
-        """The score and the place of each merge by which BPE builds the piece, or None if it never does."""
-        cuts, merges = list(range(len(piece) + 1)), []
+    def last_merge(self, piece: str) -> int | None:
+        """Where the two parts meet of which BPE makes the piece: at its end for a letter, and None if it never does.
+
+        It is an error if the library makes the piece in any other way than by merges of falling scores.
+        """
+        cuts, place, scores = list(range(len(piece) + 1)), len(piece), []
         while len(cuts) > 2:
-            pairs = [(piece[start:end], place) for start, place, end in zip(cuts, cuts[1:], cuts[2:])]
-            possible = [(self.scores[joined], place) for joined, place in pairs if joined in self.scores]
+            pairs = [(piece[start:end], cut) for start, cut, end in zip(cuts, cuts[1:], cuts[2:])]
+            possible = [(self.scores[joined], cut) for joined, cut in pairs if joined in self.scores]
             if not possible:
-                return None
-            merges.append(max(possible, key=lambda merge: merge[0]))
-            cuts.remove(merges[-1][1])
-        return merges
+                break
+            score, place = max(possible, key=lambda merge: merge[0])
+            scores.append(score)
+            cuts.remove(place)
+        if len(cuts) == 2 and scores == sorted(scores, reverse=True):
+            return place
+        if self.encode_word(piece) == [self.ids[piece]]:
+            raise ValueError(f"the piece {piece!r} is not built by merges in the order of their scores")
+        return None
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         letters = self._letter_numbers[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]

@@ -13,6 +13,21 @@ from ratoon.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.support import ODD_TEXTS, corpus, in_order, physical_plan, sample_rows, with_extras
 from tests.support import executed_plan, sample_folder
 
+UNIGRAM, BPE = 1, 2
+
+
+def model_file(folder, scores, model_type):
+    """A model file made up for the test: an unknown piece, then the pieces with their scores."""
+
+    def entry(piece, score, kind):
+        body = b"\x0a" + bytes([len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score) + kind
+        return b"\x0a" + bytes([len(body)]) + body
+
+    entries = [entry("<unk>", 0, b"\x18\x02"), *(entry(piece, score, b"\x18\x01") for piece, score in scores.items())]
+    file = folder / "made_up.model"
+    file.write_bytes(b"".join(entries) + b"\x12\x02\x18" + bytes([model_type]))
+    return str(file)
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -33,6 +48,21 @@ def test_the_lattice_alone_reproduces_bpe(spark, model):
     assert dict(found.collect()) == {word: model.encode_word(word) for word in words}
 
 
+@pytest.mark.parametrize("merges_per_score", [1, 5, 1000])
+def test_dense_merges_with_tied_scores(spark, tmp_path, merges_per_score):
+    chance, scores = random.Random(merges_per_score), dict.fromkeys("abc", -1000)
+    while len(scores) < 80:
+        # As in training, a new piece joins two that the merges so far leave side by side.
+        so_far = PieceModel(model_file(tmp_path, scores, BPE))
+        piece = "".join(chance.choices(list(scores), k=2))
+        if len(piece) <= 6 and len(so_far.encode_word(piece)) == 2:
+            scores.setdefault(piece, -(len(scores) // merges_per_score))
+    dense = PieceModel(model_file(tmp_path, scores, BPE))
+    words = {"".join(chance.choices("aabbc", k=chance.randint(1, 30))) for _ in range(3000)}
+    found = segment_words(corpus(spark, [None] * len(words), word=list(words)).select("word"), dense)
+    assert dict(found.collect()) == {word: dense.encode_word(word) for word in words}
+
+
 def test_whole_texts_encode_like_the_library_and_come_back(spark, model, library, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "BLOCK_BYTES", 4000)
     chance = random.Random(8)
@@ -46,17 +76,10 @@ def test_whole_texts_encode_like_the_library_and_come_back(spark, model, library
 
 
 def test_a_unigram_model_takes_the_likeliest_path(spark, tmp_path):
-    # A model file made up for the test: an unknown piece, then pieces with random log probabilities.
-    def entry(piece, score, kind):
-        body = b"\x0a" + bytes([len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score) + kind
-        return b"\x0a" + bytes([len(body)]) + body
-
     chance = random.Random(9)
     pieces = [lead + "".join(rest) for lead in ("", "▁") for n in range(4) for rest in itertools.permutations("abc", n)]
-    entries = [entry(piece, -chance.uniform(1, 9), b"\x18\x01") for piece in pieces if piece]
-    file = tmp_path / "unigram.model"
-    file.write_bytes(entry("<unk>", 0, b"\x18\x02") + b"".join(entries))
-    library, unigram = SentencePieceProcessor(model_file=str(file)), PieceModel(str(file))
+    file = model_file(tmp_path, {piece: -chance.uniform(1, 9) for piece in pieces if piece}, UNIGRAM)
+    library, unigram = SentencePieceProcessor(model_file=file), PieceModel(file)
     texts = ["".join(chance.choices("aabbcc x", k=20)) for _ in range(200)]
     found = in_order(encode_pieces(corpus(spark, texts), unigram), "token_ids")
     assert not unigram.is_bpe
