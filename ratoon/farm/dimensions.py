@@ -1,11 +1,11 @@
 """What the facts are described by: order headers, the places of cells and the process hierarchy."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratoon.functions.text import code_and_name, label_of
+from ratoon.functions.text import Choice, code_and_name, is_chosen, label_of
 from ratoon.operators.hierarchy import with_ancestors
 from ratoon.operators.sizing import broadcast_if_small
 from ratoon.sources.layouts import SharedWork
@@ -51,11 +51,23 @@ def entries(tables: Tables) -> DataFrame:
     return tables["work_order_entries"].withColumnRenamed("id", "entry_id")
 
 
+def order_lookup(tables: Tables, kind: str) -> DataFrame:
+    """The columns ``kind`` and ``kind_code``, under the link by which an order refers to them."""
+    return lookup(tables, kind, ORDER_LINKS[kind], **{kind: "description", f"{kind}_code": "code"})
+
+
+def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join each lookup by the link that it is listed under."""
+    for link, names in lookups.items():
+        rows = rows.join(names, link, how)
+    return rows
+
+
 def described_orders(tables: Tables, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """Orders with columns ``kind`` and ``kind_code`` for each kind; a missing required one drops the order."""
     described = orders(tables)
     for kind in (*required, *optional):
-        names = lookup(tables, kind, ORDER_LINKS[kind], **{kind: "description", f"{kind}_code": "code"})
+        names = order_lookup(tables, kind)
         described = described.join(names, ORDER_LINKS[kind], "inner" if kind in required else "left")
     return described
 
@@ -78,25 +90,35 @@ def progress_headers(tables: Tables) -> DataFrame:
     )
 
 
-def monitoring_headers(tables: Tables) -> DataFrame:
-    """The orders that the monitoring report covers. Unlike the other reports, it requires a team."""
-    return described_orders(tables, ("work_order_type", "production_unit", "project", "period", "team")).select(
+def monitoring_lookups(
+    tables: Tables, *, projects: Choice = None, periods: Choice = None, units: Choice = None
+) -> dict[str, DataFrame]:
+    """The lookups that a monitored order needs, by link. Unlike the other reports, this one requires a team."""
+    chosen = {
+        "work_order_type": F.lit(True),
+        "production_unit": is_chosen(code_and_name("production_unit_code", "production_unit"), units),
+        "project": is_chosen(F.col("project"), projects),
+        "period": is_chosen(F.col("period"), periods),
+        "team": F.lit(True),
+    }
+    return {ORDER_LINKS[kind]: order_lookup(tables, kind).where(wanted) for kind, wanted in chosen.items()}
+
+
+def monitored_orders(tables: Tables) -> DataFrame:
+    """Every order with its links, and its code and status as the monitoring report shows them."""
+    return orders(tables).select(
         "work_order_id",
         F.col("code").alias("work_order_code"),
         label_of(F.col("status"), MONITORING_STATUS_LABELS).alias("wo_status"),
-        "type_work_order_id",
-        "work_order_type",
-        code_and_name("production_unit_code", "production_unit").alias("unit_label"),
-        "production_unit",
-        "project_id",
-        "project",
-        "period_id",
-        "period",
-        "culture_id",
-        "team",
+        *ORDER_LINKS.values(),
     )
 
 
+def monitoring_headers(tables: Tables) -> DataFrame:
+    """The orders that the monitoring report covers, with their names."""
+    return join_lookups(monitored_orders(tables), monitoring_lookups(tables))
+
+
 def farmed_cells(tables: Tables) -> DataFrame:
     return of_kind(tables["locations"], "cell_agr").select(F.col("id").alias("cell_id"), "parent_id")
 

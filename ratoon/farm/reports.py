@@ -7,8 +7,10 @@ from ratoon.farm import areas, dimensions
 from ratoon.farm.areas import ENTRY_CELL, ORDER_CELL
 from ratoon.functions.amounts import or_zero
 from ratoon.functions.dates import day_of
+from ratoon.functions.nulls import all_present
 from ratoon.functions.text import Choice, code_and_name, is_chosen
-from ratoon.operators.joins import salted_join
+from ratoon.operators.joins import join_groups, salted_join
+from ratoon.operators.repeats import repeat_rows
 from ratoon.sources.layouts import sharing
 from ratoon.sources.lookups import lookup
 from ratoon.sources.tables import Tables
@@ -36,6 +38,8 @@ UNLABELLED_STATUS = " "
 NO_SUBPROCESS = " - "
 
 CROP_KEY = ["cell_id", "project_id", "cell_area_id", "period_id", "culture_id"]
+CELL_PROJECT = ["cell_id", "project_id"]
+CELL_SEASON = [*CELL_PROJECT, "period_id", "culture_id"]
 
 
 def work_order_completion(
@@ -152,25 +156,29 @@ def entry_monitoring(
     for the order's period and culture, or once if there is none. ``first_crop_only`` keeps only the copies
     for newly planted or first-harvest crops. ``units`` are written ``code - name``. Filters are off by default.
     """
-    headers = dimensions.monitoring_headers(tables).where(
-        is_chosen(F.col("project"), projects)
-        & is_chosen(F.col("period"), periods)
-        & is_chosen(F.col("unit_label"), units)
-    )
+    names = dimensions.monitoring_lookups(tables, projects=projects, periods=periods, units=units)
+    orders = dimensions.join_lookups(dimensions.monitored_orders(tables), names, "semi")
     if order_type_id is not None:
-        headers = headers.where(F.col("type_work_order_id") == order_type_id)
-    placed_areas = project_areas(tables).join(dimensions.cell_places(tables, "region", required=True), "cell_id")
+        orders = orders.where(F.col("type_work_order_id") == order_type_id)
+    placed_areas = area_counts(tables).join(dimensions.cell_places(tables, "region", required=True), "cell_id")
+
+    # The joins sort the rows, so these stay narrow: copies are only counted, and the long names come last.
     # Each join has another key than the one before it, so adaptive execution can split a hot order, entry or cell.
-    executed = (
-        areas.execution_side(tables)
-        .join(dimensions.process_operations(tables), "process_id")
-        .join(entry_closings(tables, closed_only=closed_only), "entry_id")
-        .join(headers, "work_order_id")
-        .join(placed_areas, ["cell_id", "project_id"])
-    )
+    view = areas.execution_side(tables)
+    executed = view.groupBy(*view.columns).agg(F.count("*").alias("repeats")).join(orders, "work_order_id")
     if first_crop_only:
-        return executed.join(first_crops(tables), CROP_KEY).select(*MONITORING_COLUMNS)
-    return executed.join(tables["cell_area_cultures"], CROP_KEY, "left").select(*MONITORING_COLUMNS)
+        executed = join_groups(executed, crop_counts(first_crops(tables)), CELL_SEASON)
+        copies = F.col("crops")
+    else:
+        # Every area gives one copy, so only the crop records after an area's first add any.
+        further = F.col("crops") - F.col("cropped_areas")
+        recropped = crop_counts(tables["cell_area_cultures"]).where(further > 0)
+        executed = join_groups(executed, recropped, CELL_SEASON, "left")
+        copies = F.col("areas") + or_zero(further)
+    executed = executed.join(entry_closings(tables, closed_only=closed_only), "entry_id")
+    placed = join_groups(executed.where(all_present(*CELL_PROJECT)), placed_areas, CELL_PROJECT)
+    named = dimensions.join_lookups(placed, {**names, "process_id": dimensions.process_operations(tables)})
+    return repeat_rows(named, F.col("repeats") * copies).select(*MONITORING_COLUMNS)
 
 
 def entry_closings(tables: Tables, *, closed_only: bool = False) -> DataFrame:
@@ -186,6 +194,18 @@ def project_areas(tables: Tables) -> DataFrame:
     return tables["cell_area_cultures"].select("cell_id", "project_id", "cell_area_id").distinct()
 
 
+def area_counts(tables: Tables) -> DataFrame:
+    """The number of ``areas`` that each cell has in each project."""
+    linked = project_areas(tables).where(all_present(*CELL_PROJECT))
+    return linked.groupBy(*CELL_PROJECT).agg(F.count("*").alias("areas"))
+
+
+def crop_counts(crops: DataFrame) -> DataFrame:
+    """Per cell, project, period and culture, the number of ``crops`` and of the ``cropped_areas`` that have any."""
+    counts = F.count("*").alias("crops"), F.count_distinct("cell_area_id").alias("cropped_areas")
+    return crops.where(all_present(*CROP_KEY)).groupBy(*CELL_SEASON).agg(*counts)
+
+
 def first_crops(tables: Tables) -> DataFrame:
     """The crop records that are newly planted or at their first harvest, repeats included."""
     stages = lookup(tables, "culture_stage", "culture_stage_id", harvest_number="harvest_number")

@@ -141,6 +141,22 @@ def test_monitoring_repeats_a_row_per_matching_crop(farm, options, expected):
     assert rows_of(reports.entry_monitoring(farm, **options), *columns) == bag(*expected)
 
 
+def test_monitoring_multiplies_repeated_rows_by_the_copies_of_every_area(spark, tmp_path):
+    crops = records(
+        "cell_area_id cell_id project_id period_id culture_id plant",
+        *[(50, 10, 43, 44, 45, 1)] * 3,
+        (51, 10, 43, 44, 45, 0),
+        (52, 10, 43, 44, None, 1),
+        (52, 10, 43, 44, None, 1),
+        (53, 10, None, 44, 45, 1),
+    )
+    orders = [ORDERS[0] | HEADER, ORDERS[4] | HEADER | {"culture_id": None}]
+    changed = {"work_orders": orders, "work_order_view": FARM["work_order_view"] * 2, "cell_area_cultures": crops}
+    tables = ParquetFolder(spark, write_tables(tmp_path, **FARM | changed))
+    assert rows_of(reports.entry_monitoring(tables), "entry_code") == {("E0",): 10, ("E1",): 10, ("E3",): 6}
+    assert rows_of(reports.entry_monitoring(tables, first_crop_only=True), "entry_code") == {("E0",): 6, ("E1",): 6}
+
+
 def test_duplicates_need_the_same_lines_the_same_number_of_times(spark, tmp_path):
     contents = {
         1: [(10, 1), (11, 2), (None, None)],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratoon.operators.components import connected_components
 from ratoon.operators.intervals import overlapping_pairs
 from ratoon.operators.joins import join_as_of, join_groups, salted_join
+from ratoon.operators.repeats import repeat_rows
 from ratoon.operators.running import exact_quantiles, running_total, stratified_sample
 from ratoon.operators.trees import subtree_totals, trace_to_top
 from tests.support import rows_of, settings
@@ -169,3 +170,10 @@ def test_subtree_totals_count_each_node_once_around_cycles(spark, parents, chanc
             expected[above] += weight
     frame = spark.createDataFrame(nodes, "id long, parent_id long, weight long")
     assert rows_of(subtree_totals(frame, ["weight"])) == Counter(expected.items())
+
+
+def test_rows_are_repeated_exactly_across_batches(spark):
+    counts = [None, -1, 0, 1, 2, 3, 4, 6, 7, 7]
+    rows = spark.createDataFrame([(count,) for count in counts], "times long")
+    expected = Counter((count,) for count in counts for _ in range(count or 0))
+    assert rows_of(repeat_rows(rows, F.col("times"), at_once=3)) == expected

@@ -104,6 +104,26 @@ def test_the_monitoring_report_splits_a_hot_order_entry_and_cell(spark, untidy,
         assert executed_plan(reports.entry_monitoring(tables)).count("Join(skew=true)") == 4
 
 
+def shuffled_columns(frame):
+    """The names of the columns that each shuffle carries, when only lookups are broadcast."""
+    with settings(frame.sparkSession, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        steps, shuffles = [frame._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            shuffles.append(set(step.schema().fieldNames()))
+    return shuffles
+
+
+@pytest.mark.parametrize("first_crop_only", [False, True])
+def test_the_monitoring_report_shuffles_no_names_with_the_view_rows(spark, untidy, first_crop_only):
+    names = set("work_order_type production_unit project period team operation region farm block paddock".split())
+    report = reports.entry_monitoring(ParquetFolder(spark, untidy), first_crop_only=first_crop_only)
+    carried = [columns for columns in shuffled_columns(report) if "entry_area" in columns]
+    assert carried and not any(columns & names for columns in carried)
+
+
 def rows_per_task(frame):
     return dict(frame.groupBy(F.spark_partition_id()).count().collect()).values()
 
