@@ -119,24 +119,34 @@ def entry_progress(tables: Tables) -> DataFrame:
         "entry_id", "work_order_id", F.col("code").alias("entry_code"), "execution_date"
     )
     tables = sharing(tables)
+    # A cell's operations travel as one list and become rows only after the last shuffle.
+    # The list is sorted so that a retried task deals its row into the same slice.
+    process_ids = F.sort_array(F.collect_list("process_id")).alias("process_ids")
+    operations = areas.planned_operations(tables).groupBy(*ORDER_CELL).agg(process_ids)
+    plan = planned_paddocks(tables).join(operations, ORDER_CELL, "left")
     return (
-        salted_join(executions, progress_plan(tables), ["work_order_id"], partners_like=areas.plan_rows(tables))
+        salted_join(executions, plan, ["work_order_id"], partners_like=areas.plan_rows(tables))
         .join(areas.realized_by_entry(tables), ENTRY_CELL, "left")
         .join(areas.planted_varieties(tables), ENTRY_CELL, "left")
-        .join(dimensions.process_paths(tables), "process_id", "left")
         .withColumn("realized_area", or_zero("realized_area"))
         .withColumn("comp", areas.completion())
+        .withColumn("process_id", F.explode_outer("process_ids"))
+        .join(dimensions.process_paths(tables), "process_id", "left")
         .select(*PROGRESS_COLUMNS)
     )
 
 
 def progress_plan(tables: Tables) -> DataFrame:
     """The rows of the progress report that every entry of an order gets."""
+    return planned_paddocks(tables).join(areas.planned_operations(tables), ORDER_CELL, "left")
+
+
+def planned_paddocks(tables: Tables) -> DataFrame:
+    """Each distinct planned area of an order and cell that the progress report covers, with its place and header."""
     return (
         areas.planned_areas(tables)
         .join(dimensions.cell_places(tables, "farm", required=True), "cell_id")
         .join(dimensions.progress_headers(tables), "work_order_id")
-        .join(areas.planned_operations(tables), ORDER_CELL, "left")
     )
 
 

@@ -1,5 +1,6 @@
 """The row envelope: a whole source row as one JSON object, so sources can change columns without any DDL."""
 
+import re
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,34 @@ def unwrap(landed: DataFrame, fields: T.StructType | str) -> DataFrame:
     return landed.select(F.from_json(JSON_FIELD, fields, FORMATS).alias("_row"), *others).select("_row.*", *others)
 
 
+def null_fields() -> Column:
+    """How many fields of ``json_field`` are null, whoever wrote it."""
+    values = F.map_values(F.from_json(JSON_FIELD, "map<string, string>"))
+    return F.size(F.filter(values, lambda value: value.isNull()))
+
+
+def wraps_flat(columns: T.StructType) -> bool:
+    """Whether ``wrap`` gives these columns plain keys and no nesting, so that the text can be searched unparsed."""
+    nested = T.StructType | T.ArrayType | T.MapType | T.VariantType | T.UserDefinedType
+    return all(re.fullmatch(r"\w+", field.name) and not isinstance(field.dataType, nested) for field in columns)
+
+
+def flat_null_fields() -> Column:
+    """``null_fields`` of a row that was wrapped flat."""
+    text = F.col(JSON_FIELD)
+    # A string can imitate a null field only at its start or at an escaped quote. Such a row has its strings emptied.
+    # The pattern looks behind because one that begins with plain text is found much faster.
+    imitated = text.rlike(r'":null(?<=[:\\]":null)')
+    emptied = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    return F.regexp_count(F.when(imitated, emptied).otherwise(text), F.lit('":null'))
+
+
+def flat_number(name: str, data_type: str) -> Column:
+    """The numeric column ``name`` of a row that was wrapped flat."""
+    token = F.regexp_extract(JSON_FIELD, rf'"{name}":([-+.\dE]++)', 1)
+    return F.nullif(token, F.lit("")).try_cast(data_type)
+
+
 def require_unique_names(rows: DataFrame) -> None:
     """Refuse columns that would overwrite each other as keys of one object."""
     repeated = [name for name, count in Counter(map(str.lower, rows.columns)).items() if count > 1]

@@ -95,8 +95,14 @@ class SnapshotTable:
         self.register()
         if not self.has_date(extract_date):
             raise LookupError(f"{self.name} has no snapshot of {extract_date}")
-        schema = StructType.fromJson(json.loads((self.folder_of(extract_date) / COLUMNS_NOTE).read_text()))
-        return unwrap(self.read(extract_date).select(JSON_FIELD), schema)
+        return unwrap(self.read(extract_date).select(JSON_FIELD), self.source_columns(extract_date))
+
+    def has_source_columns(self, extract_date: date) -> bool:
+        return (self.folder_of(extract_date) / COLUMNS_NOTE).exists()
+
+    def source_columns(self, extract_date: date) -> StructType:
+        """The columns that were wrapped for a date. Snapshots of other writers have no record of them."""
+        return StructType.fromJson(json.loads((self.folder_of(extract_date) / COLUMNS_NOTE).read_text()))
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)

@@ -1,13 +1,15 @@
 """Control totals that are read back from landed tables, to be held against the source's own figures."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ratoon.functions.amounts import AREA_TOTAL, MONEY_TOTAL
-from ratoon.lake.envelope import JSON_FIELD, unwrap
+from ratoon.lake.envelope import JSON_FIELD, flat_null_fields, flat_number, null_fields, unwrap, wraps_flat
 from ratoon.lake.snapshots import SnapshotTable
 
 # The fields that hold a landed farm row's area. No table has more than one of them.
@@ -24,8 +26,8 @@ def row_totals(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
 
 def area_totals(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
     """The rows and the total area of each table and date."""
-    rows = unwrap(_stacked(tables, dates), ", ".join(f"{name} {AREA_TOTAL}" for name in AREA_FIELDS))
-    return _per_snapshot(tables, dates, rows, F.sum(F.coalesce(*AREA_FIELDS)).cast(AREA_TOTAL).alias("area_total"))
+    rows = _figures(tables, dates, AREA_FIELDS)
+    return _per_snapshot(tables, dates, rows, F.sum("amount").cast(AREA_TOTAL).alias("area_total"))
 
 
 def pay_totals(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
@@ -42,14 +44,30 @@ def pay_totals(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
 
 def field_totals(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
     """The rows and null fields of each table and date, and the total of its areas or incomes if it has any."""
-    values = F.map_values(F.from_json(JSON_FIELD, "map<string, string>"))
-    counted = _stacked(tables, dates).withColumn("nulls", F.size(F.filter(values, lambda value: value.isNull())))
-    amounts = (*AREA_FIELDS, "total_income")
-    rows = unwrap(counted, ", ".join(f"{name} {AREA_TOTAL}" for name in amounts))
-    totals = F.sum("nulls").alias("null_values"), F.sum(F.coalesce(*amounts)).cast(AREA_TOTAL).alias("total")
+    rows = _figures(tables, dates, (*AREA_FIELDS, "total_income"))
+    totals = F.sum("nulls").alias("null_values"), F.sum("amount").cast(AREA_TOTAL).alias("total")
     return _per_snapshot(tables, dates, rows, *totals).fillna(0, "null_values")
 
 
+def _figures(tables: list[SnapshotTable], dates: list[date], amounts: Sequence[str]) -> DataFrame:
+    """Each landed row's number of ``nulls``, and as its ``amount`` the first of ``amounts`` that it has."""
+    snapshots = (_snapshot_figures(table, day, amounts) for table in tables for day in dict.fromkeys(dates))
+    return reduce(DataFrame.union, snapshots)
+
+
+def _snapshot_figures(table: SnapshotTable, day: date, amounts: Sequence[str]) -> DataFrame:
+    """Parsing a row costs more than writing it, so only snapshots that are not known to be flat are parsed."""
+    rows = table.read(day)
+    key = F.lit(table.name).alias("table_name"), "extract_date"
+    if table.has_source_columns(day) and wraps_flat(columns := table.source_columns(day)):
+        present = [name for name in amounts if name in columns.names]
+        if all(isinstance(columns[name].dataType, NumericType) for name in present):
+            amount = F.coalesce(*(flat_number(name, AREA_TOTAL) for name in present), F.lit(None).cast(AREA_TOTAL))
+            return rows.select(*key, flat_null_fields().alias("nulls"), amount.alias("amount"))
+    parsed = unwrap(rows.withColumn("nulls", null_fields()), ", ".join(f"{name} {AREA_TOTAL}" for name in amounts))
+    return parsed.select(*key, "nulls", F.coalesce(*amounts).alias("amount"))
+
+
 def _stacked(tables: list[SnapshotTable], dates: list[date]) -> DataFrame:
     named = (table.read().withColumn("table_name", F.lit(table.name)) for table in tables)
     return reduce(DataFrame.union, named).where(F.col("extract_date").isin(dates))

@@ -124,6 +124,11 @@ def test_the_monitoring_report_shuffles_no_names_with_the_view_rows(spark, untid
     assert carried and not any(columns & names for columns in carried)
 
 
+def test_the_progress_report_shuffles_an_entry_once_for_all_operations_of_a_cell(spark, untidy):
+    carried = [columns for columns in shuffled_columns(farm.entry_progress(spark, untidy)) if "entry_code" in columns]
+    assert carried and not any("process_id" in columns for columns in carried)
+
+
 def rows_per_task(frame):
     return dict(frame.groupBy(F.spark_partition_id()).count().collect()).values()
 
