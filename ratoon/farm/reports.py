Stop shuffling the fan-out of entry_progress

Symptom: entry_progress shuffled 254 MB for 56 MB of input.
Evidence: 93 MB were the wide entry and paddock pairs, shuffled again only to meet their areas and varieties; 51 MB were plan rows that carried the order header through two shuffles.
Fix: salted_join takes details and sends each to the block that makes its pair, with more tasks as the pairs grow; the header joins the plan last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 714 s, shuffle 3.06 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.55 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 346 -> 235 MB; at 6 GB of input CPU 2393 -> 2332 s, shuffle 19.20 -> 11.01 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 1405 -> 1276 s, shuffle 5.10 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.62 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 551 -> 386 MB.

@@ -9,7 +9,7 @@ from ratoon.functions.amounts import or_zero
 from ratoon.functions.dates import day_of
 from ratoon.functions.nulls import all_present
 from ratoon.functions.text import Choice, code_and_name, is_chosen
-from ratoon.operators.joins import join_groups, salted_join
+from ratoon.operators.joins import PairDetails, join_groups, salted_join
 from ratoon.operators.repeats import repeat_rows
 from ratoon.sources.layouts import sharing
 from ratoon.sources.lookups import lookup
@@ -119,15 +119,14 @@ def entry_progress(tables: Tables) -> DataFrame:
         "entry_id", "work_order_id", F.col("code").alias("entry_code"), "execution_date"
     )
     tables = sharing(tables)
-    # A cell's operations travel as one list and become rows only after the last shuffle.
-    # The list is sorted so that a retried task deals its row into the same slice.
-    process_ids = F.sort_array(F.collect_list("process_id")).alias("process_ids")
+    # A cell's operations travel as one list and become rows only after the last shuffle. The wide header joins last.
+    process_ids = F.collect_set("process_id").alias("process_ids")
     operations = areas.planned_operations(tables).groupBy(*ORDER_CELL).agg(process_ids)
     plan = planned_paddocks(tables).join(operations, ORDER_CELL, "left")
+    plan = plan.join(dimensions.progress_headers(tables), "work_order_id")
+    work = PairDetails(entry_work(tables), *ENTRY_CELL)
     return (
-        salted_join(executions, plan, ["work_order_id"], partners_like=areas.plan_rows(tables))
-        .join(areas.realized_by_entry(tables), ENTRY_CELL, "left")
-        .join(areas.planted_varieties(tables), ENTRY_CELL, "left")
+        salted_join(executions, plan, ["work_order_id"], partners_like=areas.plan_rows(tables), details=work)
         .withColumn("realized_area", or_zero("realized_area"))
         .withColumn("comp", areas.completion())
         .withColumn("process_id", F.explode_outer("process_ids"))
@@ -136,18 +135,22 @@ def entry_progress(tables: Tables) -> DataFrame:
     )
 
 
+def entry_work(tables: Tables) -> DataFrame:
+    """The ``realized_area`` and ``variety`` per order, entry and cell, once even if the entry is recorded twice."""
+    links = dimensions.entries(tables).select("entry_id", "work_order_id").distinct()
+    worked = areas.realized_by_entry(tables).join(areas.planted_varieties(tables), ENTRY_CELL, "left")
+    return worked.join(links, "entry_id")
+
+
 def progress_plan(tables: Tables) -> DataFrame:
     """The rows of the progress report that every entry of an order gets."""
-    return planned_paddocks(tables).join(areas.planned_operations(tables), ORDER_CELL, "left")
+    covered = planned_paddocks(tables).join(dimensions.progress_headers(tables), "work_order_id")
+    return covered.join(areas.planned_operations(tables), ORDER_CELL, "left")
 
 
 def planned_paddocks(tables: Tables) -> DataFrame:
-    """Each distinct planned area of an order and cell that the progress report covers, with its place and header."""
-    return (
-        areas.planned_areas(tables)
-        .join(dimensions.cell_places(tables, "farm", required=True), "cell_id")
-        .join(dimensions.progress_headers(tables), "work_order_id")
-    )
+    """Each distinct planned area of an order and cell that has a paddock, block and farm, with those."""
+    return areas.planned_areas(tables).join(dimensions.cell_places(tables, "farm", required=True), "cell_id")
 
 
 def entry_monitoring(

@@ -7,14 +7,18 @@ from a shuffle, and it judges by input size alone. These operators cover the rem
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ratoon.functions.nulls import all_present
 from ratoon.operators.sizing import broadcast_if_small
 from ratoon.workspace import materialize
 
+# The blocks of a salted join even out over its tasks only if there are several for each.
+BLOCKS_PER_TASK = 4
+
 
 def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group's summary, where a null key is a group like any other.
@@ -27,12 +31,21 @@ def join_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how:
     return rows.join(summaries.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+class PairDetails(NamedTuple):
+    """Further columns for some pairs of a fan-out. The ``rows`` have its keys and one column of each of its sides."""
+
+    rows: DataFrame
+    row_link: str
+    partner_link: str
+
+
 def salted_join(
     rows: DataFrame,
     partners: DataFrame,
     keys: Sequence[str],
     *,
     partners_like: DataFrame | None = None,
+    details: PairDetails | None = None,
     pairs_per_block: int = 20_000,
 ) -> DataFrame:
     """Inner join for a fan-out, whose output per key can be huge even when its input is not.
@@ -40,6 +53,9 @@ def salted_join(
     Both sides are counted per key. Where their product is large, each side is dealt into slices by a hash of its rows,
     and every pair of slices is joined as a block of up to ``pairs_per_block`` results. ``partners_like`` may be any
     cheaper frame with about as many rows per key, to be counted in their place.
+
+    The pairs are left joined to ``details`` if there are any. The sides are then sliced by its links, and each detail
+    is sent to the block that makes its pair, so the pairs themselves are never shuffled.
     """
 
     def tally(side: DataFrame, is_row: bool) -> DataFrame:
@@ -49,25 +65,51 @@ def salted_join(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     height, width = F.count_if("_is_row").cast("double"), F.count_if(~F.col("_is_row"))
     needed = F.ceil(height * width / pairs_per_block)
-    # Blocks find their partitions by hash, which evens out only if there are several for each.
-    blocks = F.when(needed > 1, F.greatest(needed, F.least(F.lit(4 * partitions), F.ceil(F.sqrt(height * width)))))
+    spread = F.least(F.lit(BLOCKS_PER_TASK * partitions), F.ceil(F.sqrt(height * width)))
+    blocks = F.when(needed > 1, F.greatest(needed, spread))
     # Square blocks need the fewest copies.
     down = F.least(blocks, F.ceil(F.sqrt(F.try_divide(blocks * height, width))))
+    across = F.ceil(F.try_divide(blocks, down))
     grids = tally(rows, True).union(tally(partners if partners_like is None else partners_like, False)).groupBy(*keys)
-    grids = grids.agg(down.alias("_down"), F.ceil(F.try_divide(blocks, down)).alias("_across"))
-    heavy = broadcast_if_small(materialize(grids.where(F.col("_down") * F.col("_across") > 1), "heavy_keys"))
-    block = [*keys, "_down", "_across"]
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+    grids = grids.agg(down.alias("_down"), across.alias("_across"), (height * width).alias("_pairs"))
+    counted, pairs_per_task = Observation(), BLOCKS_PER_TASK * pairs_per_block
+    if details is not None:
+        # ``partners_like`` may overstate a key by far, so none counts for more than the usual number of tasks.
+        grids = grids.observe(counted, F.sum(F.least("_pairs", F.lit(partitions * pairs_per_task))).alias("pairs"))
+    heavy = grids.where(F.col("_down") * F.col("_across") > 1).drop("_pairs")
+    heavy = broadcast_if_small(materialize(heavy, "heavy_keys"))
+
+    row_links, partner_links = rows.columns, partners.columns
+    if details is not None:
+        row_links, partner_links = [details.row_link], [details.partner_link]
+        # The pairs are sorted to meet their details, so more pairs need more tasks.
+        partitions = max(partitions, int(counted.get.get("pairs") or 0) // pairs_per_task)
+    block = ["_block", *keys]
+    types = {field.name: field.dataType for field in (*partners.schema, *rows.schema)}
+
+    def slice_of(columns: Sequence[str], slices: Column) -> Column:
+        """The slice that the columns hash to, whichever side they come from. Without columns, every slice."""
+        if not columns:
+            return F.explode(F.sequence(F.lit(0), slices - 1))
+        return F.pmod(F.xxhash64(*(F.col(name).try_cast(types[name]) for name in columns)), slices)
+
+    def dealt(side: DataFrame, down_by: Sequence[str] = (), across_by: Sequence[str] = ()) -> DataFrame:
+        number = slice_of(keys, F.lit(partitions)) + F.col("_column") * F.col("_down") + F.col("_row")
         return (
             side.join(heavy, list(keys), "left")
-            .withColumn(own, F.coalesce(F.pmod(F.xxhash64(*side.columns), own), F.lit(0)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
-            .repartition(partitions, *block)
+            .fillna(1, ["_down", "_across"])
+            .withColumn("_row", slice_of(down_by, F.col("_down")))
+            .withColumn("_column", slice_of(across_by, F.col("_across")))
+            .select(*side.columns, number.cast("int").alias("_block"))
+            # Unlike hash partitions, these serve every join that has the block among its keys.
+            .repartitionById(partitions, "_block")
+            .hint("merge")
         )
 
-    joined = dealt(rows, "_down", "_across").hint("merge").join(dealt(partners, "_across", "_down"), block)
-    return joined.drop("_down", "_across")
+    pairs = dealt(rows, down_by=row_links).join(dealt(partners, across_by=partner_links), block)
+    if details is not None:
+        pairs = pairs.join(dealt(details.rows, row_links, partner_links), [*block, *row_links, *partner_links], "left")
+    return pairs.drop("_block")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, *, day: str, valid_from: str) -> DataFrame:

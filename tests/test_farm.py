@@ -121,6 +121,23 @@ def test_progress(farm):
     )
 
 
+def test_progress_with_repeated_ids_and_null_links(spark, tmp_path):
+    odd = {
+        "work_orders": FARM["work_orders"][-1:],
+        "work_order_entries": records(
+            "id work_order_id code", (1003, 104, "E3"), (1000, 104, None), (None, 104, "E4"), (1005, None, "E5")
+        ),
+        "cell_entries": records(
+            "id work_order_entry_id cell_agr_id total_area", (6, 1003, 10, 2), (7, None, 10, 9), (8, 1003, None, 9)
+        ),
+        "work_order_view": records("id id_cell_os area_cell_os id_operacao_os", (104, None, 1, 3), (None, 10, 1, 3)),
+    }
+    folder = write_tables(tmp_path, **{name: rows + odd.get(name, []) for name, rows in FARM.items()})
+    report = queries.entry_progress(spark, folder).where("wo_code = 'W104'")
+    per_order = [("E3", 4, None, 50), ("E3", 4, None, 50), (None, 20, "Alpha, Beta", 250), ("E4", 0, None, 0)]
+    assert rows_of(report, "entry_code", "realized_area", "variety", "comp") == bag(*per_order * 2)
+
+
 MONITORED = [
     ("W100", "Open", "E0", "Furrowing", "North", "Pad1", 20),
     ("W100", "Open", "E1", "Covering", "North", "Pad1", 3),

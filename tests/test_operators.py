@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratoon.operators.components import connected_components
 from ratoon.operators.intervals import overlapping_pairs
-from ratoon.operators.joins import join_as_of, join_groups, salted_join
+from ratoon.operators.joins import PairDetails, join_as_of, join_groups, salted_join
 from ratoon.operators.repeats import repeat_rows
 from ratoon.operators.running import exact_quantiles, running_total, stratified_sample
 from ratoon.operators.trees import subtree_totals, trace_to_top
@@ -41,6 +41,19 @@ def test_salted_join_equals_a_plain_join(spark, chance):
     assert rows_of(joined) == Counter(expected)
 
 
+def test_details_find_their_pairs_in_every_block_despite_nulls_repeats_and_other_types(spark, chance):
+    def table(size, schema):
+        keys, values = [0, 0, 0, 0, 1, 2, 3, None], [*range(9), None]
+        rows = [(chance.choice(keys), *chance.choices(values, k=schema.count(","))) for _ in range(size)]
+        return spark.createDataFrame(rows, schema)
+
+    rows, partners = table(60, "key long, entry long, code long"), table(40, "key int, cell long, planned long")
+    details = table(150, "key int, entry int, cell int, area long")
+    joined = salted_join(rows, partners, ["key"], details=PairDetails(details, "entry", "cell"), pairs_per_block=50)
+    plain = rows.join(partners, "key").join(details, ["key", "entry", "cell"], "left")
+    assert rows_of(joined) == rows_of(plain, *joined.columns) and sorted(joined.columns) == sorted(plain.columns)
+
+
 def test_null_keys_find_their_group(spark):
     rows = spark.sql("VALUES (1, 5), (NULL, 6), (NULL, 7) AS t(key, value)")
     joined = join_groups(rows, rows.groupBy("key").agg(F.sum("value").alias("total")), ["key"])

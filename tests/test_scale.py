@@ -15,7 +15,7 @@ from ratoon.lake.export import query_lake
 from ratoon.lake.orders import order_fields
 from ratoon.lake.records import with_fields
 from ratoon.operators.intervals import overlapping_pairs
-from ratoon.operators.joins import join_groups, salted_join, within_range_of
+from ratoon.operators.joins import PairDetails, join_groups, salted_join, within_range_of
 from ratoon.operators.sizing import broadcast_if_small
 from ratoon.payroll import queries as payroll
 from ratoon.sources.layouts import SharedWork
@@ -129,6 +129,11 @@ def test_the_progress_report_shuffles_an_entry_once_for_all_operations_of_a_cell
     assert carried and not any("process_id" in columns for columns in carried)
 
 
+def test_the_progress_report_shuffles_no_pairs_and_the_plan_with_its_headers_once(spark, untidy):
+    planned = [columns for columns in shuffled_columns(farm.entry_progress(spark, untidy)) if "planned_area" in columns]
+    assert [sum(name in columns for columns in planned) for name in ("entry_code", "wo_code")] == [0, 1]
+
+
 def rows_per_task(frame):
     return dict(frame.groupBy(F.spark_partition_id()).count().collect()).values()
 
@@ -141,6 +146,15 @@ def test_salting_spreads_the_output_of_a_hot_key_whatever_its_shape(spark, heigh
     assert sum(sizes) == 1_000_000 and max(sizes) < 100_000
 
 
+@pytest.mark.parametrize(("keys", "height", "width"), [(1, 10_000, 1), (1, 1, 10_000), (1, 100, 100), (2000, 5, 5)])
+def test_pairs_with_details_stay_spread_for_a_hot_key_and_for_many_keys(spark, keys, height, width):
+    rows = spark.range(keys * height).selectExpr(f"id % {keys} AS key", "id AS entry")
+    partners = spark.range(keys * width).selectExpr(f"id % {keys} AS key", "id AS cell")
+    details = PairDetails(rows.join(partners, "key").withColumn("area", F.lit(1)), "entry", "cell")
+    sizes = rows_per_task(salted_join(rows, partners, ["key"], details=details, pairs_per_block=400))
+    assert sum(sizes) == keys * height * width and max(sizes) < 2500
+
+
 def test_unclosed_spans_in_one_slot_are_paired_by_many_tasks(spark):
     end = F.expr("timestamp_ntz '2024-01-15'")
     spans = spark.range(2000).withColumns({"key": F.lit(1), "start": end - F.make_dt_interval(mins="id"), "end": end})
