@@ -36,6 +36,15 @@ def _plan_rows(tables: Tables) -> DataFrame:
     return plan_side(tables).distinct()
 
 
+def plan_sizes(tables: Tables) -> DataFrame:
+    """Each order that the flat view mentions, with its number of distinct plan rows as ``plan_size``."""
+    return derived(tables, _plan_sizes)
+
+
+def _plan_sizes(tables: Tables) -> DataFrame:
+    return plan_rows(tables).groupBy("work_order_id").agg(F.count("*").alias("plan_size"))
+
+
 def of_orders(tables: Tables, chosen: DataFrame) -> Tables:
     """The tables with the orders, their view rows and their entries narrowed to the ``work_order_id`` of ``chosen``."""
     ids = broadcast_if_small(chosen.select(F.col("work_order_id").alias("chosen_id")))

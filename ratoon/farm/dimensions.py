@@ -72,10 +72,23 @@ def described_orders(tables: Tables, required: Sequence[str], optional: Sequence
     return described
 
 
+def covered_orders(tables: Tables) -> DataFrame:
+    """The orders that have the type, unit, project and period which all three reports require, with their names."""
+    if not isinstance(tables, SharedWork):
+        return _covered_orders(tables)
+    # The names take next to no room in the files, so Spark would broadcast far more than it reckons with.
+    return tables.stored(_covered_orders).hint("merge")
+
+
+def _covered_orders(tables: Tables) -> DataFrame:
+    required = ("work_order_type", "production_unit", "project", "period")
+    own = ("work_order_id", "code", "status", "opening_date", "closing_date", *ORDER_LINKS.values())
+    return described_orders(tables, required, optional=["culture"]).select(*own, *required, "project_code", "culture")
+
+
 def progress_headers(tables: Tables) -> DataFrame:
     """The orders that the completion and progress reports cover, under those reports' column names."""
-    required = ("work_order_type", "production_unit", "project", "period")
-    return described_orders(tables, required, optional=["culture"]).select(
+    return covered_orders(tables).select(
         "work_order_id",
         F.col("code").alias("wo_code"),
         F.col("opening_date").alias("wo_open_date"),
@@ -114,6 +127,14 @@ def monitored_orders(tables: Tables) -> DataFrame:
     )
 
 
+def orders_to_monitor(tables: Tables, names: Mapping[str, DataFrame], *, filtered: bool) -> DataFrame:
+    """The ``monitored_orders`` that are found in all of ``names``, their lookups, which may be ``filtered``."""
+    if isinstance(tables, SharedWork) and not filtered:
+        # The run has already checked every link but the team.
+        tables, names = {"work_orders": covered_orders(tables)}, {"team_id": names["team_id"]}
+    return join_lookups(monitored_orders(tables), names, "semi")
+
+
 def monitoring_headers(tables: Tables) -> DataFrame:
     """The orders that the monitoring report covers, with their names."""
     return join_lookups(monitored_orders(tables), monitoring_lookups(tables))

@@ -81,8 +81,7 @@ def completion_lines(tables: Tables) -> DataFrame:
     Headers can then be attached by an inner join. Spark can split that for an order with a vast plan, which it
     could not if the plan were the optional side of an outer join.
     """
-    mentioned = areas.plan_rows(tables).select("work_order_id").distinct()
-    blank = dimensions.orders(tables).select("work_order_id").join(mentioned, "work_order_id", "anti")
+    blank = dimensions.orders(tables).select("work_order_id").join(areas.plan_sizes(tables), "work_order_id", "anti")
     return (
         areas.with_realized_area(planned_subprocesses(tables), tables)
         .withColumn("comp", areas.completion())
@@ -118,15 +117,17 @@ def entry_progress(tables: Tables) -> DataFrame:
     executions = dimensions.entries(tables).select(
         "entry_id", "work_order_id", F.col("code").alias("entry_code"), "execution_date"
     )
+    # This report uses the headers once, so they are stored only in a run that shares them with others.
+    headers = dimensions.progress_headers(tables)
     tables = sharing(tables)
     # A cell's operations travel as one list and become rows only after the last shuffle. The wide header joins last.
     process_ids = F.collect_set("process_id").alias("process_ids")
     operations = areas.planned_operations(tables).groupBy(*ORDER_CELL).agg(process_ids)
-    plan = planned_paddocks(tables).join(operations, ORDER_CELL, "left")
-    plan = plan.join(dimensions.progress_headers(tables), "work_order_id")
+    plan = planned_paddocks(tables).join(operations, ORDER_CELL, "left").join(headers, "work_order_id")
+    plan_like = repeat_rows(areas.plan_sizes(tables), F.col("plan_size"))
     work = PairDetails(entry_work(tables), *ENTRY_CELL)
     return (
-        salted_join(executions, plan, ["work_order_id"], partners_like=areas.plan_rows(tables), details=work)
+        salted_join(executions, plan, ["work_order_id"], partners_like=plan_like, details=work)
         .withColumn("realized_area", or_zero("realized_area"))
         .withColumn("comp", areas.completion())
         .withColumn("process_id", F.explode_outer("process_ids"))
@@ -170,7 +171,8 @@ def entry_monitoring(
     for newly planted or first-harvest crops. ``units`` are written ``code - name``. Filters are off by default.
     """
     names = dimensions.monitoring_lookups(tables, projects=projects, periods=periods, units=units)
-    orders = dimensions.join_lookups(dimensions.monitored_orders(tables), names, "semi")
+    filtered = any(choice is not None for choice in (projects, periods, units))
+    orders = dimensions.orders_to_monitor(tables, names, filtered=filtered)
     if order_type_id is not None:
         orders = orders.where(F.col("type_work_order_id") == order_type_id)
     placed_areas = area_counts(tables).join(dimensions.cell_places(tables, "region", required=True), "cell_id")

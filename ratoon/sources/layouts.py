@@ -89,7 +89,7 @@ class SharedWork:
     def stored(self, derive: Derivation) -> DataFrame:
         with self._locks.setdefault(derive, Lock()):
             if derive not in self._stored:
-                self._stored[derive] = materialize(derive(self.tables), derive.__name__.strip("_"))
+                self._stored[derive] = materialize(derive(self), derive.__name__.strip("_"))
         return self._stored[derive]
 
 

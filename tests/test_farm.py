@@ -7,6 +7,7 @@ import pytest
 from ratoon.farm import queries, reports
 from ratoon.farm.quality import validate_entries
 from ratoon.farm.refresh import RealizedArea
+from ratoon.sources.layouts import SharedWork
 from ratoon.sources.tables import ParquetFolder
 from tests.support import bag, duck, records, rows_of, sample_folder, settings, write_tables
 
@@ -121,9 +122,11 @@ def test_progress(farm):
     )
 
 
-def test_progress_with_repeated_ids_and_null_links(spark, tmp_path):
+@pytest.fixture(scope="module")
+def odd_farm(spark, tmp_path_factory):
+    """The farm with repeated ids and null links."""
     odd = {
-        "work_orders": FARM["work_orders"][-1:],
+        "work_orders": [*FARM["work_orders"][2:], FARM["work_orders"][0] | {"code": None, "team_id": None}, HEADER],
         "work_order_entries": records(
             "id work_order_id code", (1003, 104, "E3"), (1000, 104, None), (None, 104, "E4"), (1005, None, "E5")
         ),
@@ -132,12 +135,22 @@ def test_progress_with_repeated_ids_and_null_links(spark, tmp_path):
         ),
         "work_order_view": records("id id_cell_os area_cell_os id_operacao_os", (104, None, 1, 3), (None, 10, 1, 3)),
     }
-    folder = write_tables(tmp_path, **{name: rows + odd.get(name, []) for name, rows in FARM.items()})
-    report = queries.entry_progress(spark, folder).where("wo_code = 'W104'")
+    tables = {name: rows + odd.get(name, []) for name, rows in FARM.items()}
+    return ParquetFolder(spark, write_tables(tmp_path_factory.mktemp("odd_farm"), **tables))
+
+
+def test_progress_with_repeated_ids_and_null_links(odd_farm):
+    report = reports.entry_progress(odd_farm).where("wo_code = 'W104'")
     per_order = [("E3", 4, None, 50), ("E3", 4, None, 50), (None, 20, "Alpha, Beta", 250), ("E4", 0, None, 0)]
     assert rows_of(report, "entry_code", "realized_area", "variety", "comp") == bag(*per_order * 2)
 
 
+def test_shared_orders_change_no_report_despite_repeated_ids_and_null_links(odd_farm):
+    run = SharedWork(odd_farm)
+    for report in (reports.work_order_completion, reports.entry_monitoring):
+        assert rows_of(report(run)) == rows_of(report(odd_farm))
+
+
 MONITORED = [
     ("W100", "Open", "E0", "Furrowing", "North", "Pad1", 20),
     ("W100", "Open", "E1", "Covering", "North", "Pad1", 3),

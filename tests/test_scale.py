@@ -179,6 +179,24 @@ def test_the_reports_of_a_run_share_one_copy_of_the_plan_and_the_places(spark, u
     assert [sum(folder.startswith(name) for folder in folders) for name in ("plan_rows", "places")] == [1, 1]
 
 
+def test_the_reports_of_a_run_look_up_and_size_their_orders_once(spark, untidy):
+    def scans(report, *sources):
+        steps = [step for step in plan_of(report(run)).splitlines() if "FileScan" in step]
+        return [sum(source in step for step in steps) for source in sources]
+
+    run, types = SharedWork(ParquetFolder(spark, untidy)), "EqualTo(kind,work_order_type)"
+    assert scans(reports.work_order_completion, "/covered_orders_", types, "/plan_rows_") == [1, 0, 1]
+    assert scans(reports.entry_progress, "/covered_orders_", types) == [1, 0]
+    # The monitoring report still adds the names after its last shuffle.
+    assert scans(reports.entry_monitoring, "/covered_orders_", types) == [1, 1]
+
+
+def test_the_stored_orders_are_not_broadcast_with_their_names(spark, untidy):
+    steps = plan_of(reports.work_order_completion(SharedWork(ParquetFolder(spark, untidy))))
+    exchanges = re.findall(r"\w*Exchange", steps.partition("/covered_orders_")[0])
+    assert exchanges[-1] == "Exchange"
+
+
 def test_a_filtered_report_leaves_the_shared_plan_whole(spark, untidy):
     tables = ParquetFolder(spark, untidy)
     run = SharedWork(tables)
