@@ -18,10 +18,11 @@ from ratoon.operators.intervals import overlapping_pairs
 from ratoon.operators.joins import PairDetails, join_groups, salted_join, within_range_of
 from ratoon.operators.sizing import broadcast_if_small
 from ratoon.payroll import queries as payroll
+from ratoon.payroll.contributions import details_of_periods
 from ratoon.sources.layouts import SharedWork
 from ratoon.sources.tables import ParquetFolder
 from ratoon.workspace import materialize, shared_folder
-from tests.support import TABLES, executed_plan, rows_of, settings
+from tests.support import TABLES, executed_plan, records, rows_of, settings, write_rows
 
 # No side is small enough to broadcast, and a few kilobytes already make a partition skewed.
 AS_IF_HUGE = {
@@ -64,6 +65,27 @@ def test_the_id_range_of_a_load_reaches_the_scan(spark, untidy):
     assert within_range_of(lines, spark.range(0), "id").isEmpty()
 
 
+def test_a_dangling_report_link_does_not_have_other_months_read(spark, tmp_path):
+    filed = records("id kind periode", *((month, "bpjs_report", f"2023-{month}") for month in (10, 11, 12)))
+    write_rows(tmp_path / "lookups.parquet", "lookups", filed)
+    for month in (10, 11, 12):
+        details = records("bpjs_report_id", (month,), (month,), (None,), (999,))
+        write_rows(tmp_path / f"bpjs_report_details.parquet/{month}.parquet", "bpjs_report_details", details)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        december = details_of_periods(ParquetFolder(spark, str(tmp_path)), ["2023-12"])
+        assert [row.bpjs_report_id for row in december.collect()] == [12, 12]
+    scan = december._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 4
+
+
+@pytest.mark.parametrize("keys", [[], [None], [5, None, 5, 8], [2, 3, 4, 5, 9]])
+def test_a_list_of_ids_loses_no_match_however_odd_or_long(spark, keys):
+    history = spark.createDataFrame([(key,) for key in [*range(10), 5, None]], "id long")
+    recent = spark.createDataFrame([(key,) for key in keys], "id long")
+    narrowed = within_range_of(history, recent, "id", list_up_to=3)
+    assert rows_of(narrowed.join(recent, "id")) == rows_of(history.join(recent, "id"))
+
+
 def test_a_lake_query_skips_other_dates(spark, lake):
     lake.table("fieldwork", "farm", "things").land(spark.range(1), date(2024, 1, 1))
     sql = "SELECT id FROM farm_things WHERE extract_date = '2024-01-02'"
